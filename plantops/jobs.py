@@ -13,8 +13,15 @@ reproducible; schedulers pass the run date explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantops.plans import alerts, cleaning, dashboard, questions, reports
+from plantops.operators import risk as risk_ops
+import datetime as dt
+
+from plantops.functions.coerce import coerce_numerics as coerce_text_columns
+from plantops.operators import profile as profiling
+from plantops.plans import alerts, catalog, cleaning, dashboard, questions, refresh, reports, scorecards
+from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
 from plantops.plans.layers import Layers
 from plantops.sources.lake import Lake
 
@@ -263,3 +270,213 @@ def on_time_breaches(spark: SparkSession, source_dir: str, as_of=None, threshold
 
 def oee_breaches(spark: SparkSession, source_dir: str, as_of=None, threshold: float = 75.0) -> DataFrame:
     return alerts.oee_breaches(_layers(spark, source_dir), as_of, threshold)
+
+
+def kpi_breach_summary(spark: SparkSession, source_dir: str, as_of=None, links: dict | None = None,
+                       lake: Lake | None = None) -> DataFrame:
+    """Replace ``alerts_kpi_breaches`` with one row per breaching KPI (empty when none)."""
+    lake = lake or Lake(spark)
+    return lake.replace(alerts.kpi_breach_summary(_layers(spark, source_dir), as_of, links),
+                        "alerts_kpi_breaches")
+
+
+# -- delivery-risk model -----------------------------------------------------
+
+def _run(spark, source_dir, lake=None, model_version="1") -> RiskRun:
+    return RiskRun(_layers(spark, source_dir), lake or Lake(spark), model_version)
+
+
+def risk_label_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late label, weekday (Monday 0) and month of every cleaned shipment."""
+    return risk_ops.risk_label_calendar(_layers(spark, source_dir).silver("shipments"))
+
+
+def order_backlog_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk_ops.order_backlog_features(_layers(spark, source_dir).silver("production_orders"))
+
+
+def material_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk_ops.material_features(_layers(spark, source_dir).silver("material_availability"))
+
+
+def capacity_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk_ops.capacity_features(_layers(spark, source_dir).silver("planner_forecasts"))
+
+
+def risk_features(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The eleven-feature table: one row per cleaned shipment, with category codes."""
+    return _run(spark, source_dir, lake).features
+
+
+def encode_categories(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Plant, customer and carrier codes of every cleaned shipment."""
+    run = _run(spark, source_dir, lake)
+    return risk_ops.encode(run.encoder, run.L.silver("shipments")).select("shipment_id", *risk_ops.ENCODED)
+
+
+def stratified_split(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """80/20 train/test assignment of the feature rows, exact per label."""
+    return _run(spark, source_dir, lake).split
+
+
+def train_risk_model(spark: SparkSession, source_dir: str, model_version: str = "1",
+                     lake: Lake | None = None) -> DataFrame:
+    """Fit the forest, save it with its encoders, record parameters and hold-out metrics."""
+    run = _run(spark, source_dir, lake, model_version)
+    run.save()
+    run.record()
+    return run.train_summary()
+
+
+def evaluate_risk_model(spark: SparkSession, source_dir: str, model_version: str = "1",
+                        lake: Lake | None = None) -> DataFrame:
+    """Hold-out accuracy and ROC AUC of the saved model, recorded with its parameters."""
+    run = _run(spark, source_dir, lake, model_version)
+    evaluation = run.evaluation(run.saved_model()).cache()
+    run.record(evaluation)
+    return evaluation
+
+
+def risk_model_roundtrip(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Scores of the fitted model and of its saved-and-reloaded copy, per shipment."""
+    return _run(spark, source_dir, lake).roundtrip()
+
+
+def score_shipments(spark: SparkSession, source_dir: str, model_version: str = "1", scored_at=None,
+                    lake: Lake | None = None) -> DataFrame:
+    """Score every cleaned shipment; replaces ``ml_delivery_risk_predictions``."""
+    return _run(spark, source_dir, lake, model_version).score_and_write(scored_at)
+
+
+def _predictions(spark, source_dir, lake=None) -> tuple[Layers, DataFrame]:
+    run = _run(spark, source_dir, lake)
+    return run.L, run.predictions()
+
+
+def riskiest_shipments(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
+    return reports.riskiest_shipments(_predictions(spark, source_dir)[1], limit)
+
+
+def high_risk_in_top(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
+    return reports.high_risk_in_top(_predictions(spark, source_dir)[1], limit)
+
+
+def delivery_risk_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.delivery_risk_measures(_predictions(spark, source_dir)[1])
+
+
+def kpi_snapshot(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    L, predictions = _predictions(spark, source_dir)
+    return dashboard.kpi_snapshot(L, predictions, as_of)
+
+
+def delivery_risk_by_plant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    L, predictions = _predictions(spark, source_dir)
+    return questions.delivery_risk_by_plant(L, reports.delivery_risk_measures(predictions), as_of)
+
+
+# -- scorecards and row-level derivations ---------------------------------------
+
+def plant_scorecard(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return scorecards.plant_scorecard(_layers(spark, source_dir), as_of)
+
+
+def supplier_scorecard(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return scorecards.supplier_scorecard(_layers(spark, source_dir), as_of)
+
+
+def downtime_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.downtime_percentiles(_layers(spark, source_dir))
+
+
+def shipment_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.shipment_timing(_layers(spark, source_dir).silver("shipments"))
+
+
+def row_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scorecards.row_margin(_layers(spark, source_dir).silver("plant_pnl"))
+
+
+def format_kpis(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """The margin-by-plant dashboard rows rendered as display strings."""
+    return scorecards.format_kpis(dashboard.margin_by_plant(_layers(spark, source_dir), as_of))
+
+
+def coerce_numerics(df: DataFrame) -> DataFrame:
+    """Lenient numeric typing of a result's text columns (see ``functions.coerce``)."""
+    return coerce_text_columns(df)
+
+
+# -- catalog ----------------------------------------------------------------
+
+def publish_metric_views(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Write the OEE, delivery and margin gold tables, then publish every view whose source exists."""
+    lake = lake or Lake(spark)
+    L = _layers(spark, source_dir)
+    for name in ("gold_plant_oee", "gold_on_time_delivery", "gold_plant_margin"):
+        cleaning.write_gold(L, name, lake)
+    return catalog.publish_metric_views(lake)
+
+
+def apply_table_comments(spark: SparkSession, source_dir: str, comments=None,
+                         lake: Lake | None = None) -> DataFrame:
+    """Write the masters, calendar, silver and gold tables, then set their descriptions."""
+    lake = lake or Lake(spark)
+    L = _layers(spark, source_dir)
+    cleaning.load_dimensions(L, lake)
+    cleaning.calendar_dim(L, lake)
+    for feed in ("machine_events", "production_orders", "shipments", "material_availability",
+                 "planner_forecasts", "plant_pnl"):
+        cleaning.write_silver(L, feed, lake)
+    for name in ("gold_plant_oee", "gold_on_time_delivery", "gold_plant_margin",
+                 "gold_inventory_lead_time", "gold_capacity_utilization"):
+        cleaning.write_gold(L, name, lake)
+    return catalog.apply_table_comments(lake, comments if comments is not None else catalog.TABLE_COMMENTS)
+
+
+def metric_measures(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """OEE, delivery and margin measures per plant with its name, last 90 days."""
+    return catalog.metric_measures(_layers(spark, source_dir), as_of)
+
+
+# -- monitoring --------------------------------------------------------------
+
+def _monitored(L: Layers, predictions: DataFrame) -> dict:
+    tables = {name: L.gold(name) for name in ("gold_plant_oee", "gold_on_time_delivery", "gold_plant_margin",
+                                              "gold_inventory_lead_time", "gold_capacity_utilization")}
+    tables[PREDICTIONS_TABLE] = predictions
+    return tables
+
+
+def profile_tables(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Profile every column of the gold tables and predictions; replaces ``monitoring_profiles``."""
+    lake = lake or Lake(spark)
+    run = _run(spark, source_dir, lake)
+    profile = profiling.profile_tables(_monitored(run.L, run.predictions()))
+    stored = lake.replace(profile.withColumn("profiled_at", F.lit(utc_now())), refresh.PROFILE_TABLE)
+    return stored.drop("profiled_at")
+
+
+def profile_drift(spark: SparkSession, source_dir: str, as_of=None, days_back: int = 30,
+                  lake: Lake | None = None) -> DataFrame:
+    """Drift of the gold tables and predictions between the loads of ``days_back`` days ago and now.
+
+    The previous snapshot is rebuilt from the loads ingested before
+    ``as_of - days_back``; both snapshots are scored with the current model.
+    """
+    lake = lake or Lake(spark)
+    run = _run(spark, source_dir, lake)
+    cutoff = dt.datetime.combine(run.L.as_of(as_of) - dt.timedelta(days=days_back), dt.time())
+    earlier = Layers(spark, source_dir, loaded_before=cutoff)
+    earlier_run = RiskRun(earlier, lake)
+    previous = _monitored(earlier, risk_ops.predictions(run.model, earlier_run.base, "1", utc_now()))
+    current = _monitored(run.L, run.predictions())
+    return profiling.profile_drift(previous, current)
+
+
+# -- daily job ---------------------------------------------------------------
+
+def daily_refresh(spark: SparkSession, source_dir: str, as_of=None, model_version: str = "1",
+                  lake: Lake | None = None) -> DataFrame:
+    """Run or resume the whole daily job; one row per written table with its row count."""
+    return refresh.daily_refresh(_layers(spark, source_dir), lake or Lake(spark), as_of, model_version)

@@ -34,6 +34,20 @@ class Measure:
             return F.count_if(F.coalesce(F.expr(self.expr), F.lit(False)))
         raise ValueError(f"unknown measure kind {self.kind!r}")
 
+    def aggregate_sql(self) -> str:
+        if self.kind == "count":
+            return "COUNT(1)"
+        if self.kind == "count_if":
+            return f"COUNT_IF(COALESCE({self.expr}, FALSE))"
+        return f"{self.kind.upper()}({self.expr})"
+
+    def single_row_sql(self) -> str:
+        if self.kind in ("avg", "sum"):
+            return self.expr
+        if self.kind == "count":
+            return "CAST(1 AS BIGINT)"
+        return f"CAST(COALESCE({self.expr}, FALSE) AS BIGINT)"
+
     def single_row(self) -> Column:
         """The measure's value over a group of exactly one row."""
         if self.kind in ("avg", "sum"):
@@ -51,6 +65,15 @@ class MetricView:
     measures: tuple
     unique_grain: bool = True   # the source holds one row per full-grain cell
 
+    def select_sql(self, table: str) -> str:
+        """SQL of the view's rows at full grain with every measure, over ``table``."""
+        dims = ", ".join(f"`{d}`" for d in self.dimensions)
+        if self.unique_grain:
+            values = ", ".join(f"{m.single_row_sql()} AS `{m.name}`" for m in self.measures)
+            return f"SELECT {dims}, {values} FROM {table}"
+        values = ", ".join(f"{m.aggregate_sql()} AS `{m.name}`" for m in self.measures)
+        return f"SELECT {dims}, {values} FROM {table} GROUP BY {dims}"
+
     def measure(self, name: str) -> Measure:
         for m in self.measures:
             if m.name == name:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantops.functions.dates import as_date
 from plantops.operators import gold
@@ -33,10 +34,11 @@ GOLD_TABLES = tuple(GOLD_BUILDERS)
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, loaded_before=None):
         apply_runtime_conf(spark)
         self.spark = spark
         self.source_dir = source_dir
+        self.loaded_before = loaded_before
         self.bronze = BronzeSource(spark, source_dir)
         self._frames: dict[str, DataFrame] = {}
         self._as_of: dt.date | None = None
@@ -53,7 +55,11 @@ class Layers:
 
     # -- inputs ---------------------------------------------------------
     def feed(self, name: str) -> DataFrame:
-        return self.bronze.feed(name)
+        """A raw feed; with ``loaded_before``, only the loads before that time (an earlier snapshot)."""
+        df = self.bronze.feed(name)
+        if self.loaded_before is not None:
+            df = df.filter(F.col("_ingested_at") < F.lit(self.loaded_before).cast("timestamp"))
+        return df
 
     def dimension(self, kind: str) -> DataFrame:
         name = kind if kind.startswith("dim_") else f"dim_{kind}"
