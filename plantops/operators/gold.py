@@ -112,3 +112,82 @@ def gold_capacity_utilization(silver_forecasts: DataFrame) -> DataFrame:
         F.sum("planned_hrs").alias("planned_hrs"))
     return cells.withColumn("utilization_pct",
                             capacity_utilization_pct(F.col("planned_hrs"), F.col("capacity_hrs")))
+
+
+# DuckDB SQL of each gold table over a silver relation named like the silver table.
+GOLD_BODIES = {
+    "gold_plant_oee": """
+SELECT plant_id, work_center_id, product_id, date, total_min, downtime_events, downtime_min,
+       throughput_qty, event_count, availability_pct, availability_pct AS oee_pct,
+       CAST(weekofyear(date) AS INTEGER) AS week
+FROM (
+  SELECT *, LEAST(GREATEST(100.0::DOUBLE - 100.0::DOUBLE * downtime_min / GREATEST(total_min, 1), 0.0), 100.0)
+            AS availability_pct
+  FROM (
+    SELECT plant_id, work_center_id, product_id, date,
+           CAST(SUM(duration_min) AS BIGINT) AS total_min,
+           CAST(COUNT(*) FILTER (WHERE state = 'down') AS BIGINT) AS downtime_events,
+           CAST(SUM(CASE WHEN state = 'down' THEN duration_min ELSE 0 END) AS BIGINT) AS downtime_min,
+           CAST(SUM(throughput_qty) AS BIGINT) AS throughput_qty,
+           CAST(COUNT(*) AS BIGINT) AS event_count
+    FROM silver_machine_events GROUP BY ALL))""",
+    "gold_on_time_delivery": """
+SELECT plant_id, customer_id, product_family, date, total_shipments, on_time_count,
+       100.0::DOUBLE * on_time_count / total_shipments AS on_time_pct
+FROM (
+  SELECT s.plant_id, s.customer_id, COALESCE(p.product_family, 'Unknown') AS product_family, s.date,
+         CAST(COUNT(*) AS BIGINT) AS total_shipments, CAST(SUM(s.on_time) AS BIGINT) AS on_time_count
+  FROM silver_shipments s LEFT JOIN dim_product p ON s.product_id = p.product_id
+  GROUP BY ALL)""",
+    "gold_plant_margin": """
+SELECT plant_id, product_id, customer_id, date, SUM(revenue) AS revenue, SUM(cost) AS cost,
+       AVG(margin_pct) AS margin_pct
+FROM silver_plant_pnl GROUP BY ALL""",
+    "gold_inventory_lead_time": """
+SELECT plant_id, supplier_id, date, CAST(SUM(asn_qty) AS BIGINT) AS asn_qty,
+       CAST(SUM(received_qty) AS BIGINT) AS received_qty,
+       AVG(lead_time_days) AS avg_lead_time_days, AVG(available) AS availability_pct
+FROM silver_material_availability GROUP BY ALL""",
+    "gold_capacity_utilization": """
+SELECT plant_id, product_id, date, demand_qty, capacity_hrs, planned_hrs,
+       CASE WHEN capacity_hrs > 0 THEN 100.0::DOUBLE * planned_hrs / capacity_hrs ELSE 0.0 END AS utilization_pct
+FROM (
+  SELECT plant_id, product_id, date, CAST(SUM(demand_qty) AS BIGINT) AS demand_qty,
+         SUM(capacity_hrs) AS capacity_hrs, SUM(planned_hrs) AS planned_hrs
+  FROM silver_planner_forecasts GROUP BY ALL)""",
+}
+
+GOLD_SOURCES = {
+    "gold_plant_oee": "machine_events",
+    "gold_on_time_delivery": "shipments",
+    "gold_plant_margin": "plant_pnl",
+    "gold_inventory_lead_time": "material_availability",
+    "gold_capacity_utilization": "planner_forecasts",
+}
+
+# The latest business date in the six raw feeds: the default "as of" day.
+AS_OF_SQL = ("SELECT MAX(date) AS d FROM (SELECT date FROM machine_events UNION ALL "
+             "SELECT date FROM production_orders UNION ALL SELECT date FROM shipments UNION ALL "
+             "SELECT date FROM material_availability UNION ALL SELECT date FROM planner_forecasts "
+             "UNION ALL SELECT date FROM plant_pnl)")
+
+
+def with_layers(body: str, gold=(), silver=(), as_of: bool = False) -> str:
+    """Prefix ``body`` with the silver and gold CTEs (and the as-of day) it reads."""
+    from plantops.operators.silver import SPECS, silver_sql
+
+    feeds = list(dict.fromkeys([*silver, *[GOLD_SOURCES[g] for g in gold]]))
+    ctes = [f"{SPECS[f].table} AS ({silver_sql(f)})" for f in feeds]
+    ctes += [f"{g} AS ({GOLD_BODIES[g]})" for g in gold]
+    if as_of:
+        ctes.append(f"report_day AS ({AS_OF_SQL})")
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+GOLD_PLANT_OEE_SQL = with_layers("SELECT * FROM gold_plant_oee", gold=["gold_plant_oee"])
+GOLD_ON_TIME_DELIVERY_SQL = with_layers("SELECT * FROM gold_on_time_delivery", gold=["gold_on_time_delivery"])
+GOLD_PLANT_MARGIN_SQL = with_layers("SELECT * FROM gold_plant_margin", gold=["gold_plant_margin"])
+GOLD_INVENTORY_LEAD_TIME_SQL = with_layers("SELECT * FROM gold_inventory_lead_time",
+                                           gold=["gold_inventory_lead_time"])
+GOLD_CAPACITY_UTILIZATION_SQL = with_layers("SELECT * FROM gold_capacity_utilization",
+                                            gold=["gold_capacity_utilization"])

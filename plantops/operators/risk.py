@@ -228,3 +228,65 @@ def score_scenarios(model: PipelineModel, scenarios: DataFrame) -> DataFrame:
     return scored.select(
         "scenario_id", "order_qty_sum", "probability",
         F.when(F.col("probability") >= HIGH_RISK, "High risk").otherwise("Lower risk").alias("risk_label"))
+
+
+# DuckDB reference SQL of the feature frames over silver relations named like the silver tables.
+RISK_LABEL_CALENDAR_BODY = """
+SELECT shipment_id, CASE WHEN on_time = 0 THEN 1 ELSE 0 END AS late, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week,
+       CAST(month(date) AS INTEGER) AS month, qty FROM silver_shipments"""
+
+ORDER_BACKLOG_FEATURES_BODY = """
+SELECT plant_id, date, CAST(COUNT(order_id) AS BIGINT) AS order_backlog,
+       CAST(COALESCE(SUM(order_qty), 0) AS BIGINT) AS order_qty_sum
+FROM silver_production_orders WHERE plant_id IS NOT NULL GROUP BY plant_id, date"""
+
+MATERIAL_FEATURES_BODY = """
+SELECT plant_id, date, AVG(lead_time_days) AS avg_lead_time, AVG(available) AS avail_pct
+FROM silver_material_availability WHERE plant_id IS NOT NULL GROUP BY plant_id, date"""
+
+CAPACITY_FEATURES_BODY = """
+SELECT plant_id, date, capacity_hrs, planned_hrs,
+       100.0::DOUBLE * planned_hrs / CASE WHEN capacity_hrs = 0 THEN 1.0 ELSE capacity_hrs END AS utilization_pct
+FROM (SELECT plant_id, date, COALESCE(SUM(capacity_hrs), 0.0) AS capacity_hrs,
+             COALESCE(SUM(planned_hrs), 0.0) AS planned_hrs
+      FROM silver_planner_forecasts WHERE plant_id IS NOT NULL GROUP BY plant_id, date)"""
+
+ENCODE_CATEGORIES_BODY = """
+SELECT s.shipment_id,
+       CAST(COALESCE(p.code, (SELECT COUNT(DISTINCT plant_id) FROM silver_shipments)) AS INTEGER) AS plant_enc,
+       CAST(COALESCE(c.code, (SELECT COUNT(DISTINCT customer_id) FROM silver_shipments)) AS INTEGER) AS customer_enc,
+       CAST(COALESCE(k.code, (SELECT COUNT(DISTINCT carrier_id) FROM silver_shipments)) AS INTEGER) AS carrier_enc
+FROM silver_shipments s
+LEFT JOIN (SELECT v, ROW_NUMBER() OVER (ORDER BY v) - 1 AS code
+           FROM (SELECT DISTINCT plant_id AS v FROM silver_shipments WHERE plant_id IS NOT NULL)) p ON s.plant_id = p.v
+LEFT JOIN (SELECT v, ROW_NUMBER() OVER (ORDER BY v) - 1 AS code
+           FROM (SELECT DISTINCT customer_id AS v FROM silver_shipments WHERE customer_id IS NOT NULL)) c
+  ON s.customer_id = c.v
+LEFT JOIN (SELECT v, ROW_NUMBER() OVER (ORDER BY v) - 1 AS code
+           FROM (SELECT DISTINCT carrier_id AS v FROM silver_shipments WHERE carrier_id IS NOT NULL)) k
+  ON s.carrier_id = k.v"""
+
+
+def _feature_sql(body: str, *feeds: str) -> str:
+    from plantops.operators.gold import with_layers
+    return with_layers(body, silver=list(feeds))
+
+
+RISK_LABEL_CALENDAR_SQL = _feature_sql(RISK_LABEL_CALENDAR_BODY, "shipments")
+ORDER_BACKLOG_FEATURES_SQL = _feature_sql(ORDER_BACKLOG_FEATURES_BODY, "production_orders")
+MATERIAL_FEATURES_SQL = _feature_sql(MATERIAL_FEATURES_BODY, "material_availability")
+CAPACITY_FEATURES_SQL = _feature_sql(CAPACITY_FEATURES_BODY, "planner_forecasts")
+ENCODE_CATEGORIES_SQL = _feature_sql(ENCODE_CATEGORIES_BODY, "shipments")
+RISK_FEATURES_SQL = _feature_sql(f"""
+SELECT s.shipment_id, s.plant_id, s.customer_id, s.carrier_id, s.date, l.late, l.day_of_week, l.month, s.qty,
+       CAST(COALESCE(o.order_backlog, 0) AS BIGINT) AS order_backlog,
+       CAST(COALESCE(o.order_qty_sum, 0) AS BIGINT) AS order_qty_sum,
+       COALESCE(m.avg_lead_time, 7.0) AS avg_lead_time, COALESCE(m.avail_pct, 1.0) AS avail_pct,
+       COALESCE(c.utilization_pct, 80.0) AS utilization_pct, e.plant_enc, e.customer_enc, e.carrier_enc
+FROM silver_shipments s
+JOIN ({RISK_LABEL_CALENDAR_BODY}) l ON l.shipment_id IS NOT DISTINCT FROM s.shipment_id
+JOIN ({ENCODE_CATEGORIES_BODY}) e ON e.shipment_id IS NOT DISTINCT FROM s.shipment_id
+LEFT JOIN ({ORDER_BACKLOG_FEATURES_BODY}) o ON o.plant_id = s.plant_id AND o.date = s.date
+LEFT JOIN ({MATERIAL_FEATURES_BODY}) m ON m.plant_id = s.plant_id AND m.date = s.date
+LEFT JOIN ({CAPACITY_FEATURES_BODY}) c ON c.plant_id = s.plant_id AND c.date = s.date""",
+    "shipments", "production_orders", "material_availability", "planner_forecasts")

@@ -84,3 +84,40 @@ def typed_current(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
 def clean_feed(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     """The silver table of one feed."""
     return expect_or_drop(typed_current(bronze, spec), list(spec.rules))
+
+
+def current_versions_sql(feed: str) -> str:
+    """DuckDB SQL of the typed current versions of a raw feed (before the drop rule).
+
+    Written independently of the Spark plan: a window ranks each id's rows
+    by load time, then by the other columns in table order with nulls
+    lowest, and the first row wins.
+    """
+    from plantops.schemas import BRONZE
+
+    spec = SPECS[feed]
+    columns = BRONZE[feed].fieldNames()
+    order = ["_ingested_at DESC"] + [f"{c} DESC NULLS LAST" for c in columns if c != "_ingested_at"]
+    typed = []
+    for c in columns:
+        if c in spec.int_columns:
+            typed.append(f"TRY_CAST({c} AS INTEGER) AS {c}")
+        elif c in spec.double_columns:
+            typed.append(f"CAST({c} AS DOUBLE) AS {c}")
+        else:
+            typed.append(c)
+    return (f"SELECT {', '.join(typed)} FROM (SELECT *, ROW_NUMBER() OVER "
+            f"(PARTITION BY {spec.key} ORDER BY {', '.join(order)}) AS rn FROM {feed}) WHERE rn = 1")
+
+
+def silver_sql(feed: str) -> str:
+    """DuckDB SQL of one silver table over the raw feed."""
+    return f"SELECT * FROM ({current_versions_sql(feed)}) WHERE date IS NOT NULL"
+
+
+SILVER_MACHINE_EVENTS_SQL = silver_sql("machine_events")
+SILVER_PRODUCTION_ORDERS_SQL = silver_sql("production_orders")
+SILVER_SHIPMENTS_SQL = silver_sql("shipments")
+SILVER_MATERIAL_AVAILABILITY_SQL = silver_sql("material_availability")
+SILVER_PLANNER_FORECASTS_SQL = silver_sql("planner_forecasts")
+SILVER_PLANT_PNL_SQL = silver_sql("plant_pnl")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import trailing_days
+from plantops.operators.gold import with_layers
 from plantops.plans.layers import Layers
 
 ALERT_WINDOW_DAYS = 30
@@ -56,3 +57,33 @@ def kpi_breach_summary(L: Layers, as_of=None, links: dict | None = None) -> Data
         for kpi, threshold, breaches in parts
     ]
     return reduce(DataFrame.unionByName, counts).filter(F.col("breach_count") > 0)
+
+
+# DuckDB reference SQL over the raw tables, with the default "as of" day.
+def _breach_sql(table: str, keys: str, measure: str, threshold: float) -> str:
+    return (f"SELECT * FROM (SELECT {keys}, AVG({measure}) AS {measure} FROM {table} "
+            f"WHERE date >= (SELECT d FROM report_day) - {ALERT_WINDOW_DAYS} GROUP BY {keys}) "
+            f"WHERE {measure} < {threshold}")
+
+
+MARGIN_BREACHES_SQL = with_layers(
+    _breach_sql("gold_plant_margin", "plant_id, product_id, customer_id", "margin_pct", MARGIN_THRESHOLD),
+    gold=["gold_plant_margin"], as_of=True)
+ON_TIME_BREACHES_SQL = with_layers(
+    _breach_sql("gold_on_time_delivery", "plant_id, customer_id", "on_time_pct", ON_TIME_THRESHOLD),
+    gold=["gold_on_time_delivery"], as_of=True)
+OEE_BREACHES_SQL = with_layers(
+    _breach_sql("gold_plant_oee", "plant_id, work_center_id", "oee_pct", OEE_THRESHOLD),
+    gold=["gold_plant_oee"], as_of=True)
+KPI_BREACH_SUMMARY_SQL = with_layers(f"""
+SELECT * FROM (
+  SELECT 'margin' AS kpi, {MARGIN_THRESHOLD} AS threshold,
+         (SELECT COUNT(*) FROM ({_breach_sql('gold_plant_margin', 'plant_id, product_id, customer_id', 'margin_pct', MARGIN_THRESHOLD)})) AS breach_count,
+         CAST(NULL AS VARCHAR) AS action_link
+  UNION ALL
+  SELECT 'on_time_delivery', {ON_TIME_THRESHOLD},
+         (SELECT COUNT(*) FROM ({_breach_sql('gold_on_time_delivery', 'plant_id, customer_id', 'on_time_pct', ON_TIME_THRESHOLD)})), NULL
+  UNION ALL
+  SELECT 'oee', {OEE_THRESHOLD},
+         (SELECT COUNT(*) FROM ({_breach_sql('gold_plant_oee', 'plant_id, work_center_id', 'oee_pct', OEE_THRESHOLD)})), NULL)
+WHERE breach_count > 0""", gold=["gold_plant_margin", "gold_on_time_delivery", "gold_plant_oee"], as_of=True)

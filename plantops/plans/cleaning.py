@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from plantops.functions.dates import as_date
-from plantops.operators.gold import OEE_IN_RANGE
+from plantops.operators.gold import OEE_IN_RANGE, with_layers
 from plantops.operators.quality import expect_or_drop, observation_rows, observe_rules, rule_counts
 from plantops.operators.silver import SPECS
 from plantops.plans.layers import Layers
@@ -145,9 +145,31 @@ def land_bronze(raw: DataFrame, feed: str, ingested_at, lake: Lake) -> DataFrame
     return stamped
 
 
-def rule_table_names() -> list[str]:
-    return [SPECS[f].table for f in FACT_FEEDS] + ["gold_plant_oee"]
+# DuckDB reference SQL over the raw tables.
+def _rule_counts_sql(feed: str) -> str:
+    from plantops.operators.silver import current_versions_sql
 
-
-def run_date(value=None) -> dt.date:
-    return as_date(value) if value is not None else dt.date.today()
+    spec = SPECS[feed]
+    parts = [f"SELECT '{spec.table}' AS table_name, '{r.name}' AS rule, '{r.action}' AS action, "
+             f"CAST(COUNT(*) FILTER (WHERE COALESCE({r.predicate}, FALSE)) AS BIGINT) AS passed, "
+             f"CAST(COUNT(*) FILTER (WHERE NOT COALESCE({r.predicate}, FALSE)) AS BIGINT) AS failed "
+             f"FROM ({current_versions_sql(feed)})" for r in spec.rules]
+    return " UNION ALL ".join(parts)
+
+
+EXPECTATION_REPORT_SQL = with_layers(
+    " UNION ALL ".join([_rule_counts_sql(f) for f in FACT_FEEDS] + [
+        "SELECT 'gold_plant_oee', 'oee_in_range', 'warn', "
+        "CAST(COUNT(*) FILTER (WHERE COALESCE(oee_pct BETWEEN 0 AND 100, FALSE)) AS BIGINT), "
+        "CAST(COUNT(*) FILTER (WHERE NOT COALESCE(oee_pct BETWEEN 0 AND 100, FALSE)) AS BIGINT) "
+        "FROM gold_plant_oee"]),
+    gold=["gold_plant_oee"])
+
+CALENDAR_DIM_SQL = """
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS BIGINT) AS year, CAST(quarter(d) AS BIGINT) AS quarter,
+       CAST(month(d) AS BIGINT) AS month, CAST(weekofyear(d) AS BIGINT) AS week,
+       CAST(isodow(d) AS BIGINT) AS day_of_week, CAST(CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS BIGINT) AS is_weekend
+FROM range(DATE '2023-01-01', DATE '2026-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
+
+LOAD_DIMENSIONS_SQL = " UNION ALL ".join(
+    f"SELECT 'silver_{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}" for name in DIMENSIONS)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import trailing_days
+from plantops.operators.gold import with_layers
 from plantops.operators.ranking import asc, top_k
 from plantops.plans.common import combine_scalars
 from plantops.plans.layers import Layers
@@ -109,3 +110,61 @@ def plant_cross_filter(L: Layers, plant_id: str | None = None, as_of=None) -> Da
            .join(margin, "plant_id", "left"))
     return row.select("plant_id", "oee_pct", "downtime_min", "on_time_pct", "margin_pct", "revenue")
 
+
+
+# DuckDB reference SQL over the raw tables, with the default "as of" day.
+def _recent_sql(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE date >= (SELECT d FROM report_day) - {WINDOW_DAYS})"
+
+
+FILTERED_OEE_SQL = with_layers(f"""
+SELECT plant_id, AVG(oee_pct) AS oee_pct, CAST(SUM(downtime_min) AS BIGINT) AS downtime_min
+FROM {_recent_sql('gold_plant_oee')} GROUP BY plant_id""", gold=["gold_plant_oee"], as_of=True)
+
+FILTERED_ON_TIME_SQL = with_layers(f"""
+SELECT plant_id, customer_id, product_family, AVG(on_time_pct) AS on_time_pct
+FROM {_recent_sql('gold_on_time_delivery')} GROUP BY ALL""", gold=["gold_on_time_delivery"], as_of=True)
+
+FILTERED_MARGIN_SQL = with_layers(f"""
+SELECT plant_id, AVG(margin_pct) AS margin_pct, SUM(revenue) AS revenue
+FROM {_recent_sql('gold_plant_margin')} GROUP BY plant_id""", gold=["gold_plant_margin"], as_of=True)
+
+OEE_BY_PLANT_SQL = with_layers(f"""
+SELECT plant_id, AVG(oee_pct) AS oee_pct, CAST(SUM(downtime_min) AS BIGINT) AS downtime_min
+FROM {_recent_sql('gold_plant_oee')} GROUP BY plant_id
+ORDER BY oee_pct NULLS LAST, plant_id NULLS FIRST LIMIT 15""", gold=["gold_plant_oee"], as_of=True)
+
+ON_TIME_BY_PLANT_SQL = with_layers(f"""
+SELECT plant_id, AVG(on_time_pct) AS on_time_pct
+FROM {_recent_sql('gold_on_time_delivery')} GROUP BY plant_id
+ORDER BY on_time_pct NULLS LAST, plant_id NULLS FIRST LIMIT 15""", gold=["gold_on_time_delivery"], as_of=True)
+
+MARGIN_BY_PLANT_SQL = with_layers(f"""
+SELECT plant_id, AVG(margin_pct) AS margin_pct, SUM(revenue) AS revenue
+FROM {_recent_sql('gold_plant_margin')} GROUP BY plant_id
+ORDER BY margin_pct NULLS LAST, plant_id NULLS FIRST LIMIT 15""", gold=["gold_plant_margin"], as_of=True)
+
+PLANT_LIST_SQL = with_layers("SELECT DISTINCT plant_id FROM gold_plant_oee ORDER BY plant_id NULLS FIRST",
+                             gold=["gold_plant_oee"])
+
+PRODUCT_FAMILY_LIST_SQL = with_layers(
+    "SELECT DISTINCT product_family FROM gold_on_time_delivery ORDER BY product_family NULLS FIRST",
+    gold=["gold_on_time_delivery"])
+
+OEE_TREND_SQL = with_layers(f"""
+SELECT date, plant_id, AVG(oee_pct) AS oee_pct FROM {_recent_sql('gold_plant_oee')}
+GROUP BY date, plant_id ORDER BY date, plant_id NULLS FIRST""", gold=["gold_plant_oee"], as_of=True)
+
+ON_TIME_TREND_SQL = with_layers(f"""
+SELECT date, plant_id, AVG(on_time_pct) AS on_time_pct FROM {_recent_sql('gold_on_time_delivery')}
+GROUP BY date, plant_id ORDER BY date, plant_id NULLS FIRST""", gold=["gold_on_time_delivery"], as_of=True)
+
+PLANT_CROSS_FILTER_SQL = with_layers(f"""
+SELECT c.plant_id,
+  (SELECT AVG(oee_pct) FROM {_recent_sql('gold_plant_oee')} g WHERE g.plant_id = c.plant_id) AS oee_pct,
+  (SELECT CAST(SUM(downtime_min) AS BIGINT) FROM {_recent_sql('gold_plant_oee')} g
+     WHERE g.plant_id = c.plant_id) AS downtime_min,
+  (SELECT AVG(on_time_pct) FROM {_recent_sql('gold_on_time_delivery')} g WHERE g.plant_id = c.plant_id) AS on_time_pct,
+  (SELECT AVG(margin_pct) FROM {_recent_sql('gold_plant_margin')} g WHERE g.plant_id = c.plant_id) AS margin_pct,
+  (SELECT SUM(revenue) FROM {_recent_sql('gold_plant_margin')} g WHERE g.plant_id = c.plant_id) AS revenue
+FROM (SELECT MIN(plant_id) AS plant_id FROM dim_plant) c""", gold=["gold_plant_oee", "gold_on_time_delivery", "gold_plant_margin"], as_of=True)

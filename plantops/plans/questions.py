@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import month_start_ts, since_period_start, trailing_days
+from plantops.operators.gold import with_layers
 from plantops.operators.ranking import asc, desc, top_k
 from plantops.plans.common import with_names
 from plantops.plans.layers import Layers
@@ -164,3 +165,90 @@ def plants_over_capacity(L: Layers, as_of=None, limit_pct: float = 100.0) -> Dat
     per_plant = cells.groupBy("plant_id").agg(F.avg("utilization_pct").alias("util"))
     return top_k(per_plant.filter(F.col("util") > F.lit(float(limit_pct))),
                  [desc("util"), asc("plant_id", "first")])
+
+
+# DuckDB reference SQL over the raw tables, with the default "as of" day.
+_LAST = "date >= (SELECT d FROM report_day) - {n}"
+_SINCE = "date >= date_trunc('{unit}', (SELECT d FROM report_day))"
+
+MARGIN_BY_PLANT_REGION_SQL = with_layers(f"""
+SELECT g.plant_id, p.plant_name, p.region, AVG(g.margin_pct) AS avg_margin_pct
+FROM gold_plant_margin g JOIN dim_plant p ON g.plant_id = p.plant_id WHERE g.{_LAST.format(n=90)}
+GROUP BY ALL ORDER BY avg_margin_pct NULLS LAST, g.plant_id""", gold=["gold_plant_margin"], as_of=True)
+
+LOWEST_MARGIN_PROGRAMS_SQL = with_layers(f"""
+SELECT g.customer_id, c.program_name, AVG(g.margin_pct) AS avg_margin_pct
+FROM gold_plant_margin g JOIN dim_customer c ON g.customer_id = c.customer_id
+WHERE g.{_SINCE.format(unit='quarter')}
+GROUP BY ALL ORDER BY avg_margin_pct NULLS LAST, g.customer_id LIMIT 10""", gold=["gold_plant_margin"], as_of=True)
+
+EV_ON_TIME_RATE_SQL = with_layers(f"""
+SELECT AVG(g.on_time_pct) AS on_time_pct
+FROM gold_on_time_delivery g JOIN dim_customer c ON g.customer_id = c.customer_id
+WHERE g.{_SINCE.format(unit='month')} AND contains(c.program_name, 'EV')""",
+    gold=["gold_on_time_delivery"], as_of=True)
+
+PLANTS_MISSING_DELIVERY_TARGET_SQL = with_layers(f"""
+SELECT * FROM (
+  SELECT g.plant_id, p.plant_name, AVG(g.on_time_pct) AS on_time_pct
+  FROM gold_on_time_delivery g JOIN dim_plant p ON g.plant_id = p.plant_id WHERE g.{_LAST.format(n=30)}
+  GROUP BY ALL) WHERE on_time_pct < 95
+ORDER BY on_time_pct NULLS LAST, plant_id""", gold=["gold_on_time_delivery"], as_of=True)
+
+ON_TIME_TREND_BY_CUSTOMER_SQL = with_layers(f"""
+SELECT c.customer_name, CAST(date_trunc('month', g.date) AS TIMESTAMP) AS month, AVG(g.on_time_pct) AS on_time_pct
+FROM gold_on_time_delivery g JOIN dim_customer c ON g.customer_id = c.customer_id
+WHERE g.{_LAST.format(n=180)} GROUP BY ALL ORDER BY customer_name, month""",
+    gold=["gold_on_time_delivery"], as_of=True)
+
+LOWEST_OEE_PLANTS_SQL = with_layers(f"""
+SELECT g.plant_id, p.plant_name, AVG(g.oee_pct) AS avg_oee_pct,
+       CAST(SUM(g.downtime_min) AS BIGINT) AS total_downtime_min
+FROM gold_plant_oee g JOIN dim_plant p ON g.plant_id = p.plant_id WHERE g.{_LAST.format(n=30)}
+GROUP BY ALL ORDER BY avg_oee_pct NULLS LAST, g.plant_id LIMIT 10""", gold=["gold_plant_oee"], as_of=True)
+
+DOWNTIME_HOTSPOTS_SQL = with_layers(f"""
+SELECT g.plant_id, g.work_center_id, p.plant_name, CAST(SUM(g.downtime_min) AS BIGINT) AS downtime_min
+FROM gold_plant_oee g JOIN dim_plant p ON g.plant_id = p.plant_id WHERE g.{_LAST.format(n=30)}
+GROUP BY ALL ORDER BY downtime_min DESC NULLS LAST, g.plant_id, g.work_center_id NULLS FIRST LIMIT 10""",
+    gold=["gold_plant_oee"], as_of=True)
+
+RECEIPTS_BY_PLANT_SQL = with_layers(f"""
+SELECT g.plant_id, p.plant_name, CAST(SUM(g.received_qty) AS BIGINT) AS received_qty,
+       AVG(g.avg_lead_time_days) AS avg_lead_time_days
+FROM gold_inventory_lead_time g JOIN dim_plant p ON g.plant_id = p.plant_id WHERE g.{_LAST.format(n=90)}
+GROUP BY ALL ORDER BY received_qty DESC NULLS LAST, g.plant_id""", gold=["gold_inventory_lead_time"], as_of=True)
+
+LEAST_RELIABLE_SUPPLIERS_SQL = with_layers(f"""
+SELECT g.supplier_id, s.supplier_name, AVG(g.avg_lead_time_days) AS avg_lead_days,
+       AVG(g.availability_pct) AS availability_pct
+FROM gold_inventory_lead_time g JOIN dim_supplier s ON g.supplier_id = s.supplier_id WHERE g.{_LAST.format(n=90)}
+GROUP BY ALL ORDER BY availability_pct NULLS LAST, avg_lead_days DESC NULLS LAST, g.supplier_id LIMIT 10""",
+    gold=["gold_inventory_lead_time"], as_of=True)
+
+MARGIN_EV_VS_ADAS_SQL = with_layers(f"""
+SELECT p.program_type, AVG(g.margin_pct) AS avg_margin_pct
+FROM gold_plant_margin g JOIN dim_product p ON g.product_id = p.product_id
+WHERE g.{_LAST.format(n=90)} AND p.program_type IN ('EV', 'ADAS')
+GROUP BY ALL ORDER BY avg_margin_pct NULLS LAST, program_type""", gold=["gold_plant_margin"], as_of=True)
+
+UTILIZATION_BY_PLANT_SQL = with_layers(f"""
+SELECT plant_id, AVG(utilization_pct) AS util_pct FROM gold_capacity_utilization
+WHERE {_SINCE.format(unit='month')} GROUP BY plant_id ORDER BY util_pct DESC NULLS LAST, plant_id NULLS FIRST""",
+    gold=["gold_capacity_utilization"], as_of=True)
+
+QUARTER_MARGIN_BY_PLANT_SQL = with_layers(f"""
+SELECT g.plant_id, p.plant_name, AVG(g.margin_pct) AS avg_margin_pct
+FROM gold_plant_margin g JOIN dim_plant p ON g.plant_id = p.plant_id WHERE g.{_SINCE.format(unit='quarter')}
+GROUP BY ALL ORDER BY avg_margin_pct DESC NULLS LAST, g.plant_id""", gold=["gold_plant_margin"], as_of=True)
+
+DEMAND_VS_CAPACITY_SQL = with_layers(f"""
+SELECT product_id, CAST(SUM(demand_qty) AS BIGINT) AS demand, SUM(capacity_hrs) AS capacity_hrs
+FROM silver_planner_forecasts WHERE {_SINCE.format(unit='quarter')}
+GROUP BY product_id ORDER BY demand DESC NULLS LAST, product_id NULLS FIRST LIMIT 10""",
+    silver=["planner_forecasts"], as_of=True)
+
+PLANTS_OVER_CAPACITY_SQL = with_layers(f"""
+SELECT * FROM (SELECT plant_id, AVG(utilization_pct) AS util FROM gold_capacity_utilization
+               WHERE {_LAST.format(n=30)} GROUP BY plant_id)
+WHERE util > 100 ORDER BY util DESC NULLS LAST, plant_id NULLS FIRST""", gold=["gold_capacity_utilization"], as_of=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import date_range, trailing_days
+from plantops.operators.gold import with_layers
 from plantops.operators.ranking import asc, desc, top_k
 from plantops.plans.common import combine_scalars, mean_of, with_names
 from plantops.plans.layers import Layers
@@ -109,3 +110,50 @@ def delivery_risk_measures(predictions: DataFrame) -> DataFrame:
         F.avg("probability").alias("avg_late_probability"),
         F.count_if(F.col("probability") >= 0.5).cast("bigint").alias("high_risk_count"),
         F.count(F.lit(1)).cast("bigint").alias("shipments_scored"))
+
+
+# DuckDB reference SQL over the raw tables, with the default "as of" day.
+EXECUTIVE_SUMMARY_SQL = with_layers("""
+SELECT (SELECT AVG(margin_pct) FROM gold_plant_margin WHERE date >= (SELECT d FROM report_day) - 90) AS avg_margin_pct,
+       (SELECT AVG(on_time_pct) FROM gold_on_time_delivery WHERE date >= (SELECT d FROM report_day) - 30) AS on_time_pct,
+       (SELECT AVG(oee_pct) FROM gold_plant_oee WHERE date >= (SELECT d FROM report_day) - 7) AS avg_oee_pct""",
+    gold=["gold_plant_margin", "gold_on_time_delivery", "gold_plant_oee"], as_of=True)
+
+MARGIN_TARGET_STATUS_SQL = with_layers("""
+SELECT COALESCE(m, 0.0) AS avg_margin_pct, COALESCE(o, 0.0) AS on_time_pct, COALESCE(e, 0.0) AS avg_oee_pct,
+       COALESCE(m, 0.0) < 9.0 AS below_target
+FROM (SELECT (SELECT AVG(margin_pct) FROM gold_plant_margin WHERE date >= (SELECT d FROM report_day) - 90) AS m,
+             (SELECT AVG(on_time_pct) FROM gold_on_time_delivery WHERE date >= (SELECT d FROM report_day) - 30) AS o,
+             (SELECT AVG(oee_pct) FROM gold_plant_oee WHERE date >= (SELECT d FROM report_day) - 7) AS e)""",
+    gold=["gold_plant_margin", "gold_on_time_delivery", "gold_plant_oee"], as_of=True)
+
+TOP_PLANTS_OEE_SQL = with_layers("""
+SELECT g.plant_id, p.plant_name, AVG(g.oee_pct) AS avg_oee_pct
+FROM gold_plant_oee g JOIN dim_plant p ON g.plant_id = p.plant_id
+WHERE g.date >= (SELECT d FROM report_day) - 30
+GROUP BY g.plant_id, p.plant_name
+ORDER BY avg_oee_pct DESC NULLS LAST, g.plant_id LIMIT 3""", gold=["gold_plant_oee"], as_of=True)
+
+LEAD_TIME_ALERT_SQL = with_layers("""
+SELECT * FROM (
+  SELECT plant_id, supplier_id, AVG(avg_lead_time_days) AS avg_lead_days, AVG(availability_pct) AS avail_pct
+  FROM gold_inventory_lead_time WHERE date >= (SELECT d FROM report_day) - 30 GROUP BY ALL)
+WHERE avg_lead_days > 14 OR avail_pct < 0.9
+ORDER BY avg_lead_days DESC NULLS LAST, plant_id NULLS FIRST, supplier_id NULLS FIRST LIMIT 10""",
+    gold=["gold_inventory_lead_time"], as_of=True)
+
+PLANT_OEE_DETAIL_SQL = with_layers("""
+SELECT plant_id, work_center_id, product_id, CAST(NULL AS VARCHAR) AS program_type, date, oee_pct,
+       availability_pct, downtime_min, throughput_qty FROM gold_plant_oee""", gold=["gold_plant_oee"])
+
+ON_TIME_DETAIL_SQL = with_layers("SELECT * FROM gold_on_time_delivery", gold=["gold_on_time_delivery"])
+
+MARGIN_DETAIL_SQL = with_layers("SELECT * FROM gold_plant_margin", gold=["gold_plant_margin"])
+
+INVENTORY_DETAIL_SQL = with_layers("SELECT * FROM gold_inventory_lead_time", gold=["gold_inventory_lead_time"])
+
+DETAIL_HEADLINE_SQL = with_layers("""
+SELECT (SELECT AVG(on_time_pct) FROM gold_on_time_delivery) AS on_time_headline,
+       (SELECT AVG(margin_pct) FROM gold_plant_margin) AS margin_headline,
+       (SELECT AVG(avg_lead_time_days) FROM gold_inventory_lead_time) AS lead_time_headline""",
+    gold=["gold_on_time_delivery", "gold_plant_margin", "gold_inventory_lead_time"])

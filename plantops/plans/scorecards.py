@@ -16,6 +16,7 @@ from plantops.functions.dates import trailing_days
 from plantops.functions.kpi import (
     money_text, percent_text, row_margin_pct, shipment_on_time, shipment_transit_days,
 )
+from plantops.operators.gold import with_layers
 from plantops.plans import alerts
 from plantops.plans.layers import Layers
 
@@ -109,3 +110,57 @@ def format_kpis(rows: DataFrame, percent: str = "margin_pct", currency: str = "r
     """Display strings: ``'94.3%'`` and ``'$1,234.50'``; nulls stay null."""
     return rows.select("plant_id", percent_text(F.col(percent)).alias("margin_text"),
                        money_text(F.col(currency)).alias("revenue_text"))
+
+
+# DuckDB reference SQL over the raw tables, with the default "as of" day.
+def _plant_mean_sql(table: str, measure: str) -> str:
+    return (f"(SELECT plant_id, AVG({measure}) AS v FROM {table} "
+            f"WHERE date >= (SELECT d FROM report_day) - 30 GROUP BY plant_id)")
+
+
+def _breach_count_sql() -> str:
+    parts = [f"SELECT plant_id FROM (SELECT {k}, AVG({m}) AS v FROM {t} WHERE date >= (SELECT d FROM report_day) - 30 "
+             f"GROUP BY {k}) WHERE v < {th}"
+             for t, k, m, th in (("gold_plant_margin", "plant_id, product_id, customer_id", "margin_pct", 8.0),
+                                 ("gold_on_time_delivery", "plant_id, customer_id", "on_time_pct", 95.0),
+                                 ("gold_plant_oee", "plant_id, work_center_id", "oee_pct", 75.0))]
+    return f"(SELECT plant_id, COUNT(*) AS n FROM ({' UNION ALL '.join(parts)}) GROUP BY plant_id)"
+
+
+PLANT_SCORECARD_SQL = with_layers(f"""
+SELECT p.plant_id, p.plant_name, o.v AS oee_pct, t.v AS on_time_pct, m.v AS margin_pct, u.v AS util_pct,
+       a.v AS availability_pct, CAST(COALESCE(b.n, 0) AS BIGINT) AS open_breaches
+FROM dim_plant p
+LEFT JOIN {_plant_mean_sql('gold_plant_oee', 'oee_pct')} o ON o.plant_id = p.plant_id
+LEFT JOIN {_plant_mean_sql('gold_on_time_delivery', 'on_time_pct')} t ON t.plant_id = p.plant_id
+LEFT JOIN {_plant_mean_sql('gold_plant_margin', 'margin_pct')} m ON m.plant_id = p.plant_id
+LEFT JOIN {_plant_mean_sql('gold_capacity_utilization', 'utilization_pct')} u ON u.plant_id = p.plant_id
+LEFT JOIN {_plant_mean_sql('gold_inventory_lead_time', 'availability_pct')} a ON a.plant_id = p.plant_id
+LEFT JOIN {_breach_count_sql()} b ON b.plant_id = p.plant_id""",
+    gold=["gold_plant_oee", "gold_on_time_delivery", "gold_plant_margin", "gold_capacity_utilization",
+          "gold_inventory_lead_time"], as_of=True)
+
+SUPPLIER_SCORECARD_SQL = with_layers("""
+SELECT s.supplier_id, s.supplier_name, r.avg_lead_days, r.availability_pct,
+       CASE WHEN r.advised <> 0 THEN r.received::DOUBLE / r.advised END AS received_share,
+       CAST(COALESCE(h.n, 0) AS BIGINT) AS shipments, h.on_time_pct
+FROM dim_supplier s
+LEFT JOIN (SELECT supplier_id, AVG(avg_lead_time_days) AS avg_lead_days, AVG(availability_pct) AS availability_pct,
+                  SUM(received_qty) AS received, SUM(asn_qty) AS advised
+           FROM gold_inventory_lead_time WHERE date >= (SELECT d FROM report_day) - 90 GROUP BY supplier_id) r
+  ON r.supplier_id = s.supplier_id
+LEFT JOIN (SELECT supplier_id, COUNT(*) AS n, 100.0::DOUBLE * AVG(on_time) AS on_time_pct
+           FROM silver_shipments WHERE date >= (SELECT d FROM report_day) - 90 GROUP BY supplier_id) h
+  ON h.supplier_id = s.supplier_id""", gold=["gold_inventory_lead_time"], silver=["shipments"], as_of=True)
+
+SHIPMENT_TIMING_SQL = with_layers("""
+SELECT shipment_id, CAST(delivered_date - date AS INTEGER) AS transit_days,
+       CASE WHEN delivered_date IS NOT NULL AND promised_date IS NOT NULL AND delivered_date <= promised_date
+            THEN 1 ELSE 0 END AS on_time
+FROM silver_shipments""", silver=["shipments"])
+
+ROW_MARGIN_SQL = with_layers("""
+SELECT record_id, revenue, cost,
+       CASE WHEN revenue IS NULL OR cost IS NULL THEN NULL WHEN revenue = 0 THEN 0.0
+            ELSE round_even((revenue - cost) / revenue * 100, 2) END AS margin_pct
+FROM silver_plant_pnl""", silver=["plant_pnl"])
