@@ -19,7 +19,7 @@ from pyspark.sql.types import NumericType
 # Relative error of the distinct-count sketch (HyperLogLog++) and the
 # accuracy of the quantile sketch (rank error about 1 / accuracy).
 DISTINCT_RSD = 0.01
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 STATISTICS = ("row_count", "null_count", "distinct_count", "min", "max", "mean", "stddev",
               "p25", "p50", "p75")
 PSI_FLOOR = 1e-6

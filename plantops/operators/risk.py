@@ -12,7 +12,6 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -178,6 +177,9 @@ def train_forest(train_rows: DataFrame, encoder: PipelineModel, num_trees: int =
     forest = RandomForestClassifier(featuresCol="features", labelCol="late", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed)
     fitted = forest.fit(assembler("error").transform(usable.withColumn("late", F.col("late").cast("double"))))
+    # Keep a copy without the training summary: the summary holds the training
+    # DataFrame, and scoring would otherwise ship it (and its session) to tasks.
+    fitted = fitted.copy()
     model = PipelineModel(stages=list(encoder.stages) + [assembler(), fitted])
     return model, int(used), int(rejected)
 
@@ -205,17 +207,41 @@ def predictions(model: PipelineModel, rows: DataFrame, model_version: str, score
         F.lit(scored_at).cast("timestamp").alias("scored_at"))
 
 
+def exact_roc_auc(scored: DataFrame, score: str = "probability", label: str = "late",
+                  bucket_bits: int = 16) -> DataFrame:
+    """Exact area under the ROC curve, ties counted as one half, as a one-row frame.
+
+    ``AUC = sum over positives of (negatives scored lower + half the negatives
+    scored equal) / (positives x negatives)``. Scores in [0, 1] are counted
+    per distinct value, then split into ``2**bucket_bits`` value ranges: the
+    negatives below a score are those of lower ranges (a running sum over at
+    most ``2**bucket_bits`` range totals) plus the lower scores of its own
+    range (a running sum within the range). No step sees all scores at once.
+    """
+    per_score = scored.groupBy(F.col(score).alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    buckets = float(2 ** bucket_bits)
+    per_score = per_score.withColumn("b", F.least(F.floor(F.col("s") * buckets), F.lit(buckets - 1)))
+    per_bucket = per_score.groupBy("b").agg(F.sum("neg").alias("bneg"))
+    earlier = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("neg_before", F.coalesce(F.sum("bneg").over(earlier), F.lit(0)))
+    within = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (per_score.withColumn("neg_below_in_bucket", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+              .join(per_bucket.select("b", "neg_before"), "b"))
+    wins = F.col("pos") * (F.col("neg_before") + F.col("neg_below_in_bucket") + F.lit(0.5) * F.col("neg"))
+    totals = ranked.agg(F.sum(wins).alias("w"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    return totals.select(F.when((F.col("p") > 0) & (F.col("n") > 0),
+                                F.col("w") / (F.col("p") * F.col("n"))).alias("roc_auc"))
+
+
 def evaluate(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
     """Hold-out ``n_test``, accuracy at the 0.5 cut and exact ROC AUC (no binning)."""
-    scored = late_probability(model, test_rows.drop(*ENCODED))
+    scored = late_probability(model, test_rows.drop(*ENCODED)).select("late", "probability")
     summary = scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_test"),
         F.avg(F.when((F.col("probability") >= HIGH_RISK).cast("int") == F.col("late"), 1.0)
               .otherwise(0.0)).alias("accuracy"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="late",
-                                        metricName="areaUnderROC", numBins=0).evaluate(
-        scored.withColumn("late", F.col("late").cast("double")))
-    return summary.withColumn("roc_auc", F.lit(float(auc)))
+    return summary.join(exact_roc_auc(scored), how="left")
 
 
 def score_scenarios(model: PipelineModel, scenarios: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from plantops.plans import alerts
 from plantops.plans.layers import Layers
 
 # Relative rank error of the approximate percentiles (1 / accuracy of the sketch).
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 1_000
 
 
 def _plant_mean(L: Layers, table: str, measure: str, alias: str, day) -> DataFrame:

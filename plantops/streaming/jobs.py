@@ -46,7 +46,9 @@ def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None =
     """
     apply_runtime_conf(spark)
     lake = lake or Lake(spark)
-    name = name or f"machine_events_{'oee' if with_oee else 'silver'}_{_fingerprint(landing_dir)}"
+    name = name or f"machine_events_{'oee' if with_oee else 'silver'}"
+    # The store and the stream's progress belong to one landing folder and one lake.
+    name = f"{name}_{_fingerprint(landing_dir + '|' + lake.path(''))}"
     store = _store(spark, lake, "machine_events", name, with_oee, buckets)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -27,7 +27,7 @@ def data_root() -> str:
 def spark():
     warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[*]", shuffle_partitions=8,
-                            extra={"spark.sql.warehouse.dir": warehouse})
+                            extra={"spark.sql.warehouse.dir": warehouse, "spark.driver.memory": "6g"})
     yield session
     session.stop()
 
@@ -50,7 +50,7 @@ def sf_odd() -> str:
 @pytest.fixture(scope="session")
 def lake(spark):
     from plantops.sources.lake import Lake
-    return Lake(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return Lake(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"), database="plantops_tests")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
