@@ -23,7 +23,7 @@ from plantops.operators import profile as profiling
 from plantops.plans import alerts, catalog, cleaning, dashboard, questions, refresh, reports, scorecards
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
 from plantops.plans.layers import Layers
-from plantops.sources.lake import Lake
+from plantops.sources.lake import Lake, cut_lineage
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -324,7 +324,7 @@ def train_risk_model(spark: SparkSession, source_dir: str, model_version: str =
     """Fit the forest, save it with its encoders, record parameters and hold-out metrics."""
     run = _run(spark, source_dir, lake, model_version)
     run.save()
-    run.record()
+    run.record(run.evaluation(run.model))
     return run.train_summary()
 
 
@@ -442,10 +442,11 @@ def metric_measures(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
 # -- monitoring --------------------------------------------------------------
 
 def _monitored(L: Layers, predictions: DataFrame) -> dict:
+    """The gold tables and predictions, each materialised once: profiling reads them several times."""
     tables = {name: L.gold(name) for name in ("gold_plant_oee", "gold_on_time_delivery", "gold_plant_margin",
                                               "gold_inventory_lead_time", "gold_capacity_utilization")}
     tables[PREDICTIONS_TABLE] = predictions
-    return tables
+    return {name: cut_lineage(df) for name, df in tables.items()}
 
 
 def profile_tables(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -469,7 +470,7 @@ def profile_drift(spark: SparkSession, source_dir: str, as_of=None, days_back: i
     cutoff = dt.datetime.combine(run.L.as_of(as_of) - dt.timedelta(days=days_back), dt.time())
     earlier = Layers(spark, source_dir, loaded_before=cutoff)
     earlier_run = RiskRun(earlier, lake)
-    previous = _monitored(earlier, risk_ops.predictions(run.model, earlier_run.base, "1", utc_now()))
+    previous = _monitored(earlier, risk_ops.predictions(run.registered_model(), earlier_run.base, "1", utc_now()))
     current = _monitored(run.L, run.predictions())
     return profiling.profile_drift(previous, current)
 

@@ -86,7 +86,7 @@ def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
 
     def train() -> dict:
         run.save()
-        run.record()
+        run.record(run.evaluation(run.model))
         return {}
     step("train_risk_model", [], train)
 

@@ -65,6 +65,27 @@ class RiskRun:
     def fitted(self) -> tuple[PipelineModel, int, int]:
         return risk.train_forest(self.rows("train"), self.encoder)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """An order-independent digest of the training rows and the forest's parameters."""
+        train = self.rows("train")
+        digest = train.agg(F.count(F.lit(1)).alias("n"),
+                           F.sum(F.xxhash64(*train.columns) % F.lit(2 ** 31)).alias("h")).first()
+        return f"t{risk.NUM_TREES}-d{risk.MAX_DEPTH}-s{risk.SEED}-n{digest['n']}-h{digest['h']}"
+
+    def registered_model(self) -> PipelineModel:
+        """The saved model fitted on exactly these training rows, fitting and saving it if absent.
+
+        Scoring and reporting jobs share one fit per training set instead of
+        refitting; a fit on the same rows with the same seed is the same model.
+        """
+        path = f"{self.lake.path('_models')}/delivery_risk/by_training_rows/{self.fingerprint}"
+        try:
+            return PipelineModel.load(path)
+        except Exception:
+            self.model.write().overwrite().save(path)
+            return PipelineModel.load(path)
+
     @property
     def model(self) -> PipelineModel:
         return self.fitted[0]
@@ -77,23 +98,30 @@ class RiskRun:
         return PipelineModel.load(self.model_path)
 
     def saved_model(self) -> PipelineModel:
-        """Save the fitted model and return the copy read back from storage."""
-        self.save()
+        """Save the model under this run's version and return the copy read back from storage."""
+        model = self.registered_model()
+        model.write().overwrite().save(self.model_path)
         return self.load()
 
     # -- results --------------------------------------------------------
+    def row_counts(self) -> tuple[int, int]:
+        """Training rows used by the fit and rows rejected for lack of a quantity."""
+        row = self.rows("train").agg(F.count_if(F.col("qty").isNotNull()).alias("u"),
+                                     F.count_if(F.col("qty").isNull()).alias("r")).first()
+        return int(row["u"]), int(row["r"])
+
     def train_summary(self) -> DataFrame:
-        _, used, _ = self.fitted
+        used, _ = self.row_counts()
         return self.L.spark.createDataFrame(
             [(used, risk.NUM_TREES, risk.MAX_DEPTH, list(risk.FEATURES))],
             "n_train bigint, num_trees int, max_depth int, features array<string>")
 
     def evaluation(self, model: PipelineModel | None = None) -> DataFrame:
-        return risk.evaluate(model or self.model, self.rows("test"))
+        return risk.evaluate(model or self.registered_model(), self.rows("test"))
 
     def record(self, evaluation: DataFrame | None = None) -> None:
         """Append the run's parameters and hold-out metrics to ``ml_risk_model_runs``."""
-        _, used, rejected = self.fitted
+        used, rejected = self.row_counts()
         metrics = (evaluation if evaluation is not None else self.evaluation()).first()
         row = [(self.model_version, utc_now(), self.model_path, used, rejected, risk.NUM_TREES,
                 risk.MAX_DEPTH, risk.SEED, list(risk.FEATURES), metrics["n_test"],
@@ -105,7 +133,7 @@ class RiskRun:
         self.lake.append(self.L.spark.createDataFrame(row, schema), RUNS_TABLE)
 
     def predictions(self, model: PipelineModel | None = None, scored_at=None) -> DataFrame:
-        return risk.predictions(model or self.model, self.features, self.model_version,
+        return risk.predictions(model or self.registered_model(), self.features, self.model_version,
                                 scored_at or utc_now())
 
     def roundtrip(self) -> DataFrame:
