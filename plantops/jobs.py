@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from plantops.operators import risk as risk_ops
 import datetime as dt
 
-from plantops.functions.coerce import coerce_numerics as coerce_text_columns
 from plantops.operators import profile as profiling
 from plantops.plans import alerts, catalog, cleaning, dashboard, questions, refresh, reports, scorecards
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
@@ -402,11 +401,6 @@ def format_kpis(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return scorecards.format_kpis(dashboard.margin_by_plant(_layers(spark, source_dir), as_of))
 
 
-def coerce_numerics(df: DataFrame) -> DataFrame:
-    """Lenient numeric typing of a result's text columns (see ``functions.coerce``)."""
-    return coerce_text_columns(df)
-
-
 # -- catalog ----------------------------------------------------------------
 
 def publish_metric_views(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -35,7 +35,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from plantops.operators.dedupe import latest_per_key
 from plantops.operators.gold import OEE_KEYS, finish_oee
@@ -44,7 +43,11 @@ from plantops.operators.silver import SPECS, cast_columns
 
 BUCKET = "__bucket"
 MONTH = "__month"   # OEE cells are stored by month of their date
+OEE_CELLS = ("plant_id string, work_center_id string, product_id string, date date, total_sum bigint, "
+             "total_n bigint, down_sum bigint, down_n bigint, thr_sum bigint, thr_n bigint, "
+             "downtime_events bigint, event_count bigint, __month date")
 OEE_PARTS = ("total_sum", "total_n", "down_sum", "down_n", "thr_sum", "thr_n", "downtime_events", "event_count")
+COMMITS = "batch_id string, phase string"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
@@ -103,13 +106,18 @@ class CurrentVersionStore:
         self.state_path = f"{self.root}/current"
         self.oee_path = f"{self.root}/oee_cells"
         self.commits_path = f"{self.root}/_commits"
+        # Create the folders once (appending no rows), so reads never probe missing paths.
+        self._empty(self._state_schema()).write.mode("append").partitionBy(BUCKET).parquet(self.state_path)
+        self._empty(COMMITS).write.mode("append").parquet(self.commits_path)
+        if with_oee:
+            self._empty(OEE_CELLS).write.mode("append").partitionBy(MONTH).parquet(self.oee_path)
 
     # -- reading --------------------------------------------------------
-    def _read(self, path: str, empty_schema: StructType | str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], empty_schema)
+    def _empty(self, schema) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
+
+    def _read(self, path: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
 
     def _state_schema(self) -> StructType:
         return StructType(list(self.schema.fields) + [StructField(BUCKET, IntegerType())])
@@ -124,20 +132,18 @@ class CurrentVersionStore:
         return cast_columns(self.current().filter(F.col("date").isNotNull()), types)
 
     def oee_cells(self) -> DataFrame:
-        schema = ", ".join([f"{k} {'date' if k == 'date' else 'string'}" for k in OEE_KEYS]
-                           + [f"{p} bigint" for p in OEE_PARTS] + [f"{MONTH} date"])
-        return self._read(self.oee_path, schema)
+        return self._read(self.oee_path, OEE_CELLS)
 
     def gold_oee(self) -> DataFrame:
         return publish_oee(self.oee_cells())
 
     def _done(self) -> set[tuple[str, str]]:
-        log = self._read(self.commits_path, "batch_id string, phase string")
+        log = self._read(self.commits_path, COMMITS)
         return {(r["batch_id"], r["phase"]) for r in log.collect()}
 
     def _commit(self, batch_id: str, phase: str) -> None:
-        self.spark.createDataFrame([(batch_id, phase)], "batch_id string, phase string") \
-            .coalesce(1).write.mode("append").parquet(self.commits_path)
+        self.spark.createDataFrame([(batch_id, phase)], COMMITS).coalesce(1).write.mode("append") \
+            .parquet(self.commits_path)
 
     # -- merging --------------------------------------------------------
     def _bucket(self) -> F.Column:
@@ -154,17 +160,13 @@ class CurrentVersionStore:
                 self._commit(batch_id, "done")
                 return
             self._commit(batch_id, "staged")
-        staged_state = self.spark.read.parquet(f"{stage}/current")
+        staged_state = self._read(f"{stage}/current", self._state_schema())
         (staged_state.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.state_path))
         if self.with_oee:
-            try:
-                staged_oee = self.spark.read.parquet(f"{stage}/oee_cells")
-            except AnalysisException:
-                staged_oee = None
-            if staged_oee is not None:
-                (staged_oee.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(MONTH).parquet(self.oee_path))
+            staged_oee = self._read(f"{stage}/oee_cells", OEE_CELLS)
+            (staged_oee.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(MONTH).parquet(self.oee_path))
         self._commit(batch_id, "done")
 
     def _stage(self, batch: DataFrame, stage: str) -> bool:
@@ -189,7 +191,7 @@ class CurrentVersionStore:
     def _stage_oee(self, existing: DataFrame, incoming: DataFrame, merged_path: str, stage: str) -> None:
         key = self.key
         columns = self.schema.fieldNames()
-        merged = self.spark.read.parquet(merged_path).select(*columns)
+        merged = self._read(merged_path, self._state_schema()).select(*columns)
         keys_in = incoming.select(key)
         old = existing.select(*columns).join(keys_in, key, "left_semi")
         new = merged.join(keys_in, key, "left_semi")
@@ -204,6 +206,8 @@ class CurrentVersionStore:
         delta = delta.groupBy(*OEE_KEYS).agg(*[F.sum(p).alias(p) for p in OEE_PARTS]).cache()
         months = [r[MONTH] for r in delta.select(F.trunc("date", "month").alias(MONTH)).distinct().collect()]
         if not months:
+            # Nothing moved: stage an empty set of cells, so installing it changes nothing.
+            self._empty(OEE_CELLS).write.mode("overwrite").partitionBy(MONTH).parquet(f"{stage}/oee_cells")
             delta.unpersist()
             return
         stored = self.oee_cells().filter(F.col(MONTH).isin(months))
