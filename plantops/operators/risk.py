@@ -174,8 +174,10 @@ def train_forest(train_rows: DataFrame, encoder: PipelineModel, num_trees: int =
         F.count_if(F.col("qty").isNotNull()).alias("u"), F.count_if(F.col("qty").isNull()).alias("r")).first()
     if rejected:
         log.error("rejected %d training rows without a quantity", rejected)
+    # Cached node ids and a larger histogram budget let each pass over the data split
+    # more nodes at once (fewer passes); they do not change the forest's parameters.
     forest = RandomForestClassifier(featuresCol="features", labelCol="late", numTrees=num_trees,
-                                    maxDepth=max_depth, seed=seed)
+                                    maxDepth=max_depth, seed=seed, cacheNodeIds=True, maxMemoryInMB=512)
     fitted = forest.fit(assembler("error").transform(usable.withColumn("late", F.col("late").cast("double"))))
     # Keep a copy without the training summary: the summary holds the training
     # DataFrame, and scoring would otherwise ship it (and its session) to tasks.
