@@ -81,6 +81,11 @@ def calendar_dim(spark: SparkSession, source_dir: str, start="2023-01-01", end="
     return cleaning.calendar_dim(_layers(spark, source_dir), lake or Lake(spark), start, end)
 
 
+def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival quality of the six raw feeds per load month: loads, late and dateless rows, delays."""
+    return cleaning.feed_freshness(_layers(spark, source_dir))
+
+
 # -- gold ------------------------------------------------------------------
 
 def _write_gold(spark, source_dir, name, lake=None) -> DataFrame:

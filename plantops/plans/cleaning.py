@@ -123,6 +123,30 @@ def calendar_dim(L: Layers, lake: Lake, start="2023-01-01", end="2026-12-31") ->
     return stored
 
 
+def feed_freshness(L: Layers, late_after_days: int = 2) -> DataFrame:
+    """Arrival quality of every raw feed per month of load time.
+
+    Per feed and load month: loads (distinct batch ids), rows, rows without
+    a business date, rows that arrived ``late_after_days`` or more days after
+    their date, their share, and the mean and largest delay in days. One
+    aggregate over the six feeds' lineage and date columns.
+    """
+    parts = [L.feed(feed).select(F.lit(feed).alias("feed"), "date", "_ingested_at", "_source_batch_id")
+             for feed in FACT_FEEDS]
+    rows = reduce(DataFrame.unionByName, parts)
+    delay = F.datediff(F.to_date("_ingested_at"), F.col("date"))
+    late = delay >= F.lit(late_after_days)
+    return (rows.groupBy("feed", F.trunc(F.to_date("_ingested_at"), "month").alias("load_month"))
+            .agg(F.countDistinct("_source_batch_id").cast("bigint").alias("loads"),
+                 F.count(F.lit(1)).cast("bigint").alias("rows"),
+                 F.count_if(F.col("date").isNull()).cast("bigint").alias("dateless_rows"),
+                 F.count_if(late).cast("bigint").alias("late_rows"),
+                 (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+                 F.avg(delay).alias("mean_delay_days"),
+                 F.max(delay).cast("int").alias("max_delay_days"))
+            .orderBy("feed", "load_month"))
+
+
 def stamp_ingest(raw: DataFrame, ingested_at) -> DataFrame:
     """Add the load time and the batch id ``batch_YYYYMMDD_HHMMSS`` (UTC) to every row."""
     stamp = F.lit(ingested_at).cast("timestamp")
@@ -173,3 +197,13 @@ FROM range(DATE '2023-01-01', DATE '2026-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY
 
 LOAD_DIMENSIONS_SQL = " UNION ALL ".join(
     f"SELECT 'silver_{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {name}" for name in DIMENSIONS)
+
+FEED_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, CAST(date_trunc('month', CAST(_ingested_at AS DATE)) AS DATE) AS load_month, "
+    f"CAST(COUNT(DISTINCT _source_batch_id) AS BIGINT) AS loads, CAST(COUNT(*) AS BIGINT) AS rows, "
+    f"CAST(COUNT(*) FILTER (WHERE date IS NULL) AS BIGINT) AS dateless_rows, "
+    f"CAST(COUNT(*) FILTER (WHERE CAST(_ingested_at AS DATE) - date >= 2) AS BIGINT) AS late_rows, "
+    f"COUNT(*) FILTER (WHERE CAST(_ingested_at AS DATE) - date >= 2) / COUNT(*) AS late_share, "
+    f"AVG(CAST(_ingested_at AS DATE) - date) AS mean_delay_days, "
+    f"CAST(MAX(CAST(_ingested_at AS DATE) - date) AS INTEGER) AS max_delay_days "
+    f"FROM {feed} GROUP BY ALL" for feed in FACT_FEEDS) + " ORDER BY feed, load_month"
