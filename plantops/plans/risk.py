@@ -22,6 +22,7 @@ from plantops.sources.lake import Lake, cut_lineage
 
 PREDICTIONS_TABLE = "ml_delivery_risk_predictions"
 RUNS_TABLE = "ml_risk_model_runs"
+REGISTRY_TABLE = "ml_model_registry"
 
 
 def utc_now() -> dt.datetime:
@@ -78,13 +79,19 @@ class RiskRun:
 
         Scoring and reporting jobs share one fit per training set instead of
         refitting; a fit on the same rows with the same seed is the same model.
+        Saved fits are listed in the ``ml_model_registry`` table.
         """
+        if self.lake.exists(REGISTRY_TABLE):
+            found = (self.lake.table(REGISTRY_TABLE).filter(F.col("fingerprint") == F.lit(self.fingerprint))
+                     .select("model_path").limit(1).collect())
+            if found:
+                return PipelineModel.load(found[0]["model_path"])
         path = f"{self.lake.path('_models')}/delivery_risk/by_training_rows/{self.fingerprint}"
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            self.model.write().overwrite().save(path)
-            return PipelineModel.load(path)
+        self.model.write().overwrite().save(path)
+        entry = self.L.spark.createDataFrame([(self.fingerprint, path, utc_now())],
+                                             "fingerprint string, model_path string, saved_at timestamp")
+        self.lake.append(entry, REGISTRY_TABLE)
+        return PipelineModel.load(path)
 
     @property
     def model(self) -> PipelineModel:
