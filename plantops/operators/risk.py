@@ -178,7 +178,12 @@ def train_forest(train_rows: DataFrame, encoder: PipelineModel, num_trees: int =
     # more nodes at once (fewer passes); they do not change the forest's parameters.
     forest = RandomForestClassifier(featuresCol="features", labelCol="late", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed, cacheNodeIds=True, maxMemoryInMB=512)
-    fitted = forest.fit(assembler("error").transform(usable.withColumn("late", F.col("late").cast("double"))))
+    # The forest reads its input several times (metadata, split candidates, binned
+    # points); keep the assembled rows for the duration of the fit.
+    inputs = (assembler("error").transform(usable.withColumn("late", F.col("late").cast("double")))
+              .select("features", "late").cache())
+    fitted = forest.fit(inputs)
+    inputs.unpersist()
     # Keep a copy without the training summary: the summary holds the training
     # DataFrame, and scoring would otherwise ship it (and its session) to tasks.
     fitted = fitted.copy()

@@ -81,16 +81,7 @@ class RiskRun:
         refitting; a fit on the same rows with the same seed is the same model.
         Saved fits are listed in the ``ml_model_registry`` table.
         """
-        if self.lake.exists(REGISTRY_TABLE):
-            found = (self.lake.table(REGISTRY_TABLE).filter(F.col("fingerprint") == F.lit(self.fingerprint))
-                     .select("model_path").limit(1).collect())
-            if found:
-                return PipelineModel.load(found[0]["model_path"])
-        path = f"{self.lake.path('_models')}/delivery_risk/by_training_rows/{self.fingerprint}"
-        self.model.write().overwrite().save(path)
-        entry = self.L.spark.createDataFrame([(self.fingerprint, path, utc_now())],
-                                             "fingerprint string, model_path string, saved_at timestamp")
-        self.lake.append(entry, REGISTRY_TABLE)
+        path = self._registered_path() or self._register(self.model)
         return PipelineModel.load(path)
 
     @property
@@ -98,9 +89,28 @@ class RiskRun:
         return self.fitted[0]
 
     def save(self) -> str:
+        """Fit, save under this run's version, and list the fit in the registry."""
         self.model.write().overwrite().save(self.model_path)
+        self._register(self.model)
         return self.model_path
 
+    def _registered_path(self) -> str | None:
+        if not self.lake.exists(REGISTRY_TABLE):
+            return None
+        found = (self.lake.table(REGISTRY_TABLE).filter(F.col("fingerprint") == F.lit(self.fingerprint))
+                 .select("model_path").limit(1).collect())
+        return found[0]["model_path"] if found else None
+
+    def _register(self, model: PipelineModel) -> str:
+        path = self._registered_path()
+        if path is None:
+            path = f"{self.lake.path('_models')}/delivery_risk/by_training_rows/{self.fingerprint}"
+            model.write().overwrite().save(path)
+            entry = self.L.spark.createDataFrame([(self.fingerprint, path, utc_now())],
+                                                 "fingerprint string, model_path string, saved_at timestamp")
+            self.lake.append(entry, REGISTRY_TABLE)
+        return path
+
     def load(self) -> PipelineModel:
         return PipelineModel.load(self.model_path)
 
