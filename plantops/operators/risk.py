@@ -92,12 +92,8 @@ def base_features(shipments: DataFrame, orders: DataFrame, material: DataFrame,
               .join(material_features(material).select(*keys, "avg_lead_time", "avail_pct"), keys, "left")
               .join(capacity_features(forecasts).select(*keys, "utilization_pct"), keys, "left"))
     filled = joined.withColumns({
-        "order_backlog": F.coalesce("order_backlog", F.lit(0)).cast("bigint"),
-        "order_qty_sum": F.coalesce("order_qty_sum", F.lit(0)).cast("bigint"),
-        "avg_lead_time": F.coalesce("avg_lead_time", F.lit(7.0)).cast("double"),
-        "avail_pct": F.coalesce("avail_pct", F.lit(1.0)).cast("double"),
-        "utilization_pct": F.coalesce("utilization_pct", F.lit(80.0)).cast("double"),
-    })
+        name: F.coalesce(name, F.lit(value)).cast("bigint" if isinstance(value, int) else "double")
+        for name, value in FEATURE_DEFAULTS.items()})
     return filled.select("shipment_id", "plant_id", "customer_id", "carrier_id", "date", "late",
                          "day_of_week", "month", "qty", "order_backlog", "order_qty_sum",
                          "avg_lead_time", "avail_pct", "utilization_pct")

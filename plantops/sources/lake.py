@@ -9,8 +9,6 @@ jobs never overwrite a table that the same plan reads.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,10 +54,6 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.database}.db/{name}"
 
-    def scratch_path(self, label: str) -> str:
-        """A fresh folder for intermediate output of one run."""
-        return f"{self.root}/{self.database}.db/_scratch/{label}-{uuid.uuid4().hex[:12]}"
-
     def ensure_database(self) -> None:
         if not self._ready:
             self.spark.sql(
