@@ -86,6 +86,11 @@ def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.feed_freshness(_layers(spark, source_dir))
 
 
+def resend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw feed: rows, ids, ids re-sent in later loads and re-sends that moved the business date."""
+    return cleaning.resend_summary(_layers(spark, source_dir))
+
+
 # -- gold ------------------------------------------------------------------
 
 def _write_gold(spark, source_dir, name, lake=None) -> DataFrame:

@@ -147,6 +147,30 @@ def feed_freshness(L: Layers, late_after_days: int = 2) -> DataFrame:
             .orderBy("feed", "load_month"))
 
 
+def resend_summary(L: Layers) -> DataFrame:
+    """How much of each raw feed is re-sent, per feed.
+
+    ``rows``; ``ids`` (distinct non-null ids); ``resent_ids``: ids loaded at
+    more than one load time; ``date_moved_ids``: ids whose versions carry
+    different non-null business dates. Per-id minima and maxima stand in for
+    distinct counts, so each feed is one hash aggregate combined map-side.
+    """
+    parts = []
+    for feed in FACT_FEEDS:
+        key = SPECS[feed].key
+        per_id = (L.feed(feed).filter(F.col(key).isNotNull()).groupBy(key)
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       (F.min("_ingested_at") != F.max("_ingested_at")).alias("resent"),
+                       F.coalesce(F.min("date") != F.max("date"), F.lit(False)).alias("moved")))
+        counted = per_id.agg(F.sum("n").alias("keyed_rows"), F.count(F.lit(1)).cast("bigint").alias("ids"),
+                             F.count_if("resent").cast("bigint").alias("resent_ids"),
+                             F.count_if("moved").cast("bigint").alias("date_moved_ids"))
+        total = L.feed(feed).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        parts.append(total.join(counted, how="left").select(
+            F.lit(feed).alias("feed"), "rows", "ids", "resent_ids", "date_moved_ids"))
+    return reduce(DataFrame.unionByName, parts).orderBy("feed")
+
+
 def stamp_ingest(raw: DataFrame, ingested_at) -> DataFrame:
     """Add the load time and the batch id ``batch_YYYYMMDD_HHMMSS`` (UTC) to every row."""
     stamp = F.lit(ingested_at).cast("timestamp")
@@ -207,3 +231,12 @@ FEED_FRESHNESS_SQL = " UNION ALL ".join(
     f"AVG(CAST(_ingested_at AS DATE) - date) AS mean_delay_days, "
     f"CAST(MAX(CAST(_ingested_at AS DATE) - date) AS INTEGER) AS max_delay_days "
     f"FROM {feed} GROUP BY ALL" for feed in FACT_FEEDS) + " ORDER BY feed, load_month"
+
+RESEND_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, (SELECT CAST(COUNT(*) AS BIGINT) FROM {feed}) AS rows, "
+    f"CAST(COUNT(*) AS BIGINT) AS ids, "
+    f"CAST(COUNT(*) FILTER (WHERE loads > 1) AS BIGINT) AS resent_ids, "
+    f"CAST(COUNT(*) FILTER (WHERE dates > 1) AS BIGINT) AS date_moved_ids "
+    f"FROM (SELECT {SPECS[feed].key}, COUNT(DISTINCT _ingested_at) AS loads, COUNT(DISTINCT date) AS dates "
+    f"FROM {feed} WHERE {SPECS[feed].key} IS NOT NULL GROUP BY {SPECS[feed].key})"
+    for feed in FACT_FEEDS) + " ORDER BY feed"

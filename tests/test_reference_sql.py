@@ -23,6 +23,7 @@ CASES = {
     "load_dimensions": (jobs.load_dimensions, cleaning.LOAD_DIMENSIONS_SQL, False),
     "calendar_dim": (jobs.calendar_dim, cleaning.CALENDAR_DIM_SQL, False),
     "feed_freshness": (jobs.feed_freshness, cleaning.FEED_FRESHNESS_SQL, True),
+    "resend_summary": (jobs.resend_summary, cleaning.RESEND_SUMMARY_SQL, True),
     "gold_plant_oee": (jobs.gold_plant_oee, gold.GOLD_PLANT_OEE_SQL, False),
     "gold_on_time_delivery": (jobs.gold_on_time_delivery, gold.GOLD_ON_TIME_DELIVERY_SQL, False),
     "gold_plant_margin": (jobs.gold_plant_margin, gold.GOLD_PLANT_MARGIN_SQL, False),
@@ -96,7 +97,7 @@ def test_matches_reference_sql(name, spark, sf_small, lake):
     assert_same_rows(rows_of(result.collect()), expected, ordered=ordered)
 
 
-@pytest.mark.parametrize("name", ["gold_plant_oee", "silver_shipments", "feed_freshness", "expectation_report", "risk_features",
+@pytest.mark.parametrize("name", ["gold_plant_oee", "silver_shipments", "feed_freshness", "resend_summary", "expectation_report", "risk_features",
                                   "plant_scorecard", "lead_time_alert"])
 def test_matches_reference_sql_on_odd_rows(name, spark, sf_odd, lake):
     """The copy with extra nulls, repeated rows and repeated keys gives the same answers too."""
