@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantops.llm import licenses, quality_rules, sharding
+from plantops.llm import licenses, quality_rules, sharding, warc
+from plantops.llm.html_text import extract_text
 from plantops.llm.near_duplicates import near_duplicate_groups
-from plantops.llm.scratch import store
+from plantops.llm.scratch import new_folder, store
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,26 @@ def quality_verdicts(spark: SparkSession, source_dir: str, min_words: int = 50,
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near copies and whether it is the one to keep."""
     return near_duplicate_groups(read(spark, source_dir, "documents"), similarity=0.85)
+
+
+def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes all pages into archives and lists the records read back from them.
+
+    A revisit has no payload of its own; its size is that of the record it refers to.
+    """
+    path = new_folder(spark, "archives")
+    pages = read(spark, source_dir, "pages").select("page_id", "url", "html")
+    warc.write_archives(warc.resolve_revisits(pages), path)
+    records = store(warc.read_archives(spark, path).select(
+        "page_id", "record_type", "refers_to", "payload_digest",
+        F.octet_length("payload").cast("long").alias("_bytes")), "archive-records")
+    stored = (records.where("record_type = 'response'").groupBy("payload_digest")
+              .agg(F.max("_bytes").alias("_original")))
+    return records.join(stored, "payload_digest", "left").select(
+        "page_id", F.coalesce("_bytes", "_original").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read(spark, source_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
