@@ -36,12 +36,12 @@ ASIDE = re.compile(
     r"|breadcrumbs?|header|masthead|footer|sidebar|side|aside|complementary|contentinfo|cookies?|consent|gdpr|notice"
     r"|popup|modal|newsletter|subscribe|signup|comments?|replies|disqus|share|sharing|social|related|recommended"
     r"|search|login|pagination|pager|widget)(?:$|[\s_-])", re.I)
+REPLY = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies|related|promo|sponsored)(?:$|[\s_-])", re.I)
 # Starting one of these closes an open one of the same row, up to the element that bounds it.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
 BOUNDS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
           "th": ("tr", "table"), "option": ("select",)}
-SPACE = re.compile(r"\s+")
 
 
 class Element:
@@ -78,9 +78,9 @@ class _Builder(HTMLParser):
         elif tag not in INLINE and tag not in VOID:
             self._close(("p",), ("article", "section", "div", "td", "li", "blockquote", "body"))
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        # The page and its article keep their text whatever they are called.
-        aside = tag in EXCLUDED or bool(
-            named and tag not in ("html", "body", "article", "main") and ASIDE.search(named))
+        # A page or an article may say in its class that it has a sidebar; only comments are articles of their own.
+        pattern = REPLY if tag == "article" else ASIDE
+        aside = tag in EXCLUDED or bool(named and tag not in ("html", "body", "main") and pattern.search(named))
         hidden = any(name == "hidden" for name, _ in attrs)
         node = Element(tag, self.at, aside or hidden or self.at.excluded)
         self.at.parts.append(node)
@@ -108,7 +108,7 @@ def _measure(order: list[Element]) -> None:
             continue
         for part in node.parts:
             if isinstance(part, str):
-                node.chars += len(SPACE.sub("", part))
+                node.chars += sum(map(len, part.split()))
             elif not part.excluded:
                 node.chars += part.chars
                 node.linked += part.linked
@@ -149,7 +149,7 @@ def _blocks(node: Element) -> Iterator[str]:
             if closing.pop():
                 yield "\n"
         elif isinstance(part, str):
-            yield SPACE.sub(" ", part)
+            yield part.replace("\n", " ")
         elif not part.excluded:
             block = part.tag not in INLINE
             if block:
@@ -167,7 +167,7 @@ def main_text(html: str | None) -> str:
     builder.close()
     _measure(builder.order)
     lines = "".join(_blocks(_main_element(builder.order))).split("\n")
-    return "\n".join(line for line in (SPACE.sub(" ", line).strip() for line in lines) if line)
+    return "\n".join(line for line in (" ".join(line.split()) for line in lines) if line)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantops.llm import licenses, quality_rules, sharding, warc
+from plantops.llm import class_lm, licenses, quality_model, quality_rules, sharding, warc
 from plantops.llm.html_text import extract_text
 from plantops.llm.near_duplicates import near_duplicate_groups
 from plantops.llm.scratch import new_folder, store
@@ -91,3 +91,29 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(read(spark, source_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's probability of being labelled good.
+
+    A fifth of the documents, by a hash of their ids, is held out of the training.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality_model.score(docs, quality_model.fit(docs, labels)).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by the class-based model.
+
+    A tenth of the documents, by a hash of their ids, is held out of the training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = read(spark, source_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model, rare_counts = class_lm.fit(docs.where(~held_out))
+    return class_lm.score(docs, model, rare_counts).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
