@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantops.llm import class_lm, licenses, quality_model, quality_rules, sharding, warc
+from plantops.llm import class_lm, licenses, mixing, quality_model, quality_rules, sharding, warc
+from plantops.llm.decontaminate import find_leaks
 from plantops.llm.html_text import extract_text
 from plantops.llm.near_duplicates import near_duplicate_groups
 from plantops.llm.scratch import new_folder, store
@@ -117,3 +118,17 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return class_lm.score(docs, model, rare_counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and how much of it is there."""
+    return find_leaks(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes."""
+    sizes = store(mixing.document_sizes(read(spark, source_dir, "documents")), "mix-sizes")
+    targets = store(mixing.source_targets(sizes), "mix-targets")
+    mixed = mixing.mix(sizes, {"source": targets.select("source", "target")}).alias("m")
+    return mixed.join(targets.alias("t"), F.col("m.source").eqNullSafe(F.col("t.source"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))

@@ -1,7 +1,7 @@
 """Hashed words and shingles of whole texts, a batch at a time, in numpy.
 
 Texts are handled as UTF-8 bytes. A word is a run of bytes other than the ASCII
-white space; its hash is a polynomial over its bytes, taken for all words of a
+white space or other given separators; its hash is a polynomial over its bytes, taken for all words of a
 block at once. Blocks hold a few texts, so memory doesn't follow the batch size;
 only a single very long text makes a larger block.
 """
@@ -15,8 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[9, 10, 11, 12, 13, 32]] = True
+# All of ASCII but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_SAME >= 65) & (_SAME <= 90), _SAME + 32, _SAME).astype(np.uint8)
 _BASE = 0x9E3779B97F4A7C15
@@ -61,17 +63,15 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in a block, and where each text's words begin and end."""
-    hashes, _, bounds = word_spans(data, ends, lower)
-    return hashes, bounds
+def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = True,
+                separators: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in a block, and where each text's words begin and end.
 
-
-def word_spans(data: np.ndarray, ends: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``word_hashes``, with the byte at which each word begins in between."""
+    ``separators`` says for each byte whether it stands between words.
+    """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(ends), np.int64)
-    letters = ~_WHITE[data]
+        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
+    letters = ~separators[data]
     begins = letters.copy()
     begins[1:] &= ~letters[:-1]
     edges = ends[:-1][ends[:-1] < len(data)]
@@ -79,11 +79,11 @@ def word_spans(data: np.ndarray, ends: np.ndarray, lower: bool = True) -> tuple[
     begin = np.flatnonzero(begins)
     bounds = np.searchsorted(begin, ends)
     if not len(begin):
-        return np.zeros(0, np.uint64), begin, bounds
+        return np.zeros(0, np.uint64), bounds
     up, down = _Table.of(len(data))
     values = _LETTER[(_LOWER if lower else _SAME)[data]] * up[:len(data)]
     values[~letters] = 0
-    return mix(np.add.reduceat(values, begin) * down[begin]), begin, bounds
+    return mix(np.add.reduceat(values, begin) * down[begin]), bounds
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
