@@ -59,3 +59,11 @@ def percent_text(value: Column, decimals: int = 1) -> Column:
 def money_text(value: Column) -> Column:
     """``1234.5`` -> ``'$1,234.50'``; negative amounts read ``'$-1,234.50'``."""
     return F.concat(F.lit("$"), F.format_number(F.round(value, 2), 2))
+
+
+def mean(column) -> Column:
+    """A plain mean without the last digits, which depend on the order of the rows.
+
+    So a mean of exactly a threshold is never past it, and equal means rank as ties.
+    """
+    return F.round(F.avg(column), 9)

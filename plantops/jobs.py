@@ -471,10 +471,10 @@ def profile_drift(spark: SparkSession, source_dir: str, as_of=None, days_back: i
     """
     lake = lake or Lake(spark)
     run = _run(spark, source_dir, lake)
-    cutoff = dt.datetime.combine(run.L.as_of(as_of) - dt.timedelta(days=days_back), dt.time())
+    cutoff = dt.datetime.combine(run.L.as_of(as_of) - dt.timedelta(days=days_back), dt.time(), dt.timezone.utc)
     earlier = Layers(spark, source_dir, loaded_before=cutoff)
     earlier_run = RiskRun(earlier, lake)
-    previous = _monitored(earlier, risk_ops.predictions(run.registered_model(), earlier_run.base, "1", utc_now()))
+    previous = _monitored(earlier, risk_ops.predictions(run.saved_model(), earlier_run.base, "1", utc_now()))
     current = _monitored(run.L, run.predictions())
     return profiling.profile_drift(previous, current)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import trailing_days
+from plantops.functions.kpi import mean
 from plantops.operators.gold import with_layers
 from plantops.plans.layers import Layers
 
@@ -25,7 +26,7 @@ OEE_THRESHOLD = 75.0
 
 def _below(L: Layers, table: str, keys: list[str], measure: str, threshold: float, as_of) -> DataFrame:
     cells = trailing_days(L.gold(table), ALERT_WINDOW_DAYS, L.as_of(as_of))
-    groups = cells.groupBy(*keys).agg(F.avg(measure).alias(measure))
+    groups = cells.groupBy(*keys).agg(mean(measure).alias(measure))
     return groups.filter(F.col(measure) < F.lit(float(threshold)))
 
 

@@ -36,7 +36,7 @@ EXPECTATION_LOG = StructType([
 
 
 def _record(lake: Lake, rows: list[tuple]) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     df = lake.spark.createDataFrame([r + (now,) for r in rows], EXPECTATION_LOG)
     lake.append(df, "expectation_log")
 
@@ -181,15 +181,9 @@ def stamp_ingest(raw: DataFrame, ingested_at) -> DataFrame:
 
 
 def land_bronze(raw: DataFrame, feed: str, ingested_at, lake: Lake) -> DataFrame:
-    """Stamp a raw load and add it to the bronze landing folder of ``feed``.
-
-    The landing folder is partitioned by batch id and written with dynamic
-    partition overwrite, so landing the same load twice replaces it instead
-    of doubling it. Returns the stamped rows.
-    """
+    """Stamp a raw load, append it to the bronze table of ``feed`` and return the stamped rows."""
     stamped = stamp_ingest(raw, ingested_at)
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_source_batch_id").parquet(lake.path(f"bronze_{feed}")))
+    lake.append(stamped, f"bronze_{feed}")
     return stamped
 
 

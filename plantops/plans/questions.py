@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import month_start_ts, since_period_start, trailing_days
+from plantops.functions.kpi import mean
 from plantops.operators.gold import with_layers
 from plantops.operators.ranking import asc, desc, top_k
 from plantops.plans.common import with_names
@@ -20,7 +21,7 @@ from plantops.plans.layers import Layers
 def margin_by_plant_region(L: Layers, as_of=None) -> DataFrame:
     """Mean margin per plant with name and region, last 90 days, lowest first."""
     cells = trailing_days(L.gold("gold_plant_margin"), 90, L.as_of(as_of))
-    per_plant = cells.groupBy("plant_id").agg(F.avg("margin_pct").alias("avg_margin_pct"))
+    per_plant = cells.groupBy("plant_id").agg(mean("margin_pct").alias("avg_margin_pct"))
     named = with_names(per_plant, L.dimension("plant"), "plant_id", "plant_name", "region")
     return top_k(named.select("plant_id", "plant_name", "region", "avg_margin_pct"),
                  [asc("avg_margin_pct"), asc("plant_id")])
@@ -29,7 +30,7 @@ def margin_by_plant_region(L: Layers, as_of=None) -> DataFrame:
 def lowest_margin_programs(L: Layers, as_of=None, limit: int = 10) -> DataFrame:
     """The customer programs with the lowest margin since the quarter started."""
     cells = since_period_start(L.gold("gold_plant_margin"), "quarter", L.as_of(as_of))
-    per_customer = cells.groupBy("customer_id").agg(F.avg("margin_pct").alias("avg_margin_pct"))
+    per_customer = cells.groupBy("customer_id").agg(mean("margin_pct").alias("avg_margin_pct"))
     named = with_names(per_customer, L.dimension("customer"), "customer_id", "program_name")
     return top_k(named.select("customer_id", "program_name", "avg_margin_pct"),
                  [asc("avg_margin_pct"), asc("customer_id")], limit)
@@ -44,13 +45,13 @@ def ev_on_time_rate(L: Layers, as_of=None) -> DataFrame:
     ev_customers = (L.dimension("customer").filter(F.col("program_name").contains("EV"))
                     .select("customer_id"))
     kept = cells.join(ev_customers, "customer_id", "inner")
-    return kept.agg(F.avg("on_time_pct").alias("on_time_pct"))
+    return kept.agg(mean("on_time_pct").alias("on_time_pct"))
 
 
 def plants_missing_delivery_target(L: Layers, as_of=None, target: float = 95.0) -> DataFrame:
     """Plants whose on-time rate over the last 30 days is below target, worst first."""
     cells = trailing_days(L.gold("gold_on_time_delivery"), 30, L.as_of(as_of))
-    per_plant = cells.groupBy("plant_id").agg(F.avg("on_time_pct").alias("on_time_pct"))
+    per_plant = cells.groupBy("plant_id").agg(mean("on_time_pct").alias("on_time_pct"))
     missing = per_plant.filter(F.col("on_time_pct") < F.lit(float(target)))
     named = with_names(missing, L.dimension("plant"), "plant_id", "plant_name")
     return top_k(named.select("plant_id", "plant_name", "on_time_pct"),
@@ -62,7 +63,7 @@ def on_time_trend_by_customer(L: Layers, as_of=None) -> DataFrame:
     cells = trailing_days(L.gold("gold_on_time_delivery"), 180, L.as_of(as_of))
     named = cells.join(L.dimension("customer").select("customer_id", "customer_name"), "customer_id", "inner")
     monthly = (named.withColumn("month", month_start_ts("date"))
-               .groupBy("customer_name", "month").agg(F.avg("on_time_pct").alias("on_time_pct")))
+               .groupBy("customer_name", "month").agg(mean("on_time_pct").alias("on_time_pct")))
     return top_k(monthly, [asc("customer_name"), asc("month")])
 
 
@@ -70,7 +71,7 @@ def lowest_oee_plants(L: Layers, as_of=None, limit: int = 10) -> DataFrame:
     """The plants with the lowest OEE over the last 30 days, with total downtime."""
     cells = trailing_days(L.gold("gold_plant_oee"), 30, L.as_of(as_of))
     per_plant = cells.groupBy("plant_id").agg(
-        F.avg("oee_pct").alias("avg_oee_pct"),
+        mean("oee_pct").alias("avg_oee_pct"),
         F.sum("downtime_min").cast("bigint").alias("total_downtime_min"))
     named = with_names(per_plant, L.dimension("plant"), "plant_id", "plant_name")
     return top_k(named.select("plant_id", "plant_name", "avg_oee_pct", "total_downtime_min"),
@@ -90,7 +91,7 @@ def downtime_hotspots(L: Layers, as_of=None, limit: int = 10) -> DataFrame:
 def delivery_risk_by_plant(L: Layers, risk_cells: DataFrame, as_of=None) -> DataFrame:
     """Mean of per-cell late probabilities per plant over the last 30 days, riskiest first."""
     cells = trailing_days(risk_cells, 30, L.as_of(as_of))
-    per_plant = cells.groupBy("plant_id").agg(F.avg("avg_late_probability").alias("avg_late_prob"))
+    per_plant = cells.groupBy("plant_id").agg(mean("avg_late_probability").alias("avg_late_prob"))
     named = with_names(per_plant, L.dimension("plant"), "plant_id", "plant_name")
     return top_k(named.select("plant_id", "plant_name", "avg_late_prob"),
                  [desc("avg_late_prob"), asc("plant_id")])
@@ -104,7 +105,7 @@ def receipts_by_plant(L: Layers, as_of=None) -> DataFrame:
     cells = trailing_days(L.gold("gold_inventory_lead_time"), 90, L.as_of(as_of))
     per_plant = cells.groupBy("plant_id").agg(
         F.sum("received_qty").cast("bigint").alias("received_qty"),
-        F.avg("avg_lead_time_days").alias("avg_lead_time_days"))
+        mean("avg_lead_time_days").alias("avg_lead_time_days"))
     named = with_names(per_plant, L.dimension("plant"), "plant_id", "plant_name")
     return top_k(named.select("plant_id", "plant_name", "received_qty", "avg_lead_time_days"),
                  [desc("received_qty"), asc("plant_id")])
@@ -114,8 +115,8 @@ def least_reliable_suppliers(L: Layers, as_of=None, limit: int = 10) -> DataFram
     """Suppliers with the lowest availability, then the longest lead times, last 90 days."""
     cells = trailing_days(L.gold("gold_inventory_lead_time"), 90, L.as_of(as_of))
     per_supplier = cells.groupBy("supplier_id").agg(
-        F.avg("avg_lead_time_days").alias("avg_lead_days"),
-        F.avg("availability_pct").alias("availability_pct"))
+        mean("avg_lead_time_days").alias("avg_lead_days"),
+        mean("availability_pct").alias("availability_pct"))
     named = with_names(per_supplier, L.dimension("supplier"), "supplier_id", "supplier_name")
     return top_k(named.select("supplier_id", "supplier_name", "avg_lead_days", "availability_pct"),
                  [asc("availability_pct"), desc("avg_lead_days"), asc("supplier_id")], limit)
@@ -127,21 +128,21 @@ def margin_ev_vs_adas(L: Layers, as_of=None) -> DataFrame:
     programs = (L.dimension("product").filter(F.col("program_type").isin("EV", "ADAS"))
                 .select("product_id", "program_type"))
     per_program = (cells.join(programs, "product_id", "inner").groupBy("program_type")
-                   .agg(F.avg("margin_pct").alias("avg_margin_pct")))
+                   .agg(mean("margin_pct").alias("avg_margin_pct")))
     return top_k(per_program, [asc("avg_margin_pct"), asc("program_type")])
 
 
 def utilization_by_plant(L: Layers, as_of=None) -> DataFrame:
     """Mean capacity utilization per plant since the month started, highest first."""
     cells = since_period_start(L.gold("gold_capacity_utilization"), "month", L.as_of(as_of))
-    per_plant = cells.groupBy("plant_id").agg(F.avg("utilization_pct").alias("util_pct"))
+    per_plant = cells.groupBy("plant_id").agg(mean("utilization_pct").alias("util_pct"))
     return top_k(per_plant, [desc("util_pct"), asc("plant_id", "first")])
 
 
 def quarter_margin_by_plant(L: Layers, as_of=None) -> DataFrame:
     """Mean margin per plant since the quarter started, highest first."""
     cells = since_period_start(L.gold("gold_plant_margin"), "quarter", L.as_of(as_of))
-    per_plant = cells.groupBy("plant_id").agg(F.avg("margin_pct").alias("avg_margin_pct"))
+    per_plant = cells.groupBy("plant_id").agg(mean("margin_pct").alias("avg_margin_pct"))
     named = with_names(per_plant, L.dimension("plant"), "plant_id", "plant_name")
     return top_k(named.select("plant_id", "plant_name", "avg_margin_pct"),
                  [desc("avg_margin_pct"), asc("plant_id")])
@@ -162,7 +163,7 @@ def demand_vs_capacity(L: Layers, as_of=None, limit: int = 10) -> DataFrame:
 def plants_over_capacity(L: Layers, as_of=None, limit_pct: float = 100.0) -> DataFrame:
     """Plants whose mean utilization over the last 30 days exceeds 100%."""
     cells = trailing_days(L.gold("gold_capacity_utilization"), 30, L.as_of(as_of))
-    per_plant = cells.groupBy("plant_id").agg(F.avg("utilization_pct").alias("util"))
+    per_plant = cells.groupBy("plant_id").agg(mean("utilization_pct").alias("util"))
     return top_k(per_plant.filter(F.col("util") > F.lit(float(limit_pct))),
                  [desc("util"), asc("plant_id", "first")])
 

@@ -1,17 +1,19 @@
 """The daily job: masters, silver, gold, model, scores, alerts and profiles, in order.
 
 Each step replaces its tables whole and then appends a record to
-``refresh_progress`` under the run's key (source, as-of day and model
+``refresh_progress`` under the run's key (source, its files, as-of day and model
 version). A run that stops midway and starts again skips the steps already
 recorded, reading their stored tables instead, and redoes the rest: because
 every step replaces whole tables from stored inputs, the final tables equal
 those of an uninterrupted run and no row is duplicated. Repeating a finished
-run changes nothing.
+run changes nothing. New or changed input files start a new run, and a table that
+another job has replaced since is written again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from plantops.plans import alerts, catalog, cleaning
 from plantops.plans.layers import GOLD_TABLES, Layers
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
 from plantops.schemas import DIMENSIONS, FACT_FEEDS
+from plantops.sources.bronze import read_table
 from plantops.sources.lake import Lake
 
 PROGRESS_TABLE = "refresh_progress"
@@ -35,24 +38,37 @@ class Progress:
     def __init__(self, lake: Lake, run_key: str):
         self.lake = lake
         self.run_key = run_key
-        self.done: dict[str, list[tuple[str, int]]] = {}
+        self.done: dict[str, dict[str, tuple[int, str]]] = {}
         if lake.exists(PROGRESS_TABLE):
             rows = (lake.table(PROGRESS_TABLE).filter(F.col("run_key") == F.lit(run_key))
-                    .select("step", "table_name", "row_count").collect())
+                    .orderBy("finished_at").collect())
             for r in rows:
-                self.done.setdefault(r["step"], []).append((r["table_name"], r["row_count"]))
-
-    def record(self, step: str, tables: list[tuple[str, int]]) -> None:
-        now = utc_now()
-        rows = [(self.run_key, step, name, int(count), now) for name, count in tables]
+                self.done.setdefault(r["step"], {})[r["table_name"]] = (r["row_count"], r["version"])
+
+    def holds(self, step: str) -> bool:
+        """Whether ``step`` is done and its tables are still those it wrote."""
+        return step in self.done and all(
+            version == self.lake.version(name) for name, (_, version) in self.done[step].items() if name)
+
+    def record(self, step: str, tables: dict[str, int]) -> None:
+        """Note a finished step; one without tables leaves a record with no table name."""
+        written = {name: (int(count), self.lake.version(name)) for name, count in tables.items()} or {None: (0, None)}
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(self.run_key, step, name, count, version, now) for name, (count, version) in written.items()]
         df = self.lake.spark.createDataFrame(
-            rows, "run_key string, step string, table_name string, row_count bigint, finished_at timestamp")
+            rows, "run_key string, step string, table_name string, row_count bigint, version string, "
+                  "finished_at timestamp")
         self.lake.append(df, PROGRESS_TABLE)
-        self.done[step] = tables
+        self.done[step] = written
 
 
-def _count(df: DataFrame) -> int:
-    return int(df.count())
+def input_digest(L: Layers) -> str:
+    """A digest that changes with any file of the feeds and masters; reads no column of theirs."""
+    files = [read_table(L.spark, L.source_dir, name).select(
+                 F.xxhash64(F.lit(name), "_metadata.file_path", "_metadata.file_size",
+                            "_metadata.file_modification_time").alias("file")).distinct()
+             for name in (*FACT_FEEDS, *DIMENSIONS)]
+    return str(reduce(DataFrame.unionAll, files).agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
 
 
 def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
@@ -60,16 +76,16 @@ def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
     """Run (or resume) the daily job; one row per written table with its row count."""
     spark = L.spark
     day = L.as_of(as_of)
-    progress = Progress(lake, f"{L.source_dir}|{day.isoformat()}|{model_version}")
+    progress = Progress(lake, f"{L.source_dir}|{input_digest(L)}|{day.isoformat()}|{model_version}")
     run = RiskRun(L, lake, model_version)
 
     def step(name: str, tables: list[str], action) -> None:
-        if name in progress.done:
+        if progress.holds(name):
             for table in tables:
                 L.use(table, lake.table(table))
             return
         written = action()
-        progress.record(name, [(t, _count(written[t])) for t in tables])
+        progress.record(name, {t: written[t].count() for t in tables})
 
     step("load_dimensions", [f"silver_{d}" for d in DIMENSIONS],
          lambda: {f"silver_{d}": lake.replace(L.dimension(d), f"silver_{d}") for d in DIMENSIONS})
@@ -91,8 +107,8 @@ def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
     step("train_risk_model", [], train)
 
     def score() -> dict:
-        model = run.load()
-        scored_at = dt.datetime.combine(day, dt.time(6, 0))
+        model = run.saved_model()
+        scored_at = dt.datetime.combine(day, dt.time(6, 0), dt.timezone.utc)
         return {PREDICTIONS_TABLE: lake.replace(run.predictions(model, scored_at), PREDICTIONS_TABLE)}
     step("score_shipments", [PREDICTIONS_TABLE], score)
 
@@ -108,5 +124,5 @@ def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
 
     catalog.apply_table_comments(lake)
     catalog.publish_metric_views(lake)
-    manifest = [row for tables in progress.done.values() for row in tables]
+    manifest = [(name, count) for tables in progress.done.values() for name, (count, _) in tables.items() if name]
     return spark.createDataFrame(manifest, "table_name string, row_count bigint")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import date_range, trailing_days
+from plantops.functions.kpi import mean
 from plantops.operators.gold import with_layers
 from plantops.operators.ranking import asc, desc, top_k
 from plantops.plans.common import combine_scalars, mean_of, with_names
@@ -22,9 +23,9 @@ def executive_summary(L: Layers, as_of=None) -> DataFrame:
     day = L.as_of(as_of)
     return combine_scalars(
         L.spark,
-        avg_margin_pct=trailing_days(L.gold("gold_plant_margin"), 90, day).agg(F.avg("margin_pct")),
-        on_time_pct=trailing_days(L.gold("gold_on_time_delivery"), 30, day).agg(F.avg("on_time_pct")),
-        avg_oee_pct=trailing_days(L.gold("gold_plant_oee"), 7, day).agg(F.avg("oee_pct")))
+        avg_margin_pct=trailing_days(L.gold("gold_plant_margin"), 90, day).agg(mean("margin_pct")),
+        on_time_pct=trailing_days(L.gold("gold_on_time_delivery"), 30, day).agg(mean("on_time_pct")),
+        avg_oee_pct=trailing_days(L.gold("gold_plant_oee"), 7, day).agg(mean("oee_pct")))
 
 
 def margin_target_status(L: Layers, as_of=None, target: float = 9.0) -> DataFrame:
@@ -38,7 +39,7 @@ def margin_target_status(L: Layers, as_of=None, target: float = 9.0) -> DataFram
 def top_plants_oee(L: Layers, as_of=None, limit: int = 3) -> DataFrame:
     """Plants with the best mean OEE over the last 30 days, with their names."""
     cells = trailing_days(L.gold("gold_plant_oee"), 30, L.as_of(as_of))
-    per_plant = cells.groupBy("plant_id").agg(F.avg("oee_pct").alias("avg_oee_pct"))
+    per_plant = cells.groupBy("plant_id").agg(mean("oee_pct").alias("avg_oee_pct"))
     named = with_names(per_plant, L.dimension("plant"), "plant_id", "plant_name")
     return top_k(named.select("plant_id", "plant_name", "avg_oee_pct"),
                  [desc("avg_oee_pct"), asc("plant_id")], limit)
@@ -49,8 +50,8 @@ def lead_time_alert(L: Layers, as_of=None, threshold_days: float = 14, min_avail
     """Plant and supplier pairs with long lead times or low availability (last 30 days)."""
     cells = trailing_days(L.gold("gold_inventory_lead_time"), 30, L.as_of(as_of))
     pairs = cells.groupBy("plant_id", "supplier_id").agg(
-        F.avg("avg_lead_time_days").alias("avg_lead_days"),
-        F.avg("availability_pct").alias("avail_pct"))
+        mean("avg_lead_time_days").alias("avg_lead_days"),
+        mean("availability_pct").alias("avail_pct"))
     breached = pairs.filter((F.col("avg_lead_days") > F.lit(float(threshold_days)))
                             | (F.col("avail_pct") < F.lit(float(min_availability))))
     return top_k(breached, [desc("avg_lead_days"), asc("plant_id", "first"), asc("supplier_id", "first")], limit)
@@ -107,7 +108,7 @@ def high_risk_in_top(predictions: DataFrame, limit: int = 100) -> DataFrame:
 def delivery_risk_measures(predictions: DataFrame) -> DataFrame:
     """Late probability, high-risk count and scored shipments per plant, customer and date."""
     return predictions.groupBy("plant_id", "customer_id", "date").agg(
-        F.avg("probability").alias("avg_late_probability"),
+        mean("probability").alias("avg_late_probability"),
         F.count_if(F.col("probability") >= 0.5).cast("bigint").alias("high_risk_count"),
         F.count(F.lit(1)).cast("bigint").alias("shipments_scored"))
 

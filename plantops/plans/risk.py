@@ -4,12 +4,14 @@
 shared checkpoint folder once, so the split, the fit, the evaluation and the
 scoring all restart from it instead of re-cleaning four feeds, and a lost
 executor costs a task retry rather than the whole lineage. The saved model
-carries its category encoders, so scoring uses the training-time codes.
+carries its category encoders, so scoring uses the training-time codes. Only
+training fits a model; every other job loads the newest one saved for its version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -26,7 +28,7 @@ REGISTRY_TABLE = "ml_model_registry"
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 class RiskRun:
@@ -34,7 +36,7 @@ class RiskRun:
         self.L = L
         self.lake = lake
         self.model_version = model_version
-        self.model_path = f"{lake.path('_models')}/delivery_risk/{model_version}"
+        self.model_path: str | None = None
 
     # -- inputs ---------------------------------------------------------
     @cached_property
@@ -66,59 +68,28 @@ class RiskRun:
     def fitted(self) -> tuple[PipelineModel, int, int]:
         return risk.train_forest(self.rows("train"), self.encoder)
 
-    @cached_property
-    def fingerprint(self) -> str:
-        """An order-independent digest of the training rows and the forest's parameters."""
-        train = self.rows("train")
-        digest = train.agg(F.count(F.lit(1)).alias("n"),
-                           F.sum(F.xxhash64(*train.columns) % F.lit(2 ** 31)).alias("h")).first()
-        return f"t{risk.NUM_TREES}-d{risk.MAX_DEPTH}-s{risk.SEED}-n{digest['n']}-h{digest['h']}"
-
-    def registered_model(self) -> PipelineModel:
-        """The saved model fitted on exactly these training rows, fitting and saving it if absent.
-
-        Scoring and reporting jobs share one fit per training set instead of
-        refitting; a fit on the same rows with the same seed is the same model.
-        Saved fits are listed in the ``ml_model_registry`` table.
-        """
-        path = self._registered_path() or self._register(self.model)
-        return PipelineModel.load(path)
-
     @property
     def model(self) -> PipelineModel:
         return self.fitted[0]
 
-    def save(self) -> str:
-        """Fit, save under this run's version, and list the fit in the registry."""
-        self.model.write().overwrite().save(self.model_path)
-        self._register(self.model)
-        return self.model_path
-
-    def _registered_path(self) -> str | None:
-        if not self.lake.exists(REGISTRY_TABLE):
-            return None
-        found = (self.lake.table(REGISTRY_TABLE).filter(F.col("fingerprint") == F.lit(self.fingerprint))
-                 .select("model_path").limit(1).collect())
-        return found[0]["model_path"] if found else None
-
-    def _register(self, model: PipelineModel) -> str:
-        path = self._registered_path()
-        if path is None:
-            path = f"{self.lake.path('_models')}/delivery_risk/by_training_rows/{self.fingerprint}"
-            model.write().overwrite().save(path)
-            entry = self.L.spark.createDataFrame([(self.fingerprint, path, utc_now())],
-                                                 "fingerprint string, model_path string, saved_at timestamp")
-            self.lake.append(entry, REGISTRY_TABLE)
-        return path
-
-    def load(self) -> PipelineModel:
-        return PipelineModel.load(self.model_path)
+    def save(self) -> PipelineModel:
+        """Save this run's fit as its version's newest model and return the copy read back."""
+        path = f"{self.lake.path('_models')}/delivery_risk/{self.model_version}/{uuid.uuid4().hex}"
+        self.model.write().save(path)
+        entry = self.L.spark.createDataFrame([(self.model_version, self.L.source_dir, path, dt.datetime.now(dt.timezone.utc))],
+                                             "model_version string, source string, model_path string, saved_at timestamp")
+        self.lake.append(entry, REGISTRY_TABLE)
+        self.model_path = path
+        return PipelineModel.load(path)
 
     def saved_model(self) -> PipelineModel:
-        """Save the model under this run's version and return the copy read back from storage."""
-        model = self.registered_model()
-        model.write().overwrite().save(self.model_path)
-        return self.load()
+        """The newest saved model of this run's version and source; fits one only if there is none."""
+        if self.model_path is None and self.lake.exists(REGISTRY_TABLE):
+            newest = (self.lake.table(REGISTRY_TABLE)
+                      .where((F.col("model_version") == self.model_version) & (F.col("source") == self.L.source_dir))
+                      .agg(F.max_by("model_path", "saved_at").alias("path")).first())
+            self.model_path = newest["path"]
+        return self.save() if self.model_path is None else PipelineModel.load(self.model_path)
 
     # -- results --------------------------------------------------------
     def row_counts(self) -> tuple[int, int]:
@@ -134,7 +105,7 @@ class RiskRun:
             "n_train bigint, num_trees int, max_depth int, features array<string>")
 
     def evaluation(self, model: PipelineModel | None = None) -> DataFrame:
-        return risk.evaluate(model or self.registered_model(), self.rows("test"))
+        return risk.evaluate(model or self.saved_model(), self.rows("test"))
 
     def record(self, evaluation: DataFrame | None = None) -> None:
         """Append the run's parameters and hold-out metrics to ``ml_risk_model_runs``."""
@@ -150,7 +121,7 @@ class RiskRun:
         self.lake.append(self.L.spark.createDataFrame(row, schema), RUNS_TABLE)
 
     def predictions(self, model: PipelineModel | None = None, scored_at=None) -> DataFrame:
-        return risk.predictions(model or self.registered_model(), self.features, self.model_version,
+        return risk.predictions(model or self.saved_model(), self.features, self.model_version,
                                 scored_at or utc_now())
 
     def roundtrip(self) -> DataFrame:
@@ -159,13 +130,11 @@ class RiskRun:
         before = risk.late_probability(self.model, rows).select(
             "shipment_id", F.col("probability").alias("probability_saved"))
         before = cut_lineage(before)
-        after = risk.late_probability(self.saved_model(), rows).select(
+        after = risk.late_probability(self.save(), rows).select(
             F.col("shipment_id").alias("__id"), F.col("probability").alias("probability_loaded"))
         joined = before.join(after, before["shipment_id"].eqNullSafe(after["__id"]), "inner")
         return joined.select("shipment_id", "probability_saved", "probability_loaded")
 
     def score_and_write(self, scored_at=None) -> DataFrame:
-        """Train, save, reload, score every shipment and replace the predictions table."""
-        reloaded = self.saved_model()
-        stored = self.lake.replace(self.predictions(reloaded, scored_at), PREDICTIONS_TABLE)
-        return stored
+        """Score every shipment with the saved model and replace the predictions table."""
+        return self.lake.replace(self.predictions(self.saved_model(), scored_at), PREDICTIONS_TABLE)

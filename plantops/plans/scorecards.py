@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantops.functions.dates import trailing_days
 from plantops.functions.kpi import (
-    money_text, percent_text, row_margin_pct, shipment_on_time, shipment_transit_days,
+    mean, money_text, percent_text, row_margin_pct, shipment_on_time, shipment_transit_days,
 )
 from plantops.operators.gold import with_layers
 from plantops.plans import alerts
@@ -26,7 +26,7 @@ PERCENTILE_ACCURACY = 1_000
 
 def _plant_mean(L: Layers, table: str, measure: str, alias: str, day) -> DataFrame:
     cells = trailing_days(L.gold(table), 30, day)
-    return cells.groupBy("plant_id").agg(F.avg(measure).alias(alias))
+    return cells.groupBy("plant_id").agg(mean(measure).alias(alias))
 
 
 def plant_scorecard(L: Layers, as_of=None) -> DataFrame:
@@ -57,8 +57,8 @@ def supplier_scorecard(L: Layers, as_of=None) -> DataFrame:
     day = L.as_of(as_of)
     cells = trailing_days(L.gold("gold_inventory_lead_time"), 90, day)
     receipts = cells.groupBy("supplier_id").agg(
-        F.avg("avg_lead_time_days").alias("avg_lead_days"),
-        F.avg("availability_pct").alias("availability_pct"),
+        mean("avg_lead_time_days").alias("avg_lead_days"),
+        mean("availability_pct").alias("availability_pct"),
         F.sum("received_qty").alias("__received"),
         F.sum("asn_qty").alias("__advised"))
     receipts = receipts.withColumn(
@@ -66,7 +66,7 @@ def supplier_scorecard(L: Layers, as_of=None) -> DataFrame:
         F.when(F.col("__advised") != 0, F.col("__received") / F.col("__advised")).otherwise(F.lit(None)))
     shipped = trailing_days(L.silver("shipments"), 90, day).groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("shipments"),
-        (F.lit(100.0) * F.avg("on_time")).alias("on_time_pct"))
+        (F.lit(100.0) * mean("on_time")).alias("on_time_pct"))
     card = (L.dimension("supplier").select("supplier_id", "supplier_name")
             .join(receipts, "supplier_id", "left").join(shipped, "supplier_id", "left"))
     return card.select("supplier_id", "supplier_name", "avg_lead_days", "availability_pct",

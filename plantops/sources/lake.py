@@ -3,12 +3,20 @@
 Tables live under one root folder, by default the session's
 ``spark.sql.warehouse.dir`` (shared storage on a cluster), and are registered
 as external tables in the session catalog so that SQL users and the named
-measure views can refer to them by name. Every write replaces a table whole;
-jobs never overwrite a table that the same plan reads.
+measure views can refer to them by name.
+
+Several sessions can share a store. Each replacement is a folder of its own and
+each append a folder inside the newest one, so no write touches files that a
+reader holds or another writer made. The newest complete folder is the table, also
+for a session whose catalog doesn't know it yet. Earlier versions stay until the
+storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,6 +54,7 @@ class Lake:
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.database = database
         self._ready = False
+        self._registered: dict[str, str] = {}
 
     # -- naming ---------------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -62,33 +71,53 @@ class Lake:
             self._ready = True
 
     # -- reads ----------------------------------------------------------
+    def version(self, name: str) -> str | None:
+        """The folder of the table's newest complete version, if there is any."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v*/*/_SUCCESS")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [f.getPath().getParent().getParent().toString() for f in files.globStatus(pattern) or []]
+        return max(found, default=None)
+
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return self.version(name) is not None
 
     def table(self, name: str) -> DataFrame:
+        """The newest version of a stored table, or a view of the database."""
+        version = self.version(name)
+        if version is not None:
+            self._register(name, version)
         return self.spark.table(self.qualified(name))
 
+    def _register(self, name: str, version: str) -> None:
+        """Point the catalog's entry at ``version``; descriptions survive unless columns change."""
+        if self._registered.get(name) == version:
+            return
+        self.ensure_database()
+        catalog, table = self.spark.catalog, f"{self.database}.{name}"
+        if catalog.tableExists(table):
+            stored = self.spark.read.option("recursiveFileLookup", True).parquet(version)
+            if self.spark.table(table).dtypes == stored.dtypes:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{version}'")
+            else:
+                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        if not catalog.tableExists(table):
+            catalog.createTable(table, path=version, source="parquet", recursiveFileLookup="true")
+        catalog.refreshTable(table)
+        self._registered[name] = version
+
     # -- writes ---------------------------------------------------------
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def _new_version(self, name: str) -> str:
+        started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self.path(name)}/v{started}-{uuid.uuid4().hex[:8]}"
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` whole with ``df`` and return the stored table."""
-        self.ensure_database()
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"{self.database}.{name}")
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        df.write.parquet(f"{self._new_version(name)}/{uuid.uuid4().hex}")
         return self.table(name)
 
-    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to table ``name``, creating it on first use."""
-        self.ensure_database()
-        writer = df.write.mode("append").format("parquet").option("path", self.path(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"{self.database}.{name}")
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        df.write.parquet(f"{self.version(name) or self._new_version(name)}/{uuid.uuid4().hex}")
+        if name in self._registered:
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.table(name)
-
-    def drop(self, name: str) -> None:
-        """Forget a table in the catalog (its files stay where they are)."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

@@ -5,8 +5,8 @@
   arrival order, merging each micro-batch by event id.
 * ``oee_stream_aggregate`` does the same and also keeps the daily OEE cells
   current, rewriting only the dates a micro-batch touches.
-* ``shipments_upsert`` merges a feed's loads into silver shipments in load
-  order instead of rebuilding the table.
+* ``shipments_upsert`` merges a feed's new loads into silver shipments
+  instead of rebuilding the table.
 
 Progress lives in the stream checkpoint (under ``spark.checkpoint.dir``)
 and in the store's own commit log, so a stopped job resumes where it left
@@ -16,6 +16,7 @@ off with no row lost or doubled.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,21 +90,24 @@ def load_groups(feed: DataFrame, period: str = "quarter") -> list[list[str]]:
 
 
 def shipments_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None,
-                     period: str = "quarter", buckets: int = 32) -> DataFrame:
-    """Merge the shipment feed's loads into silver by shipment id, in load order.
+                     buckets: int = 32) -> DataFrame:
+    """Merge the shipment feed's new loads into silver by shipment id.
 
-    Loads are merged a ``period`` of load time at a time; since the merge
-    keeps the latest version per id and is idempotent, that equals merging
-    them one by one. The last group is applied twice to show that a repeated
-    load changes nothing.
+    A table lists the loads merged so far with their row counts; a load is new when it
+    isn't there or has other rows by now. The merge keeps each id's latest version
+    whatever the order, so all new loads go in at once and a repeated one changes nothing.
     """
     apply_runtime_conf(spark)
     lake = lake or Lake(spark)
     feed = read_table(spark, source_dir, "shipments")
-    store = _store(spark, lake, "shipments", f"shipments_{_fingerprint(source_dir)}", False, buckets)
-    groups = load_groups(feed)
-    for i, batch_ids in enumerate(groups):
-        store.apply(feed.filter(F.col("_source_batch_id").isin(batch_ids)), f"load-group-{i}")
-    if groups:
-        store.apply(feed.filter(F.col("_source_batch_id").isin(groups[-1])), f"load-group-{len(groups)}")
+    name = f"shipments_{_fingerprint(source_dir)}"
+    store, merged = _store(spark, lake, "shipments", name, False, buckets), f"merged_loads_{name}"
+    loads = feed.groupBy(F.col("_source_batch_id").alias("load")).agg(F.count(F.lit(1)).alias("load_rows"))
+    if lake.exists(merged):
+        known = lake.table(merged).select(F.col("load").alias("_load"), F.col("load_rows").alias("_rows"))
+        loads = loads.join(known, F.col("load").eqNullSafe(F.col("_load")) & (F.col("load_rows") == F.col("_rows")),
+                           "left_anti")
+    new = feed.join(loads, F.col("_source_batch_id").eqNullSafe(F.col("load")), "left_semi")
+    store.apply(new, uuid.uuid4().hex)
+    lake.append(loads, merged)
     return store.silver()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantops.plans.layers import Layers
 from plantops.plans.refresh import PROGRESS_TABLE, daily_refresh
-from plantops.schemas import BRONZE
+from plantops.schemas import BRONZE, DIMENSIONS
 from plantops.sources.bronze import read_table
 from plantops.sources.lake import Lake
 from plantops.streaming import jobs as stream_jobs
@@ -47,10 +47,10 @@ def test_daily_refresh_resumed_after_a_stop_matches_a_full_run(spark, sf_tiny):
     layers = Layers(spark, sf_tiny)
     original = stopped.replace
 
-    def stop_at_gold(df, name, partition_by=None):
+    def stop_at_gold(df, name):
         if name == "gold_plant_margin":
             raise RuntimeError("stopped")
-        return original(df, name, partition_by)
+        return original(df, name)
 
     stopped.replace = stop_at_gold
     try:
@@ -63,12 +63,49 @@ def test_daily_refresh_resumed_after_a_stop_matches_a_full_run(spark, sf_tiny):
         assert same_rows(stopped.table(table), full.table(table)), table
 
 
-def test_upsert_of_loads_equals_full_rebuild(spark, sf_tiny):
+def test_upsert_merges_loads_that_arrive_later(spark, sf_tiny):
     lake = fresh_lake(spark)
-    merged = stream_jobs.shipments_upsert(spark, sf_tiny, lake=lake, period="month")
+    feed = read_table(spark, sf_tiny, "shipments")
+    folder = lake.path("deliveries")
+    late = F.pmod(F.xxhash64("_source_batch_id"), F.lit(3)) == 0
+    for delivery in (feed.where(~late | late.isNull()), feed.where(late)):
+        delivery.write.mode("append").parquet(f"{folder}/shipments.parquet")
+        merged = stream_jobs.shipments_upsert(spark, folder, lake=lake)
+        assert same_rows(merged, Layers(spark, folder).silver("shipments"))
+    assert same_rows(stream_jobs.shipments_upsert(spark, folder, lake=lake), merged)
     assert same_rows(merged, Layers(spark, sf_tiny).silver("shipments"))
 
 
+def test_store_keeps_rows_and_files_across_sessions(spark):
+    lake = fresh_lake(spark)
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "a int")
+    lake.append(rows(1), "log")
+    spark.sql(f"DROP TABLE {lake.qualified('log')}")  # as for a session with a catalog of its own
+    other = Lake(spark, root=lake.root, database=lake.database)
+    assert sorted(r.a for r in other.append(rows(2), "log").collect()) == [1, 2]
+    held = lake.table("log")
+    spark.sql(f"COMMENT ON TABLE {lake.qualified('log')} IS 'Numbers.'")
+    other.replace(rows(3), "log")
+    assert held.count() == 2 and [r.a for r in lake.table("log").collect()] == [3]
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {lake.qualified('log')}").collect()}
+    assert described["Comment"] == "Numbers."
+
+
+def test_daily_refresh_notices_changed_input_and_foreign_writes(spark, sf_tiny):
+    lake = fresh_lake(spark)
+    folder = lake.path("feeds")
+    for name in (*BRONZE, *DIMENSIONS):
+        read_table(spark, sf_tiny, name).write.parquet(f"{folder}/{name}.parquet")
+    count = lambda: {r.table_name: r.row_count for r in daily_refresh(Layers(spark, folder), lake).collect()}
+    first, trained = count(), lake.table("ml_risk_model_runs").count()
+    lake.replace(spark.createDataFrame([(1,)], "a int"), "gold_plant_oee")
+    assert count() == first and lake.table("gold_plant_oee").count() == first["gold_plant_oee"]
+    assert lake.table("ml_risk_model_runs").count() == trained
+    extra = read_table(spark, sf_tiny, "shipments").where("date is not null").limit(1)
+    extra.withColumn("shipment_id", F.lit("late-load")).write.mode("append").parquet(f"{folder}/shipments.parquet")
+    assert count()["silver_shipments"] == first["silver_shipments"] + 1
+
+
 def test_out_of_order_and_repeated_batches_give_the_same_store(spark, sf_tiny):
     feed = read_table(spark, sf_tiny, "machine_events")
     groups = load_groups(feed, "quarter")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantops.functions.coerce import coerce_numerics
 from plantops.functions.dates import trailing_days
+from plantops.functions.kpi import mean
 from plantops.operators import gold
 from plantops.operators.dedupe import latest_per_key
 from plantops.operators.metrics import MV_DELIVERY_RISK, query_metrics, reaggregate_metrics
@@ -179,3 +180,10 @@ def test_coerce_numerics(spark):
     out = coerce_numerics(df)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "string"]
     assert [r.n for r in out.collect()] == [1.0, None, None, 2.5]
+
+
+def test_a_mean_of_exactly_the_threshold_is_no_breach(spark):
+    values = [8.1, 7.9, 8.3, 7.7, 8.6, 7.4, 8.2, 7.8]
+    for turn in range(8):
+        rows = spark.createDataFrame([(v,) for v in values[turn:] + values[:turn]], "x double").coalesce(1)
+        assert rows.agg(mean("x")).first()[0] == 8.0
