@@ -27,9 +27,8 @@ END = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def base32_sha1(data: Column) -> Column:
-    """The SHA-1 digest of binary data in base 32, as archives name payloads."""
-    digest = F.sha1(data)
+def base32(digest: Column) -> Column:
+    """A SHA-1 digest, given in hexadecimal digits, in base 32, as archives name payloads."""
     letters = []
     for part in range(8):  # five hexadecimal digits are four letters
         number = F.conv(F.substring(digest, 1 + 5 * part, 5), 16, 10).cast("int")
@@ -52,12 +51,13 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     Payloads below ``min_bytes`` are always stored.
     """
     data = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    hashed = pages.withColumns({"payload_digest": base32_sha1(data), "payload_bytes": F.octet_length(data).cast("long")})
-    originals = (hashed.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
+    hashed = pages.withColumns({"_sha1": F.sha1(data), "payload_bytes": F.octet_length(data).cast("long")})
+    originals = (hashed.where(F.col("payload_bytes") >= min_bytes).groupBy("_sha1")
                  .agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("_first"))
                  .where("refers_to <> _first").drop("_first"))
-    return (hashed.join(originals, "payload_digest", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") != F.col("refers_to"), F.col("refers_to"))))
+    return (hashed.join(originals, "_sha1", "left")
+            .withColumn("refers_to", F.when(F.col("page_id") != F.col("refers_to"), F.col("refers_to")))
+            .withColumn("payload_digest", base32(F.col("_sha1"))).drop("_sha1"))
 
 
 def write_archives(resolved: DataFrame, path: str, written_at: dt.datetime | None = None) -> None:
@@ -65,9 +65,10 @@ def write_archives(resolved: DataFrame, path: str, written_at: dt.datetime | Non
     date = (written_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html, revisit = F.coalesce("html", F.lit("")), F.col("refers_to").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(END))
-    url = F.col("url")
+    escaped = F.col("url")
     for code in (*range(33), 127):
-        url = F.replace(url, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+        escaped = F.replace(escaped, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    url = F.when(F.col("url").rlike(r"[\x00-\x20\x7F]"), escaped).otherwise(F.col("url"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
                     F.col("payload_bytes").cast("string"), F.lit(END + END))
     block = F.when(revisit, http).otherwise(F.concat(http, html))
