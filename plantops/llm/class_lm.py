@@ -88,9 +88,9 @@ def neighbour_counts(texts: DataFrame, clustered: np.ndarray) -> np.ndarray:
 
     counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     # At most (CLUSTERED + 2) squared rows, however large the corpus.
-    rows = counted.toPandas()
     pairs = np.zeros(width * width)
-    pairs[rows["pair"].to_numpy(int)] = rows["n"].to_numpy(float)
+    for rows in counted.toArrow().to_batches():
+        pairs[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return pairs.reshape(width, width)
 
 
@@ -168,7 +168,7 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """The model for the words of ``texts``, and the counts of words that are not common."""
     counts = store(word_counts(texts), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     by_hash = np.argsort(words)
     chosen = np.flatnonzero(words != END)[:CLUSTERED]
