@@ -19,9 +19,13 @@ from plantops.operators import risk as risk_ops
 import datetime as dt
 
 from plantops.operators import profile as profiling
-from plantops.plans import alerts, catalog, cleaning, dashboard, questions, refresh, reports, scorecards
+from plantops.plans import (
+    alerts, catalog, cleaning, dashboard, joblogs, questions, refresh, reports, scorecards, trends,
+)
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
 from plantops.plans.layers import Layers
+from plantops.session import apply_runtime_conf
+from plantops.sources.bronze import read_table
 from plantops.sources.lake import Lake, cut_lineage
 
 
@@ -411,6 +415,55 @@ def format_kpis(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return scorecards.format_kpis(dashboard.margin_by_plant(_layers(spark, source_dir), as_of))
 
 
+# -- longer views ------------------------------------------------------------
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned demand against ordered quantities per plant and month."""
+    return trends.forecast_accuracy(_layers(spark, source_dir))
+
+
+def kpi_drilldown(spark: SparkSession, source_dir: str, period: str = "month") -> DataFrame:
+    """OEE, delivery and margin per period from the whole company down to the plant."""
+    return trends.kpi_drilldown(_layers(spark, source_dir), period)
+
+
+def work_center_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures, mean time to repair and mean time between failures per work center."""
+    return trends.work_center_reliability(_layers(spark, source_dir))
+
+
+def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many ids of the cleaned facts match their master, could be repaired, or are unknown."""
+    return trends.key_integrity(_layers(spark, source_dir))
+
+
+def restated_kpis(spark: SparkSession, source_dir: str, close_days: int = 1) -> DataFrame:
+    """How late and corrected loads moved each plant's monthly KPIs since their first report."""
+    return trends.restated_kpis(_layers(spark, source_dir), close_days)
+
+
+# -- logs of earlier runs ------------------------------------------------------
+
+def _log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    return read_table(spark, source_dir, name)
+
+
+def refresh_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Progress of every daily refresh per table, with attempts and repeated finishes."""
+    return joblogs.refresh_run_log(_log(spark, source_dir, "run_records"))
+
+
+def expectation_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily pass rate of every quality rule and its change."""
+    return joblogs.expectation_trend(_log(spark, source_dir, "rule_counts"))
+
+
+def model_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold-out accuracy and ROC AUC of every recorded model version."""
+    return joblogs.model_run_history(_log(spark, source_dir, "holdout_scores"))
+
+
 # -- catalog ----------------------------------------------------------------
 
 def publish_metric_views(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:

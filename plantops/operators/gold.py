@@ -173,7 +173,10 @@ AS_OF_SQL = ("SELECT MAX(date) AS d FROM (SELECT date FROM machine_events UNION
 
 
 def with_layers(body: str, gold=(), silver=(), as_of: bool = False) -> str:
-    """Prefix ``body`` with the silver and gold CTEs (and the as-of day) it reads."""
+    """Prefix ``body`` with the silver and gold CTEs (and the as-of day) it reads.
+
+    A body that starts with a comma goes on with CTEs of its own.
+    """
     from plantops.operators.silver import SPECS, silver_sql
 
     feeds = list(dict.fromkeys([*silver, *[GOLD_SOURCES[g] for g in gold]]))

@@ -73,12 +73,16 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.col(name).try_cast(dtype) for name, dtype in types.items()})
 
 
-def typed_current(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
-    """Current version per id with typed measures: the rows the rules are evaluated on."""
-    current = latest_per_key(bronze, spec.key)
+def typed(rows: DataFrame, spec: SilverSpec) -> DataFrame:
+    """``rows`` of a feed with its measures in their silver types."""
     types = {c: "int" for c in spec.int_columns}
     types.update({c: "double" for c in spec.double_columns})
-    return cast_columns(current, types)
+    return cast_columns(rows, types)
+
+
+def typed_current(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
+    """Current version per id with typed measures: the rows the rules are evaluated on."""
+    return typed(latest_per_key(bronze, spec.key), spec)
 
 
 def clean_feed(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
@@ -86,9 +90,12 @@ def clean_feed(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     return expect_or_drop(typed_current(bronze, spec), list(spec.rules))
 
 
-def current_versions_sql(feed: str) -> str:
+def current_versions_sql(feed: str, source: str = "", also_per: str = "") -> str:
     """DuckDB SQL of the typed current versions of a raw feed (before the drop rule).
 
+    ``source`` replaces the feed's table; ``also_per`` is a column of it for whose
+    values the current versions are taken one by one.
+
     Written independently of the Spark plan: a window ranks each id's rows
     by load time, then by the other columns in table order with nulls
     lowest, and the first row wins.
@@ -107,7 +114,8 @@ def current_versions_sql(feed: str) -> str:
         else:
             typed.append(c)
     return (f"SELECT {', '.join(typed)} FROM (SELECT *, ROW_NUMBER() OVER "
-            f"(PARTITION BY {spec.key} ORDER BY {', '.join(order)}) AS rn FROM {feed}) WHERE rn = 1")
+            f"(PARTITION BY {also_per and also_per + ', '}{spec.key} ORDER BY {', '.join(order)}) AS rn "
+            f"FROM {source or feed}) WHERE rn = 1")
 
 
 def silver_sql(feed: str) -> str:

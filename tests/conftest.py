@@ -13,7 +13,7 @@ from plantops.session import build_session
 
 TABLES = ("dim_plant", "dim_work_center", "dim_product", "dim_customer", "dim_supplier", "dim_carrier",
           "machine_events", "production_orders", "shipments", "material_availability",
-          "planner_forecasts", "plant_pnl")
+          "planner_forecasts", "plant_pnl", "run_records", "rule_counts", "holdout_scores")
 
 
 def data_root() -> str:

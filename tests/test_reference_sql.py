@@ -8,7 +8,7 @@ import pytest
 
 from plantops import jobs
 from plantops.operators import gold, risk, silver
-from plantops.plans import alerts, cleaning, dashboard, questions, reports, scorecards
+from plantops.plans import alerts, cleaning, dashboard, joblogs, questions, reports, scorecards, trends
 from tests.conftest import assert_same_rows, duck, rows_of
 
 # (job, reference SQL, whether row order is part of the result)
@@ -78,6 +78,14 @@ CASES = {
     "capacity_features": (jobs.capacity_features, risk.CAPACITY_FEATURES_SQL, False),
     "encode_categories": (jobs.encode_categories, risk.ENCODE_CATEGORIES_SQL, False),
     "risk_features": (jobs.risk_features, risk.RISK_FEATURES_SQL, False),
+    "forecast_accuracy": (jobs.forecast_accuracy, trends.FORECAST_ACCURACY_SQL, False),
+    "kpi_drilldown": (jobs.kpi_drilldown, trends.KPI_DRILLDOWN_SQL, False),
+    "work_center_reliability": (jobs.work_center_reliability, trends.WORK_CENTER_RELIABILITY_SQL, False),
+    "key_integrity": (jobs.key_integrity, trends.KEY_INTEGRITY_SQL, False),
+    "restated_kpis": (jobs.restated_kpis, trends.RESTATED_KPIS_SQL, False),
+    "refresh_run_log": (jobs.refresh_run_log, joblogs.REFRESH_RUN_LOG_SQL, False),
+    "expectation_trend": (jobs.expectation_trend, joblogs.EXPECTATION_TREND_SQL, False),
+    "model_run_history": (jobs.model_run_history, joblogs.MODEL_RUN_HISTORY_SQL, False),
 }
 
 
@@ -98,7 +106,9 @@ def test_matches_reference_sql(name, spark, sf_small, lake):
 
 
 @pytest.mark.parametrize("name", ["gold_plant_oee", "silver_shipments", "feed_freshness", "resend_summary", "expectation_report", "risk_features",
-                                  "plant_scorecard", "lead_time_alert"])
+                                  "plant_scorecard", "lead_time_alert", "restated_kpis", "kpi_drilldown",
+                                  "work_center_reliability", "key_integrity", "forecast_accuracy",
+                                  "refresh_run_log", "expectation_trend", "model_run_history"])
 def test_matches_reference_sql_on_odd_rows(name, spark, sf_odd, lake):
     """The copy with extra nulls, repeated rows and repeated keys gives the same answers too."""
     job, sql, ordered = CASES[name]
