@@ -26,6 +26,7 @@ from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
 from plantops.plans.layers import Layers
 from plantops.session import apply_runtime_conf
 from plantops.sources.bronze import read_table
+from plantops.sources.descriptions import TABLES
 from plantops.sources.lake import Lake, cut_lineage
 
 
@@ -538,3 +539,16 @@ def daily_refresh(spark: SparkSession, source_dir: str, as_of=None, model_versio
                   lake: Lake | None = None) -> DataFrame:
     """Run or resume the whole daily job; one row per written table with its row count."""
     return refresh.daily_refresh(_layers(spark, source_dir), lake or Lake(spark), as_of, model_version)
+
+
+def refresh_reports(spark: SparkSession, source_dir: str, as_of=None, lake: Lake | None = None) -> DataFrame:
+    """Store every dashboard dataset and page report, built from the stored KPI tables and predictions."""
+    return refresh.refresh_reports(_layers(spark, source_dir), lake or Lake(spark), as_of)
+
+
+def data_dictionary(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Every column of the published tables with its type and description; writes missing tables first."""
+    lake = lake or Lake(spark)
+    if not all(map(lake.exists, TABLES)):
+        daily_refresh(spark, source_dir, lake=lake)
+    return catalog.data_dictionary(lake)

@@ -1,8 +1,7 @@
 """Publishing to the catalog: named-measure views and table descriptions.
 
-Views and comments are catalog objects over the tables the jobs write. A
-table replace erases its comments, so the daily job reapplies them after
-every write.
+Views and comments are catalog objects over the tables the jobs write. Tables keep
+their comments when they are replaced.
 """
 
 from __future__ import annotations
@@ -18,32 +17,13 @@ from plantops.operators.metrics import (
     METRIC_VIEWS, MV_ON_TIME_DELIVERY, MV_PLANT_MARGIN, MV_PLANT_OEE, DimensionJoin, query_metrics,
 )
 from plantops.plans.layers import Layers
+from plantops.sources.descriptions import SPECIAL_COLUMNS, TABLES
 from plantops.sources.lake import Lake
 
-# Descriptions of the published tables: (table, column or None for the table, text).
-TABLE_COMMENTS = [
-    ("silver_dim_plant", None, "Plant master: one row per plant id, as delivered."),
-    ("silver_dim_product", None, "Product master with product family and program type."),
-    ("silver_dim_date", None, "Calendar: one row per day with ISO week and Monday-based weekday."),
-    ("silver_dim_date", "week", "ISO-8601 week number (1-53)."),
-    ("silver_dim_date", "day_of_week", "1 for Monday to 7 for Sunday."),
-    ("silver_machine_events", None, "Machine state intervals: current version per event id, dated rows only."),
-    ("silver_machine_events", "state", "Machine state as reported; only exactly 'down' counts as downtime."),
-    ("silver_production_orders", None, "Production orders: current version per order id, dated rows only."),
-    ("silver_shipments", None, "Shipments: current version per shipment id, dated rows only."),
-    ("silver_shipments", "on_time", "Carrier's on-time flag (1/0); the late-delivery label."),
-    ("silver_material_availability", None, "Material receipts against advance-ship notices, current versions."),
-    ("silver_planner_forecasts", None, "Demand and capacity plan rows, current versions."),
-    ("silver_plant_pnl", None, "Row-level plant P&L, current versions; margin_pct as supplied."),
-    ("gold_plant_oee", None, "Daily OEE (availability) per plant, work center, product and date."),
-    ("gold_plant_oee", "oee_pct", "100 - 100 * downtime / max(total minutes, 1), clamped to 0..100."),
-    ("gold_on_time_delivery", None, "Daily on-time delivery per plant, customer, product family and date."),
-    ("gold_plant_margin", None, "Daily revenue, cost and mean row margin per plant, product, customer and date."),
-    ("gold_plant_margin", "margin_pct", "Plain mean of the rows' margins, not a ratio of sums."),
-    ("gold_inventory_lead_time", None, "Daily receipts, mean lead time and availability share per plant and supplier."),
-    ("gold_inventory_lead_time", "availability_pct", "Share of available receipts on a 0-1 scale."),
-    ("gold_capacity_utilization", None, "Daily demand, capacity, planned hours and utilization per plant and product."),
-]
+# Descriptions as (table, column or None for the table, text). All other columns get
+# theirs when the table enters the catalog.
+TABLE_COMMENTS = [*((table, None, text) for table, text in TABLES.items()),
+                  *((*column, text) for column, text in SPECIAL_COLUMNS.items())]
 
 
 def _quote(text: str) -> str:
@@ -71,6 +51,18 @@ def apply_table_comments(lake: Lake, comments=TABLE_COMMENTS) -> DataFrame:
         results, "table_name string, column_name string, comment string, applied boolean")
 
 
+def data_dictionary(lake: Lake) -> DataFrame:
+    """Every column of the published tables with its type and description in the catalog."""
+    rows = []
+    for name in TABLES:
+        schema = lake.table(name).schema
+        about = lake.spark.catalog.getTable(f"{lake.database}.{name}").description
+        texts = {c.name: c.description for c in lake.spark.catalog.listColumns(f"{lake.database}.{name}")}
+        rows += [(name, f.name, f.dataType.simpleString().upper(), about, texts[f.name]) for f in schema]
+    return lake.spark.createDataFrame(
+        rows, "table_name string, column_name string, data_type string, table_comment string, column_comment string")
+
+
 def publish_metric_views(lake: Lake, views=METRIC_VIEWS) -> DataFrame:
     """Create or replace each view whose source table exists; one row per view with ``published``."""
     spark = lake.spark

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from plantops.operators.profile import profile_tables
 from plantops.operators.silver import SPECS
-from plantops.plans import alerts, catalog, cleaning
+from plantops.plans import alerts, catalog, cleaning, dashboard, reports
 from plantops.plans.layers import GOLD_TABLES, Layers
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
 from plantops.schemas import DIMENSIONS, FACT_FEEDS
@@ -126,3 +126,40 @@ def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
     catalog.publish_metric_views(lake)
     manifest = [(name, count) for tables in progress.done.values() for name, (count, _) in tables.items() if name]
     return spark.createDataFrame(manifest, "table_name string, row_count bigint")
+
+
+# The dashboard's datasets and the pages' reports, over stored KPI tables and predictions.
+REPORTS = {
+    "kpi_snapshot": dashboard.kpi_snapshot,
+    "oee_by_plant": lambda L, _, day: dashboard.oee_by_plant(L, day),
+    "on_time_by_plant": lambda L, _, day: dashboard.on_time_by_plant(L, day),
+    "margin_by_plant": lambda L, _, day: dashboard.margin_by_plant(L, day),
+    "plant_list": lambda L, _, day: dashboard.plant_list(L),
+    "product_family_list": lambda L, _, day: dashboard.product_family_list(L),
+    "oee_trend": lambda L, _, day: dashboard.oee_trend(L, day),
+    "on_time_trend": lambda L, _, day: dashboard.on_time_trend(L, day),
+    "filtered_oee": lambda L, _, day: dashboard.filtered_oee(L, day),
+    "filtered_on_time": lambda L, _, day: dashboard.filtered_on_time(L, day),
+    "filtered_margin": lambda L, _, day: dashboard.filtered_margin(L, day),
+    "executive_summary": lambda L, _, day: reports.executive_summary(L, day),
+    "top_plants_oee": lambda L, _, day: reports.top_plants_oee(L, day),
+    "lead_time_alert": lambda L, _, day: reports.lead_time_alert(L, day),
+    "riskiest_shipments": lambda L, predictions, day: reports.riskiest_shipments(predictions),
+}
+
+
+def refresh_reports(L: Layers, lake: Lake, as_of=None, model_version: str = "1") -> DataFrame:
+    """Replace the table ``report_NAME`` of every report; one row per report with its row count.
+
+    The daily job goes first: it writes what is missing or older than its input and
+    skips the rest. All reports then read the same versions of the stored tables.
+    """
+    day = L.as_of(as_of)
+    daily_refresh(L, lake, day, model_version)
+    stored = Layers(L.spark, L.source_dir)
+    for name in (*GOLD_TABLES, *(f"silver_{d}" for d in DIMENSIONS)):
+        stored.use(name, lake.table(name))
+    predictions = lake.table(PREDICTIONS_TABLE)
+    counts = [(name, lake.replace(report(stored, predictions, day), f"report_{name}").count())
+              for name, report in REPORTS.items()]
+    return L.spark.createDataFrame(counts, "report_name string, row_count bigint")

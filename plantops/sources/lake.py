@@ -8,7 +8,8 @@ measure views can refer to them by name.
 Several sessions can share a store. Each replacement is a folder of its own and
 each append a folder inside the newest one, so no write touches files that a
 reader holds or another writer made. The newest complete folder is the table, also
-for a session whose catalog doesn't know it yet. Earlier versions stay until the
+for a session whose catalog doesn't know it yet. Tables enter the catalog with their
+descriptions, and keep them when they are replaced. Earlier versions stay until the
 storage's own retention removes them.
 """
 
@@ -18,6 +19,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+from plantops.sources.descriptions import TABLES, column_text
 
 
 def checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str:
@@ -71,12 +75,15 @@ class Lake:
             self._ready = True
 
     # -- reads ----------------------------------------------------------
+    def _versions_with(self, name: str, part: str) -> list[str]:
+        """The table's versions that hold a completely written folder named like ``part``."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v*/{part}/_SUCCESS")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [f.getPath().getParent().getParent().toString() for f in files.globStatus(pattern) or []]
+
     def version(self, name: str) -> str | None:
         """The folder of the table's newest complete version, if there is any."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v*/*/_SUCCESS")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = [f.getPath().getParent().getParent().toString() for f in files.globStatus(pattern) or []]
-        return max(found, default=None)
+        return max(self._versions_with(name, "*"), default=None)
 
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
@@ -101,7 +108,12 @@ class Lake:
             else:
                 self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         if not catalog.tableExists(table):
-            catalog.createTable(table, path=version, source="parquet", recursiveFileLookup="true")
+            stored = self.spark.read.option("recursiveFileLookup", True).parquet(version)
+            described = StructType([
+                StructField(f.name, f.dataType, True, {"comment": text} if (text := column_text(name, f.name)) else None)
+                for f in stored.schema])
+            catalog.createTable(table, path=version, source="parquet", schema=described,
+                                description=TABLES.get(name), recursiveFileLookup="true")
         catalog.refreshTable(table)
         self._registered[name] = version
 
@@ -115,9 +127,15 @@ class Lake:
         df.write.parquet(f"{self._new_version(name)}/{uuid.uuid4().hex}")
         return self.table(name)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Append ``df`` to table ``name``, creating it on first use."""
-        df.write.parquet(f"{self.version(name) or self._new_version(name)}/{uuid.uuid4().hex}")
+    def append(self, df: DataFrame, name: str, once: str | None = None) -> DataFrame:
+        """Append ``df`` to table ``name``, creating it on first use.
+
+        Rows that carry a label in ``once`` are left out if some with that label are there.
+        """
+        version = self.version(name)
+        if once is None or version not in self._versions_with(name, f"{once}-*"):
+            label = f"{once}-" if once else ""
+            df.write.parquet(f"{version or self._new_version(name)}/{label}{uuid.uuid4().hex}")
         if name in self._registered:
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.table(name)

@@ -43,7 +43,8 @@ def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None =
                      name: str | None = None) -> CurrentVersionStore:
     """Consume every file now in ``landing_dir`` (machine-event loads) and return the store.
 
-    Rule counts of each micro-batch are appended to ``expectation_log``.
+    Rule counts of each micro-batch are appended to ``expectation_log``, once even if
+    the batch is replayed.
     """
     apply_runtime_conf(spark)
     lake = lake or Lake(spark)
@@ -55,7 +56,7 @@ def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None =
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch_rule_counts(batch, "machine_events").withColumn(
             "recorded_at", F.current_timestamp())
-        lake.append(counts, "expectation_log")
+        lake.append(counts, "expectation_log", once=f"{name}-{batch_id}")
         store.apply(batch, str(batch_id))
 
     stream = (spark.readStream.schema(BRONZE["machine_events"])
