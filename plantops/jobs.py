@@ -492,9 +492,12 @@ def apply_table_comments(spark: SparkSession, source_dir: str, comments=None,
     return catalog.apply_table_comments(lake, comments if comments is not None else catalog.TABLE_COMMENTS)
 
 
-def metric_measures(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """OEE, delivery and margin measures per plant with its name, last 90 days."""
-    return catalog.metric_measures(_layers(spark, source_dir), as_of)
+def metric_measures(spark: SparkSession, source_dir: str, as_of=None, **choice) -> DataFrame:
+    """OEE, delivery and margin measures, last 90 days; per plant unless ``choice`` names another grain.
+
+    ``choice`` holds ``days``, ``measures``, ``by`` and ``where`` of ``catalog.metric_measures``.
+    """
+    return catalog.metric_measures(_layers(spark, source_dir), as_of, **choice)
 
 
 # -- monitoring --------------------------------------------------------------

@@ -165,11 +165,10 @@ GOLD_SOURCES = {
     "gold_capacity_utilization": "planner_forecasts",
 }
 
-# The latest business date in the six raw feeds: the default "as of" day.
+# The latest business date in the raw feeds, plans left out: the default "as of" day.
 AS_OF_SQL = ("SELECT MAX(date) AS d FROM (SELECT date FROM machine_events UNION ALL "
              "SELECT date FROM production_orders UNION ALL SELECT date FROM shipments UNION ALL "
-             "SELECT date FROM material_availability UNION ALL SELECT date FROM planner_forecasts "
-             "UNION ALL SELECT date FROM plant_pnl)")
+             "SELECT date FROM material_availability UNION ALL SELECT date FROM plant_pnl)")
 
 
 def with_layers(body: str, gold=(), silver=(), as_of: bool = False) -> str:

@@ -122,11 +122,14 @@ class DimensionJoin:
     attributes: tuple
 
 
-def _prepare(source: DataFrame, where: Column | None, joins) -> DataFrame:
-    df = source if where is None else source.filter(where)
+def join_dimensions(source: DataFrame, joins) -> DataFrame:
     for j in joins:
-        df = df.join(j.table.select(j.key, *j.attributes), j.key, "inner")
-    return df
+        source = source.join(j.table.select(j.key, *j.attributes), j.key, "inner")
+    return source
+
+
+def _prepare(source: DataFrame, where: Column | None, joins) -> DataFrame:
+    return join_dimensions(source if where is None else source.filter(where), joins)
 
 
 def query_metrics(source: DataFrame, view: MetricView, measures, by, where: Column | None = None,
@@ -154,8 +157,3 @@ def reaggregate_metrics(source: DataFrame, view: MetricView, measure: str, outer
     cells = _prepare(cells, None, joins)
     agg = F.avg(measure) if outer == "avg" else F.sum(measure)
     return cells.groupBy(*by).agg(agg.alias(alias or measure))
-
-
-def view_rows(source: DataFrame, view: MetricView) -> DataFrame:
-    """The view's rows at full grain with every measure, for publishing as a SQL view."""
-    return full_grain(source, view, [m.name for m in view.measures])

@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from plantops.functions.dates import trailing_days
 from plantops.operators.metrics import (
-    METRIC_VIEWS, MV_ON_TIME_DELIVERY, MV_PLANT_MARGIN, MV_PLANT_OEE, DimensionJoin, query_metrics,
+    METRIC_VIEWS, MV_ON_TIME_DELIVERY, MV_PLANT_MARGIN, MV_PLANT_OEE, DimensionJoin, join_dimensions, query_metrics,
 )
 from plantops.plans.layers import Layers
 from plantops.sources.descriptions import SPECIAL_COLUMNS, TABLES
@@ -77,23 +77,34 @@ def publish_metric_views(lake: Lake, views=METRIC_VIEWS) -> DataFrame:
     return spark.createDataFrame(results, "view_name string, published boolean")
 
 
-def metric_measures(L: Layers, as_of=None, days: int = 90) -> DataFrame:
-    """Measures of the OEE, delivery and margin views per plant (with its name), last ``days`` days.
+def metric_measures(L: Layers, as_of=None, days: int = 90, measures: dict | None = None, by=("plant_id", "plant_name"),
+                    where=None) -> DataFrame:
+    """Named measures at a chosen grain, last ``days`` days.
 
-    A long table ``view_name, plant_id, plant_name, measure, value``: each
-    view's measures are evaluated after the date filter and the plant join,
-    at plant grain.
+    ``measures`` maps a view's name to its measures; by default all of the OEE,
+    delivery and margin views. ``by`` names dimensions of the views or attributes of
+    the plant, product and customer masters, and ``where`` filters on any of them. A
+    long table: ``view_name``, the dimensions, ``measure, value``. Masters are joined
+    on exact ids, and only where the grain or the filter needs them.
     """
     day = L.as_of(as_of)
-    plants = DimensionJoin(L.dimension("plant"), "plant_id", ("plant_name",))
+    views = {v.name: v for v in (MV_PLANT_OEE, MV_ON_TIME_DELIVERY, MV_PLANT_MARGIN)}
+    chosen = measures or {name: [m.name for m in view.measures] for name, view in views.items()}
     parts = []
-    for view in (MV_PLANT_OEE, MV_ON_TIME_DELIVERY, MV_PLANT_MARGIN):
+    for name, names in chosen.items():
+        view = views[name]
         source = trailing_days(L.gold(view.source), days, day)
-        names = [m.name for m in view.measures]
-        wide = query_metrics(source, view, names, ["plant_id", "plant_name"], joins=[plants])
+        joins = []
+        for kind in ("plant", "product", "customer"):
+            master, key = L.dimension(kind), f"{kind}_id"
+            wanted = [c for c in master.columns if c not in view.dimensions and (c in by or (where and c in where))]
+            if wanted and key in view.dimensions:
+                joins.append(DimensionJoin(master, key, tuple(wanted)))
+        named = join_dimensions(source, joins)
+        for column, value in (where or {}).items():
+            named = named.filter(F.col(column) == F.lit(value))
+        wide = query_metrics(named, view, names, by)
         pairs = F.array(*[F.struct(F.lit(n).alias("measure"), F.col(f"`{n}`").cast("double").alias("value"))
                           for n in names])
-        parts.append(wide.select(F.lit(view.name).alias("view_name"), "plant_id", "plant_name",
-                                 F.explode(pairs).alias("m"))
-                     .select("view_name", "plant_id", "plant_name", "m.measure", "m.value"))
+        parts.append(wide.select(F.lit(view.name).alias("view_name"), *by, F.inline(pairs)))
     return reduce(DataFrame.unionByName, parts)

@@ -80,7 +80,7 @@ class Layers:
 
     # -- parameters -----------------------------------------------------
     def as_of(self, value=None) -> dt.date:
-        """``value`` as a date, or by default the latest business date in the feeds."""
+        """``value`` as a date, or by default the latest business date in the feeds (plans left out)."""
         if value is not None:
             return as_date(value)
         if self._as_of is None:

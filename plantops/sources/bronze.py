@@ -55,13 +55,14 @@ class BronzeSource:
     def dimension(self, kind: str) -> DataFrame:
         return load_dimension(self.spark, self.source_dir, kind)
 
-    def latest_fact_date(self, feeds=FACT_FEEDS) -> dt.date | None:
-        """The latest business date present in the given feeds.
+    def latest_fact_date(self) -> dt.date | None:
+        """The latest business date present in the feeds of what has happened.
 
         Used as the default "as of" day of the reports: the freshest loaded
         day rather than the wall clock, so a report over a finished period
-        is reproducible. Only the ``date`` column of each feed is scanned.
+        is reproducible. Plans reach into the future and don't count. Only the ``date`` column of each feed is scanned.
         """
-        dates = [self.feed(name).select("date") for name in feeds]
+        dates = [self.feed(name).select("date") for name in FACT_FEEDS
+                 if name != "planner_forecasts"]
         row = reduce(DataFrame.unionAll, dates).agg(F.max("date").alias("d")).first()
         return row["d"] if row else None

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from plantops import jobs
+from plantops.plans.layers import Layers
 from plantops.plans.refresh import REPORTS
+from plantops.schemas import FACT_FEEDS
+from plantops.sources.bronze import read_table
 from plantops.sources.lake import Lake
 from tests.conftest import assert_same_rows, rows_of
 
@@ -40,3 +46,24 @@ def test_labelled_rows_are_appended_once(spark):
     for label in ("batch-1", "batch-1", "batch-11", None, None):
         lake.append(spark.range(2), "counts", once=label)
     assert lake.table("counts").count() == 8
+
+
+def test_measures_at_a_chosen_grain_after_filters(spark, sf_tiny):
+    found = jobs.metric_measures(
+        spark, sf_tiny, days=400, measures={"mv_plant_margin": ["Revenue"]}, by=["program_type"],
+        where={"plant_id": "PLT-0007"})
+    L = Layers(spark, sf_tiny)
+    cells = L.gold("gold_plant_margin").where(
+        (F.col("plant_id") == "PLT-0007") & (F.col("date") >= L.as_of() - dt.timedelta(days=400)))
+    expected = cells.join(L.dimension("product"), "product_id").groupBy("program_type").agg(F.sum("revenue"))
+    assert found.columns == ["view_name", "program_type", "measure", "value"]
+    assert_same_rows(rows_of(found.select("program_type", "value").collect()), rows_of(expected.collect()))
+
+
+def test_plans_for_the_future_do_not_move_the_default_day(spark, sf_tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for feed in FACT_FEEDS:
+        rows = read_table(spark, sf_tiny, feed).limit(20)
+        day = dt.date(2030, 1, 1) if feed == "planner_forecasts" else dt.date(2025, 3, 1)
+        rows.withColumn("date", F.lit(day)).write.parquet(f"{folder}/{feed}.parquet")
+    assert Layers(spark, folder).as_of() == dt.date(2025, 3, 1)
