@@ -1,13 +1,13 @@
 """Test items inside training texts, verbatim or edited.
 
-Every run of three words of an item is a possible seed. One pass over the corpus
-counts how often each occurs; runs that are far more frequent than the item's
-others are ordinary language and dropped, while an item that leaked into many
-texts keeps its seeds, as all of them are frequent. A second pass looks the seeds
-up in every text and aligns the item with the words around each hit
-(Smith-Waterman), so changed, missing and added words only lower the score.
-
-Items go to the tasks in blocks of limited size; each block takes two passes.
+Every run of three words of an item is a seed, however common it is. Each text is
+searched for the seeds, and the item is aligned with the words around the hits
+(Smith-Waterman), so changed, missing and added words only lower the score. Where
+too few of an item's words stand close together for the wanted score, as around a
+phrase of ordinary language, no alignment is needed. A text's result depends on
+that text and the items alone, not on the rest of the corpus.
+
+Items go to the tasks in blocks of limited size; each block takes one pass.
 Texts never leave their tasks.
 
 Odd input: null and empty texts match nothing, nor do items of fewer than three
@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,6 @@ from plantops.llm import textwords
 
 RUN = 3
 BLOCK_CHARS = 16 << 20
-# A run is common when it occurs so many times as often as the item's median run.
-COMMON = 10
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -46,26 +43,34 @@ class Items:
             runs = _runs(words)
             seeds.append(np.stack([runs, np.full(len(runs), item, np.uint64), np.arange(len(runs), dtype=np.uint64)]))
         every = np.concatenate(seeds, axis=1) if seeds else np.zeros((3, 0), np.uint64)
-        self._sort(every[:, np.argsort(every[0], kind="stable")])
-
-    def _sort(self, seeds: np.ndarray) -> None:
-        self.run, self.item, self.at = seeds[0], seeds[1].astype(int), seeds[2].astype(int)
+        every = every[:, np.argsort(every[0], kind="stable")]
+        self.run, self.item, self.at = every[0], every[1].astype(int), every[2].astype(int)
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.run >> np.uint64(44)] = True
-
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Drops runs that the corpus has far more often than others of the same item."""
-        n = np.array([counts.get(int(run), 0) for run in self.run.view(np.int64)])
-        usual = pd.Series(n).groupby(self.item).transform("median").to_numpy()
-        rare = n <= COMMON * np.maximum(usual, 1)
-        self._sort(np.stack([self.run, self.item.astype(np.uint64), self.at.astype(np.uint64)])[:, rare])
+        self.length = np.array([len(words) for words in self.words], int)
+        self.known = [np.unique(words) for words in self.words]
 
     def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``runs`` with a seed, and the first such seed."""
+        """The item of every seed in ``runs``, and where the item would begin; sorted by both."""
         places = np.flatnonzero(self.filter[runs >> np.uint64(44)])
         first = np.searchsorted(self.run, runs[places])
-        found = self.run[np.minimum(first, len(self.run) - 1)] == runs[places] if len(self.run) else first < 0
-        return places[found], first[found]
+        n = np.searchsorted(self.run, runs[places], "right") - first
+        seeds = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item, start = self.item[seeds], np.repeat(places, n) - self.at[seeds]
+        order = np.lexsort((start, item))
+        return item[order], start[order]
+
+    def can_reach(self, item: int, part: np.ndarray, min_score: float) -> bool:
+        """Whether ``part`` has enough of the item's words close together for ``min_score``.
+
+        An alignment of that score matches at least this share of the item's words, and
+        its matches pay for all words that it adds, which limits its length.
+        """
+        known, length = self.known[item], self.length[item]
+        held = known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part
+        before = np.concatenate([[0], np.cumsum(held)])
+        span = min(int(length * (1 + MATCH * max(1 - min_score, 0) / -GAP)) + 1, len(part))
+        return (before[span:] - before[:len(before) - span]).max() >= min_score * length
 
 
 def _runs(words: np.ndarray) -> np.ndarray:
@@ -93,24 +98,21 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 def _matches(words: np.ndarray, items: Items, min_score: float) -> Iterator[tuple]:
     """``item, score, first word, last word`` of the best alignment of each item found in a text."""
-    places, first = items.hits(_runs(words))
+    item, start = items.hits(_runs(words))
+    if not len(item):
+        return
+    pad = items.length[item] // 2
+    low, high = np.maximum(start - pad, 0), start + items.length[item] + pad
+    # Hits of one item whose surroundings overlap are aligned together.
+    begins = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (low[1:] > high[:-1])]))
+    ends = np.append(begins[1:], len(item)) - 1
     regions: dict[int, list] = {}
-    for place, seed in zip(places, first):
-        run = items.run[seed]
-        while seed < len(items.run) and items.run[seed] == run:
-            item, start = items.item[seed], place - items.at[seed]
-            pad = len(items.words[item]) // 2
-            low, high = start - pad, start + len(items.words[item]) + pad
-            known = regions.setdefault(item, [])
-            if known and low <= known[-1][1] and known[-1][0] <= high:
-                known[-1] = [min(low, known[-1][0]), max(high, known[-1][1])]
-            else:
-                known.append([low, high])
-            seed += 1
+    for at, first, last in zip(item[begins].tolist(), low[begins].tolist(), high[ends].tolist()):
+        if items.can_reach(at, words[first:last], min_score):
+            regions.setdefault(at, []).append((first, last))
     for item, spans in regions.items():
         wanted, found = items.words[item], (0.0, 0, 0)
         for low, high in spans:
-            low = max(low, 0)
             part = words[low:high]
             score, end = align(wanted, part)
             share = score / (MATCH * len(wanted))
@@ -139,22 +141,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> Dat
     item_type = items.schema["item_id"].dataType.simpleString()
     result = None
     for block in _item_blocks(items):
-        all_seeds = context.broadcast(block)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=all_seeds) -> Iterator[pa.RecordBatch]:
-            items = shared.value
-            for batch in batches:
-                for _, _, data, ends in textwords.blocks(batch.column(1)):
-                    words, _ = textwords.word_hashes(data, ends, separators=textwords.PUNCTUATION)
-                    _, first = items.hits(_runs(words))
-                    runs, n = np.unique(items.run[first], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
-
-        counted = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-        block.keep_rare(dict(zip(counted["run"], counted["n"])))
-        rare_seeds = context.broadcast(block)
+        sent = context.broadcast(block)
 
-        def search(batches: Iterator[pa.RecordBatch], shared=rare_seeds) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared=sent) -> Iterator[pa.RecordBatch]:
             items = shared.value
             for batch in batches:
                 for first, last, data, ends in textwords.blocks(batch.column(1)):

@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from plantops.llm import queries
+from plantops.llm.decontaminate import find_leaks
 from tests.llm.conftest import ITEM
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,6 +187,18 @@ def test_leaks_are_found_verbatim_and_edited(spark, corpus, texts):
     assert texts[190].split(" ")[found[190, 1].first_word:found[190, 1].last_word + 1] == ITEM.split(" ")
 
 
+def test_an_edited_item_is_found_however_often_it_stands_in_the_corpus(spark):
+    # Made-up words; every fifth word of the item is changed in the copies.
+    item = [f"word{i}" for i in range(40)]
+    edited = " ".join("changed" if i % 5 == 2 else word for i, word in enumerate(item))
+    copies = [(i, f"{'before ' * (i + 1)}{edited} after") for i in range(100)]
+    phrases = [(100 + i, f"text {i} has word3 word4 word5 in passing") for i in range(100)]
+    docs = spark.createDataFrame(copies + phrases, "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((row.doc_id, row.first_word, row.last_word) for row in found) == [(i, i + 1, i + 40) for i in range(100)]
+    assert {row.score for row in found} == {0.7}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, corpus, tables):
     rows = corpus_pipeline.run(spark, corpus).collect()
     kept = {row.doc_id for row in rows}
