@@ -6,8 +6,10 @@ element's density is its characters per tag, lowered by the share of characters
 inside links. The sum of its children's densities tells how much of the page's
 text an element holds directly; the element with the largest sum is the core of
 the main text. The lowest density on the path from the core up to the body is the
-threshold: ancestors count as part of the article as long as all that they add is
-at least that dense.
+threshold. Everything beside that path is judged by itself: what is at least that
+dense belongs to the article, as do headings before it and short blocks between its
+parts; blocks that are mostly links don't. On pages with ``<article>`` or ``<main>``
+only those and what they hold count as dense.
 
 Text comes out in page order, one line for each block, with character references
 decoded and white space inside a block as single spaces.
@@ -25,6 +27,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+ARTICLES = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp"
              " small span strike strong sub sup time tt u var wbr".split())
@@ -47,15 +51,14 @@ BOUNDS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "t
 class Element:
     """An element with its children and texts in page order."""
 
-    __slots__ = ("tag", "parts", "parent", "excluded", "chars", "linked", "tags", "density", "total")
+    __slots__ = ("tag", "parts", "parent", "excluded", "own", "chars", "linked", "headed", "tags", "density",
+                 "total", "peak", "article")
 
     def __init__(self, tag: str, parent: Element | None, excluded: bool):
         self.tag, self.parent, self.excluded, self.parts = tag, parent, excluded, []
-        self.chars = self.linked = self.tags = 0
-        self.density = self.total = 0.0
-
-    def children(self) -> list[Element]:
-        return [part for part in self.parts if isinstance(part, Element)]
+        self.own = self.chars = self.linked = self.headed = self.tags = 0
+        self.density = self.total = self.peak = 0.0
+        self.article = tag in ARTICLES
 
 
 class _Builder(HTMLParser):
@@ -99,6 +102,15 @@ class _Builder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
+        self.at.own += _length(data)
+
+
+def _length(text: str) -> int:
+    return sum(map(len, text.split()))
+
+
+def _density(chars: int, linked: int, tags: int) -> float:
+    return chars / max(tags, 1) * (1 - linked / max(chars, 1))
 
 
 def _measure(order: list[Element]) -> None:
@@ -106,36 +118,95 @@ def _measure(order: list[Element]) -> None:
     for node in reversed(order):
         if node.excluded:
             continue
-        for part in node.parts:
-            if isinstance(part, str):
-                node.chars += sum(map(len, part.split()))
-            elif not part.excluded:
-                node.chars += part.chars
-                node.linked += part.linked
-                node.tags += part.tags + 1
-                node.total += part.density
+        node.chars += node.own
         if node.tag == "a":
             node.linked = node.chars
-        node.density = node.chars / max(node.tags, 1) * (1 - node.linked / max(node.chars, 1))
+        elif node.tag in HEADINGS:
+            node.headed = node.chars
+        node.density = _density(node.chars, node.linked, node.tags)
+        if 2 * node.linked <= node.chars:
+            node.peak = max(node.peak, node.density)
+        up = node.parent
+        if up is not None:
+            up.chars += node.chars
+            up.linked += node.linked
+            up.headed += node.headed
+            up.tags += node.tags + 1
+            up.total += node.density
+            up.peak = max(up.peak, node.peak)
+            up.article |= node.article and node.chars > 0
+
+
+def _groups(parent: Element) -> Iterator[list]:
+    """The blocks in an element; texts and inline elements in a row are one."""
+    row: list = []
+    for part in parent.parts:
+        if isinstance(part, str) or part.tag in INLINE or part.tag in VOID:
+            row.append(part)
+        elif not part.excluded:
+            if row:
+                yield row
+            yield [part]
+            row = []
+    if row:
+        yield row
+
+
+def _leave_out_links(node: Element) -> None:
+    """Excludes the blocks inside ``node`` that are mostly links."""
+    left = [node]
+    while left:
+        for part in left.pop().parts:
+            if isinstance(part, Element) and not part.excluded and part.tag not in INLINE:
+                part.excluded = 2 * part.linked > part.chars
+                left.append(part)
+
+
+def _article_parts(parent: Element, core: Element, threshold: float, marked: bool) -> list:
+    """What belongs to the article among the parts of ``parent``, which holds its ``core``.
+
+    ``marked`` says that the page marks its articles and that ``parent`` is outside them.
+    """
+    groups, kinds = list(_groups(parent)), []
+    for group in groups:
+        inner = [part for part in group if isinstance(part, Element) and not part.excluded]
+        chars = sum(_length(part) for part in group if isinstance(part, str)) + sum(part.chars for part in inner)
+        linked, tags = sum(part.linked for part in inner), sum(part.tags + (part.tag in INLINE) for part in inner)
+        if any(part is core for part in inner):
+            kinds.append("article")
+        elif 2 * linked > chars:
+            kinds.append("links")
+        elif any(part.article for part in inner) or (not marked and chars and _density(chars, linked, tags) >= threshold):
+            kinds.append("article")
+        elif not marked and any(part.peak >= threshold for part in inner):
+            kinds.append("article")
+            for part in inner:
+                _leave_out_links(part)
+        else:
+            kinds.append("heading" if 2 * sum(part.headed for part in inner) > chars else "short")
+    dense = [i for i, kind in enumerate(kinds) if kind == "article"]
+    first = at = dense[0]
+    while at > 0 and kinds[at - 1] != "links":
+        at -= 1
+        if kinds[at] == "heading":
+            first = at
+    return [part for i in range(first, dense[-1] + 1) if kinds[i] != "links" and not (marked and kinds[i] == "short")
+            for part in groups[i]]
 
 
 def _main_element(order: list[Element]) -> Element:
+    """The element with the article, without the parts that don't belong to it."""
     content = [node for node in order if not node.excluded and node.chars]
-    articles = [node for node in content if node.tag in ("article", "main")]
+    articles = [node for node in content if node.tag in ARTICLES]
     core = max(articles or content, key=lambda node: (node.total or node.density, node.chars), default=order[0])
     path = [core]
     while path[-1].parent is not None and path[-1].tag != "body":
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
-    # An ancestor belongs to the article while what it adds is dense enough.
-    for parent in path[1:]:
-        if articles or parent.tag in ("html", "document"):
-            break
-        added = [node for node in parent.children() if node is not core and not node.excluded and node.chars]
-        if any(node.density < threshold for node in added):
-            break
-        core = parent
-    return core
+    outermost = max((i for i, node in enumerate(path) if node.tag in ARTICLES), default=len(path))
+    for i, parent in enumerate(path[1:], 1):
+        parent.parts = _article_parts(parent, path[i - 1], threshold, i > outermost)
+    return path[-1]
 
 
 def _blocks(node: Element) -> Iterator[str]:

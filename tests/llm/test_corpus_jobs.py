@@ -14,6 +14,7 @@ import pytest
 import corpus_pipeline
 from plantops.llm import queries
 from plantops.llm.decontaminate import find_leaks
+from plantops.llm.html_text import main_text
 from tests.llm.conftest import ITEM
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -180,6 +181,19 @@ def test_page_texts_hold_the_article_alone(spark, corpus, tables):
     assert rows[9].n_chars == 5000 and len(rows) == 10
 
 
+def test_page_text_keeps_all_blocks_of_a_split_article():
+    # Made-up pages.
+    block = lambda *names: "".join(f"<p>{name} {'x' * 299}</p>" for name in names)
+    firsts = lambda html: [line.split(" ")[0] for line in main_text(html).split("\n")]
+    links = "<div><a href='/a'>Elsewhere on this site</a> <a href='/b'>More of the same</a></div>"
+    split = (f"<body>{links}<div><h1>Title of forty characters or thereabouts</h1></div><div>{block('a', 'b', 'c')}</div>"
+             f"<p>Short.</p>{links}<div>{block('d', 'e')}</div><div>Imprint</div></body>")
+    assert firsts(split) == ["Title", "a", "b", "c", "Short.", "d", "e"]
+    assert firsts(split.replace("<body>", "").replace("</body>", "")) == ["Title", "a", "b", "c", "Short.", "d", "e"]
+    parts = f"<body>{links}<article>{block('a', 'b')}</article><div>Advice</div><article><p>Last words</p></article></body>"
+    assert firsts(parts) == ["a", "b", "Last"]
+
+
 def test_leaks_are_found_verbatim_and_edited(spark, corpus, texts):
     found = {(row.doc_id, row.item_id): row for row in queries.benchmark_leaks(spark, corpus).collect()}
     assert set(found) == {(190, 1), (191, 1)}
