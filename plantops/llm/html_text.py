@@ -1,7 +1,8 @@
 """The main text of web pages by composite text density.
 
 A page becomes a tree of elements. Scripts, styles, forms and elements that name
-themselves as menus, adverts, notices or comments are no content. For the rest, an
+themselves as menus, adverts, notices or comments are no content, unless the name
+can't be meant so, as they hold the page's article or most of its text. For the rest, an
 element's density is its characters per tag, lowered by the share of characters
 inside links. The sum of its children's densities tells how much of the page's
 text an element holds directly; the element with the largest sum is the core of
@@ -21,6 +22,7 @@ outside the excluded elements. Unclosed, crossed and unknown tags are allowed.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,15 +34,18 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp"
              " small span strike strong sub sup time tt u var wbr".split())
-EXCLUDED = set("script style noscript template head title nav header footer aside form button select textarea"
+EXCLUDED = set("script style noscript template head title nav header footer aside button select textarea"
                " iframe object svg canvas dialog menu".split())
 # Words in a class, id or role by which elements outside the article name themselves.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo|nav|navigation|navbar|menu"
+    r"(?:^|[\s_-])(ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo|nav|navigation|navbar|menu"
     r"|breadcrumbs?|header|masthead|footer|sidebar|side|aside|complementary|contentinfo|cookies?|consent|gdpr|notice"
     r"|popup|modal|newsletter|subscribe|signup|comments?|replies|disqus|share|sharing|social|related|recommended"
     r"|search|login|pagination|pager|widget)(?:$|[\s_-])", re.I)
-REPLY = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies|related|promo|sponsored)(?:$|[\s_-])", re.I)
+REPLY = re.compile(r"(?:^|[\s_-])(comments?|reply|replies|related|promo|sponsored)(?:$|[\s_-])", re.I)
+# An element's name or being a form doesn't count if it has more than this share of the page's
+# unlinked text. Comments can be longer than their article, so theirs counts until little else is left.
+MOST, MOST_REPLIES = 0.5, 0.9
 # Starting one of these closes an open one of the same row, up to the element that bounds it.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
@@ -51,12 +56,12 @@ BOUNDS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "t
 class Element:
     """An element with its children and texts in page order."""
 
-    __slots__ = ("tag", "parts", "parent", "excluded", "own", "chars", "linked", "headed", "tags", "density",
+    __slots__ = ("tag", "parts", "parent", "excluded", "name", "free", "own", "chars", "linked", "headed", "tags", "density",
                  "total", "peak", "article")
 
-    def __init__(self, tag: str, parent: Element | None, excluded: bool):
-        self.tag, self.parent, self.excluded, self.parts = tag, parent, excluded, []
-        self.own = self.chars = self.linked = self.headed = self.tags = 0
+    def __init__(self, tag: str, parent: Element | None, excluded: bool, name: str = ""):
+        self.tag, self.parent, self.excluded, self.name, self.parts = tag, parent, excluded, name, []
+        self.free = self.own = self.chars = self.linked = self.headed = self.tags = 0
         self.density = self.total = self.peak = 0.0
         self.article = tag in ARTICLES
 
@@ -83,9 +88,10 @@ class _Builder(HTMLParser):
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         # A page or an article may say in its class that it has a sidebar; only comments are articles of their own.
         pattern = REPLY if tag == "article" else ASIDE
-        aside = tag in EXCLUDED or bool(named and tag not in ("html", "body", "main") and pattern.search(named))
+        aside = pattern.search(named) if named and tag not in ("html", "body", "main") else None
+        name = aside[1].lower() if aside else "form" if tag == "form" else ""
         hidden = any(name == "hidden" for name, _ in attrs)
-        node = Element(tag, self.at, aside or hidden or self.at.excluded)
+        node = Element(tag, self.at, tag in EXCLUDED or hidden or self.at.excluded, name)
         self.at.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -113,6 +119,42 @@ def _density(chars: int, linked: int, tags: int) -> float:
     return chars / max(tags, 1) * (1 - linked / max(chars, 1))
 
 
+def _exclude_named(order: list[Element]) -> None:
+    """Excludes forms and elements named as no content, but not those with the article."""
+    for node in reversed(order):
+        if not node.excluded and node.tag != "a":
+            node.free += node.own
+            if node.parent is not None:
+                node.parent.free += node.free
+    most = lambda name: order[0].free * (MOST_REPLIES if REPLY.search(name) else MOST)
+
+    # The page's article is the longest that isn't named as a reply or inside of one.
+    replies = {order[0]: False}
+    for node in order[1:]:
+        replies[node] = replies[node.parent] or bool(node.name and REPLY.search(node.name))
+    at = max((node for node in order if node.tag in ARTICLES and node.free and not replies[node]),
+             key=lambda node: node.free, default=None)
+    around = set()
+    while at is not None:
+        around.add(at)
+        at = at.parent
+
+    # Many elements of one name can hold the text together, as where each paragraph is a widget.
+    named, inside, held = [], {order[0]: frozenset()}, Counter()
+    for node in order[1:]:
+        names = inside[node.parent]
+        if node.name and not node.excluded and node not in around and node.free <= most(node.name):
+            named.append(node)
+            if node.name not in names:
+                held[node.name] += node.free
+                names = names | {node.name}
+        inside[node] = names
+    for node in named:
+        node.excluded = held[node.name] <= most(node.name)
+    for node in order[1:]:
+        node.excluded |= node.parent.excluded
+
+
 def _measure(order: list[Element]) -> None:
     """Densities of all elements, children before parents."""
     for node in reversed(order):
@@ -236,6 +278,7 @@ def main_text(html: str | None) -> str:
     builder = _Builder()
     builder.feed(html)
     builder.close()
+    _exclude_named(builder.order)
     _measure(builder.order)
     lines = "".join(_blocks(_main_element(builder.order))).split("\n")
     return "\n".join(line for line in (" ".join(line.split()) for line in lines) if line)

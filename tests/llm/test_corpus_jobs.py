@@ -194,6 +194,20 @@ def test_page_text_keeps_all_blocks_of_a_split_article():
     assert firsts(parts) == ["a", "b", "Last"]
 
 
+def test_page_text_survives_wrappers_named_like_side_parts():
+    # Made-up pages.
+    text, side = f"<p>{'word ' * 60}</p>", "<div class='sidebar'><p>Also on this site</p></div>"
+    article = " ".join(["word"] * 60)
+    for wrapper in ("div class='content has-sidebar'", "div class='elementor-widget-container'", "form action='/'"):
+        for tag in ("article", "div"):
+            page = f"<body><{wrapper}><{tag}>{text}{text}</{tag}>{side}</{wrapper.split(' ')[0]}></body>"
+            assert main_text(page) == f"{article}\n{article}"
+    widget = f"<div class='widget'>{text}</div>"
+    assert main_text(f"<body>{widget * 3}{side}</body>") == "\n".join([article] * 3)
+    comments = f"<div class='comments'>{'<p>I do not agree with any of this at all.</p>' * 20}</div>"
+    assert main_text(f"<body><div>{text}</div>{comments}</body>") == article
+
+
 def test_leaks_are_found_verbatim_and_edited(spark, corpus, texts):
     found = {(row.doc_id, row.item_id): row for row in queries.benchmark_leaks(spark, corpus).collect()}
     assert set(found) == {(190, 1), (191, 1)}
