@@ -94,21 +94,33 @@ def shipments_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = N
                      buckets: int = 32) -> DataFrame:
     """Merge the shipment feed's new loads into silver by shipment id.
 
-    A table lists the loads merged so far with their row counts; a load is new when it
-    isn't there or has other rows by now. The merge keeps each id's latest version
-    whatever the order, so all new loads go in at once and a repeated one changes nothing.
+    A table lists the loads merged so far with their row counts and a hash of their
+    rows. The merge keeps each id's latest version whatever the order, so all new loads
+    go in at once and a repeated one changes nothing. Where a merged load has other rows
+    by now, its old ones may have won over others, so all loads go into a new store.
     """
     apply_runtime_conf(spark)
     lake = lake or Lake(spark)
     feed = read_table(spark, source_dir, "shipments")
     name = f"shipments_{_fingerprint(source_dir)}"
-    store, merged = _store(spark, lake, "shipments", name, False, buckets), f"merged_loads_{name}"
-    loads = feed.groupBy(F.col("_source_batch_id").alias("load")).agg(F.count(F.lit(1)).alias("load_rows"))
-    if lake.exists(merged):
-        known = lake.table(merged).select(F.col("load").alias("_load"), F.col("load_rows").alias("_rows"))
-        loads = loads.join(known, F.col("load").eqNullSafe(F.col("_load")) & (F.col("load_rows") == F.col("_rows")),
-                           "left_anti")
+    merged = f"merged_loads_{name}"
+    # Hashes skip nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*feed.columns, *[F.isnull(c) for c in feed.columns]).cast("decimal(20,0)")
+    loads = feed.groupBy(F.col("_source_batch_id").alias("load")).agg(
+        F.count(F.lit(1)).alias("load_rows"), F.sum(row_hash).alias("load_hash"))
+    current = None
+    if lake.exists(merged) and "load_hash" in lake.table(merged).columns:
+        known = lake.table(merged).select(F.col("load").alias("_load"), F.col("load_rows").alias("_rows"),
+                                          F.col("load_hash").alias("_hash"), "store")
+        same = (F.col("load").eqNullSafe(F.col("_load")) & (F.col("load_rows") == F.col("_rows"))
+                & (F.col("load_hash") == F.col("_hash")))
+        if known.join(loads, same, "left_anti").isEmpty():
+            current = known.select("store").first()
+    if current:
+        loads = loads.join(known, same, "left_anti")
+    version = current.store if current else uuid.uuid4().hex
+    store = _store(spark, lake, "shipments", f"{name}_{version}", False, buckets)
     new = feed.join(loads, F.col("_source_batch_id").eqNullSafe(F.col("load")), "left_semi")
     store.apply(new, uuid.uuid4().hex)
-    lake.append(loads, merged)
+    (lake.append if current else lake.replace)(loads.withColumn("store", F.lit(version)), merged)
     return store.silver()

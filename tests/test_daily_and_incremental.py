@@ -76,6 +76,20 @@ def test_upsert_merges_loads_that_arrive_later(spark, sf_tiny):
     assert same_rows(merged, Layers(spark, sf_tiny).silver("shipments"))
 
 
+def test_upsert_takes_over_a_load_delivered_again_with_other_values(spark, sf_tiny):
+    lake = fresh_lake(spark)
+    feed = read_table(spark, sf_tiny, "shipments")
+    folder = lake.path("deliveries")
+    # Made-up corrections: as many rows, loaded at the same time, with values that sort lower.
+    load = feed.where("_source_batch_id is not null").agg(F.min("_source_batch_id")).first()[0]
+    corrected = feed.withColumn("carrier_id", F.when(F.col("_source_batch_id") == load, "").otherwise(F.col("carrier_id")))
+    for delivery in (feed, corrected):
+        delivery.write.mode("overwrite").parquet(f"{folder}/shipments.parquet")
+        merged = stream_jobs.shipments_upsert(spark, folder, lake=lake)
+        assert same_rows(merged, Layers(spark, folder).silver("shipments"))
+    assert merged.where("carrier_id = ''").count() > 0
+
+
 def test_store_keeps_rows_and_files_across_sessions(spark):
     lake = fresh_lake(spark)
     rows = lambda *values: spark.createDataFrame([(v,) for v in values], "a int")
