@@ -5,10 +5,12 @@ known notices have the same run. Hits of one notice whose place in the text and
 in the notice differ by the same number of words lie on one diagonal. A full
 diagonal is a verbatim copy. Neighbouring diagonals are merged, since a word put
 in or left out moves the rest by one; a merged span counts when it holds enough
-of the notice within little more than the notice's length.
+of the notice's words within little more than the notice's length.
 
 Short phrases are looked up by two words and must be verbatim. Notices are looked
-up by four words, which ordinary prose rarely shares with them.
+up by four words, which ordinary prose rarely shares with them. Short notices, where
+one changed word breaks most runs of four, are looked up by two. As notices differ
+from each other in few words, those that name the license must be there.
 
 Odd input: null and empty texts have no words and no places. Repeated rows each
 get the same result. Words are Latin letters, digits and all characters beyond
@@ -50,7 +52,10 @@ NOTICES = {
     " that the following conditions are met": "bsd",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
 }
+# Words that tell one license's notice from another's.
+NAMES = ("apache", "gnu", "mit", "nc", "sa", "creative", "mozilla")
 PHRASE_RUN, NOTICE_RUN = 2, 4
+SHORT_NOTICE = 12  # Notices of fewer words are looked up like phrases.
 
 
 def _run_hash(text_words: Column, at: Column, length: int) -> Column:
@@ -60,16 +65,17 @@ def _run_hash(text_words: Column, at: Column, length: int) -> Column:
 
 
 def template_places(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """``run, template, label, exact, template_at, template_runs`` for every run of every template."""
+    """``run, template, label, exact, template_at, run_words, template_runs`` for every run of every template."""
     listed = [F.struct(F.lit(text).alias("template"), F.lit(label).alias("label"), F.lit(exact).alias("exact"))
               for source, exact in ((phrases, True), (notices, False)) for text, label in source.items()]
     templates = spark.range(1).select(F.inline(F.array(*listed))).withColumn("_words", F.split("template", " "))
     places = templates.select("*", F.posexplode("_words").alias("template_at", "_word"))
-    at, run = F.col("template_at"), F.when(F.col("exact"), PHRASE_RUN).otherwise(NOTICE_RUN)
-    return (places.withColumn("run", F.when(F.col("exact"), _run_hash(F.col("_words"), at, PHRASE_RUN))
+    at, short = F.col("template_at"), F.col("exact") | (F.size("_words") < SHORT_NOTICE)
+    run = F.when(short, PHRASE_RUN).otherwise(NOTICE_RUN)
+    return (places.withColumn("run", F.when(short, _run_hash(F.col("_words"), at, PHRASE_RUN))
                               .otherwise(_run_hash(F.col("_words"), at, NOTICE_RUN)))
             .where(F.col("run").isNotNull())
-            .select("run", "template", "label", "exact", "template_at",
+            .select("run", "template", "label", "exact", "template_at", run.alias("run_words"),
                     (F.size("_words") - run + 1).alias("template_runs")))
 
 
@@ -77,8 +83,8 @@ def license_spans(docs: DataFrame, key: list[str], phrases: dict[str, str] | Non
                   notices: dict[str, str] | None = None, min_cover: float = 0.6, max_shift: int = 3) -> DataFrame:
     """Verified spans: ``key``, ``template, label, exact, places, first_word, last_word, cover``.
 
-    ``places`` counts verbatim copies. ``cover`` is the part of the template that
-    the span holds. A phrase that stands twice gives one span with two places when
+    ``places`` counts verbatim copies. ``cover`` is the part of the template's words
+    that the span holds. A phrase that stands twice gives one span with two places when
     the copies are neighbours, else two spans.
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
@@ -91,7 +97,7 @@ def license_spans(docs: DataFrame, key: list[str], phrases: dict[str, str] | Non
             # The templates are a parameter of a few hundred words.
             .join(F.broadcast(template_places(docs.sparkSession, phrases, notices)), "run")
             .withColumn("diagonal", F.col("_at") - F.col("template_at")))
-    template = [*key, "template", "label", "exact", "template_runs"]
+    template = [*key, "template", "label", "exact", "run_words", "template_runs"]
     diagonals = hits.groupBy(*template, "diagonal").agg(F.collect_set("template_at").alias("held"))
 
     along = Window.partitionBy(*template).orderBy("diagonal")
@@ -100,10 +106,19 @@ def license_spans(docs: DataFrame, key: list[str], phrases: dict[str, str] | Non
              .withColumn("_span", F.sum("_new").over(along)))
     full = F.size("held") == F.col("template_runs")
     held = F.array_distinct(F.flatten(F.collect_list("held")))
+    template_words, run_words = F.split("template", " "), F.col("run_words")
+    held_at = F.array_distinct(F.flatten(F.transform("_held", lambda at: F.sequence(at, at + run_words - 1))))
+    names = F.array_intersect(template_words, F.array(*map(F.lit, NAMES)))
+    named = F.size(F.array_except(names, F.transform("_held_at", lambda at: F.get(template_words, at)))) == 0
+    # A long notice with most of its runs intact is known without its name.
+    intact = (run_words == NOTICE_RUN) & (F.size("_held") >= min_cover * F.col("template_runs"))
     return (spans.groupBy(*template, "_span").agg(
                 F.count_if(full).alias("places"),
                 F.min(F.when(full | ~F.col("exact"), F.col("diagonal"))).alias("first_word"),
                 F.max(F.when(full | ~F.col("exact"), F.col("diagonal"))).alias("last_word"),
-                (F.size(held) / F.first("template_runs")).alias("cover"))
-            .where(F.when(F.col("exact"), F.col("places") > 0).otherwise(F.col("cover") >= min_cover))
-            .drop("_span", "template_runs"))
+                held.alias("_held"))
+            .withColumn("_held_at", held_at)
+            .withColumn("cover", F.size("_held_at") / F.size(template_words))
+            .where(F.when(F.col("exact"), F.col("places") > 0)
+                   .otherwise((F.col("cover") >= min_cover) & (named | intact)))
+            .drop("_span", "_held", "_held_at", "run_words", "template_runs"))

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from plantops.llm import queries
+from plantops.llm import licenses, queries
 from plantops.llm.decontaminate import find_leaks
 from plantops.llm.html_text import main_text
 from tests.llm.conftest import ITEM
@@ -90,6 +90,26 @@ def test_license_report_finds_every_phrase(spark, corpus, texts, tables):
         assert set(row.base_labels.split(",")) <= set(row.labels.split(",")) and 0 <= row.score <= 1
 
 
+def test_notices_are_found_with_one_changed_word(spark):
+    names = set(licenses.NAMES) | {"cc", "by"}
+    docs, expected = [], {}
+    for notice, label in licenses.NOTICES.items():
+        words = notice.split(" ")
+        for i in range(1, len(words) - 1):
+            if words[i] not in names:
+                expected[len(docs)] = label
+                docs.append((len(docs), " ".join(["so", *words[:i], "changed", *words[i + 1:], "then"])))
+    others = ["Licensed under CC BY-SA 3.0", "Licensed under the Apache License 2.0", "Released under the BSD license",
+              "Licensed under the GNU license version 2.0", "This work is licensed under the Mozilla Public License version 3"]
+    docs += [(1000 + i, text) for i, text in enumerate(others)]
+    found = defaultdict(set)
+    for row in licenses.license_spans(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"]).collect():
+        if not row.exact:
+            found[row.doc_id].add(row.label)
+    assert all(label in found[i] for i, label in expected.items())
+    assert [found[1000 + i] for i in range(len(others))] == [{"cc-by-sa"}, {"apache-2.0"}, set(), set(), set()]
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, corpus, texts, tables):
     rows = queries.shard_documents(spark, corpus, n_shards=5).collect()
     assert len(rows) == len(tables["documents"])
