@@ -7,7 +7,9 @@ wrongly reject; an exact binomial test then says whether the true rate can
 exceed ``max_loss``. Levels are tried from the loosest on, so that testing many
 of them costs nothing, and ``error`` is split over the languages. With
 probability ``1 - error``, no language loses more than ``max_loss`` of its good
-documents. A language with too few labels for such a promise gets no cutoffs.
+documents. Languages with too few labels for such a promise are pooled and get it
+together; where their labels don't reach even so, the next smaller languages join
+them. Without any labels for the pool, its documents get the loosest level of all.
 
 Odd input: null and empty texts have no words and all counts 0. Repeated rows are
 judged alike. A document labelled twice counts as good only if all its labels say
@@ -33,10 +35,6 @@ CUTOFFS = {
 }
 LEVELS = len(CUTOFFS["symbol_share"])
 
-# A language joins in with at least one in this many of the labelled good
-# documents, so the table of levels has no more rows than that.
-MAX_STRATA = 1000
-
 
 def repeated_words(text_words: Column) -> Column:
     """Words inside three-word windows that the text has twice or more.
@@ -116,29 +114,43 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
 
 
 def safe_levels(counted: DataFrame, labels: DataFrame, max_loss: float, error: float) -> DataFrame:
-    """``lang, level``: for each language, the strictest level that keeps the promise."""
+    """One row with the strictest levels that keep the promise.
+
+    ``levels`` maps each language with enough labels to its own, ``pooled`` is that of all others.
+    """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("_good")).where("_good = 1").select("doc_id")
     fails = [F.count_if(F.col("_fails") <= level).alias(f"k{level}") for level in range(LEVELS)]
     strata = (counted.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), failing_level().alias("_fails"))
               .join(good, "doc_id", "left_semi")
               .groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *fails))
-    every = Window.partitionBy()
-    strata = (strata.withColumn("_all", F.sum("n").over(every)).where(F.col("n") * MAX_STRATA >= F.col("_all"))
+    # These tables have one row for each language.
+    every, by_size = Window.partitionBy(), Window.orderBy(F.desc("n"), "lang")
+    pooled = F.sum("n").over(every) - F.sum("n").over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    strata = strata.withColumns({"_rank": F.row_number().over(by_size), "_pooled": pooled})
+    share = F.lit(error) / (F.col("_rank") + (F.col("_pooled") > 0).cast("int"))
+    enough = lambda n: F.pow(F.lit(1 - max_loss), F.col(n)) <= share
+    alone = F.when(enough("n") & ((F.col("_pooled") == 0) | enough("_pooled")), F.col("_rank"))
+    strata = (strata.withColumn("_alone", F.coalesce(F.max(alone).over(every), F.lit(0)))
+              .groupBy(F.when(F.col("_rank") <= F.col("_alone"), F.col("lang")).alias("lang"))
+              .agg(F.sum("n").alias("n"), *[F.sum(f"k{level}").alias(f"k{level}") for level in range(LEVELS)])
               .withColumn("_strata", F.count(F.lit(1)).over(every)))
     holds = [binomial_tail(F.col(f"k{level}"), F.col("n"), max_loss) <= F.lit(error) / F.col("_strata")
              for level in range(LEVELS)]
     level = F.when(~holds[0], -1)
     for i in range(1, LEVELS):
         level = level.when(~holds[i], i - 1)
-    return strata.select("lang", level.otherwise(LEVELS - 1).alias("level"))
+    own = F.col("lang").isNotNull()
+    return strata.withColumn("level", level.otherwise(LEVELS - 1)).agg(
+        F.map_from_entries(F.collect_list(F.when(own, F.struct("lang", "level")))).alias("levels"),
+        F.coalesce(F.max(F.when(~own, F.col("level"))), F.min("level"), F.lit(-1)).alias("pooled"))
 
 
 def judge(counted: DataFrame, levels: DataFrame) -> DataFrame:
     """``counted`` (of ``text_counts``) with ``rule_failed``: rejected at its language's level."""
-    level = F.broadcast(levels.select(F.col("lang").alias("_lang"), F.col("level").alias("_level")))
-    return (counted.join(level, F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
-            .withColumn("rule_failed", F.coalesce(failing_level() <= F.col("_level"), F.lit(False)))
-            .drop("_lang", "_level"))
+    one_row = F.broadcast(levels.select(F.col("levels").alias("_levels"), F.col("pooled").alias("_pooled")))
+    level = F.coalesce(F.try_element_at("_levels", F.coalesce("lang", F.lit(""))), "_pooled")
+    return (counted.crossJoin(one_row).withColumn("rule_failed", failing_level() <= level)
+            .drop("_levels", "_pooled"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, max_loss: float = 0.05, error: float = 0.05) -> DataFrame:

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from plantops.llm import licenses, queries
+from plantops.llm import licenses, quality_rules, queries
 from plantops.llm.decontaminate import find_leaks
 from plantops.llm.html_text import main_text
 from tests.llm.conftest import ITEM
@@ -110,6 +110,19 @@ def test_notices_are_found_with_one_changed_word(spark):
     assert [found[1000 + i] for i in range(len(others))] == [{"cc-by-sa"}, {"apache-2.0"}, set(), set(), set()]
 
 
+def test_quality_rules_reach_languages_with_few_labels(spark):
+    # Made-up texts: the last of each language repeats its words.
+    good = " ".join(f"word{i}" for i in range(60))
+    sizes = {"en": 900, "fr": 40, "de": 35, "es": 30, "it": 0}
+    docs = [(f"{lang}{i}", good, lang) for lang, n in sizes.items() for i in range(n)]
+    docs += [(f"{lang}-junk", "buy this now " * 40, lang) for lang in sizes]
+    labels = spark.createDataFrame([(doc_id, 1) for doc_id, text, _ in docs if text == good], "doc_id string, quality int")
+    for langs in (list(sizes), ["en", "fr"], ["en", "it"]):
+        rows = spark.createDataFrame([doc for doc in docs if doc[2] in langs], "doc_id string, text string, lang string")
+        kept = {row.doc_id for row in quality_rules.keep_good(rows, labels).collect()}
+        assert kept == {doc_id for doc_id, text, lang in docs if text == good and lang in langs}
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, corpus, texts, tables):
     rows = queries.shard_documents(spark, corpus, n_shards=5).collect()
     assert len(rows) == len(tables["documents"])
