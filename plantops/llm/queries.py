@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantops.llm import class_lm, licenses, mixing, quality_model, quality_rules, sharding, warc
+from plantops.llm.collocations import collocations
 from plantops.llm.decontaminate import find_leaks
 from plantops.llm.html_text import extract_text
+from plantops.llm.lexical_search import rank_documents
 from plantops.llm.near_duplicates import near_duplicate_groups
 from plantops.llm.scratch import new_folder, store
+from plantops.llm.simhash import simhash_groups
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -132,3 +135,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     mixed = mixing.mix(sizes, {"source": targets.select("source", "target")}).alias("m")
     return mixed.join(targets.alias("t"), F.col("m.source").eqNullSafe(F.col("t.source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two or three words."""
+    return collocations(read(spark, source_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SimHash and the group of documents with nearly the same one."""
+    return simhash_groups(read(spark, source_dir, "documents"))

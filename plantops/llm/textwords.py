@@ -63,6 +63,15 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         first = last
 
 
+def word_begins(letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the words of a block begin; ``letters`` says for each byte whether it is part of a word."""
+    begins = letters.copy()
+    begins[1:] &= ~letters[:-1]
+    edges = ends[:-1][ends[:-1] < len(letters)]
+    begins[edges] |= letters[edges]
+    return np.flatnonzero(begins)
+
+
 def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = True,
                 separators: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in a block, and where each text's words begin and end.
@@ -72,11 +81,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, lower: bool = True,
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
     letters = ~separators[data]
-    begins = letters.copy()
-    begins[1:] &= ~letters[:-1]
-    edges = ends[:-1][ends[:-1] < len(data)]
-    begins[edges] |= letters[edges]
-    begin = np.flatnonzero(begins)
+    begin = word_begins(letters, ends)
     bounds = np.searchsorted(begin, ends)
     if not len(begin):
         return np.zeros(0, np.uint64), bounds
