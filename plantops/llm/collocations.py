@@ -117,14 +117,21 @@ def phrase_counts(docs: DataFrame, size: int, min_count: int) -> DataFrame:
     of a language, however few.
     """
     names = [f"w{i}" for i in range(size)]
-    # Windows that begin alike are brought together, so that few partial sums of the shorter phrases remain.
-    longest = (count_windows(docs, size).repartition("lang", *names[:-1])
+    beginning = names[:-1]
+    # Windows that begin alike come together, so their sums need no further shuffle. Of
+    # rare beginnings, only what they add to shorter ones goes on.
+    longest = (count_windows(docs, size).repartition("lang", *beginning)
                .groupBy("lang", *names).agg(F.sum("n").alias("n")))
-    shorter = longest.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n"), F.grouping_id().alias("_away"))
+    begun = longest.groupBy("lang", *beginning).agg(F.sum("n").alias("n"))
+    often = F.when(F.col("n") >= min_count, F.col(beginning[-1])).otherwise(F.lit(END))
+    shorter = (begun.withColumn(beginning[-1], often).rollup("lang", *beginning)
+               .agg(F.sum("n").alias("n"), F.grouping_id().alias("_away")))
     length = F.lit(size - 1) - F.bit_count("_away")
-    shorter = shorter.where(length >= 0).select("lang", F.slice(F.array(*names[:-1]), F.lit(1), length).alias("words"), "n")
+    shorter = shorter.where(length >= 0).select("lang", F.slice(F.array(*beginning), F.lit(1), length).alias("words"), "n")
     phrases = shorter.union(longest.select("lang", F.array(*names), "n"))
-    return phrases.where(((F.col("n") >= min_count) | (F.size("words") == 0)) & ~F.array_contains("words", F.lit(END)))
+    # One condition that needs the counts: it leaves both uses of the windows alike, so they are shuffled once.
+    counted = F.when(F.array_contains("words", F.lit(END)), 0).when(F.size("words") == 0, min_count).otherwise(F.col("n"))
+    return phrases.where(counted >= min_count)
 
 
 def _without_parts(phrases: DataFrame, share: float) -> DataFrame:
