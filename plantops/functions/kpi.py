@@ -53,7 +53,7 @@ def row_margin_pct(revenue: Column, cost: Column) -> Column:
 
 def percent_text(value: Column, decimals: int = 1) -> Column:
     """``94.25`` -> ``'94.3%'``: rounded half-up, then a percent sign."""
-    return F.concat(F.round(value, decimals).cast("string"), F.lit("%"))
+    return F.concat(F.round(value, decimals).try_cast(f"decimal(38,{decimals})").cast("string"), F.lit("%"))
 
 
 def money_text(value: Column) -> Column:

@@ -20,9 +20,9 @@ import datetime as dt
 
 from plantops.operators import profile as profiling
 from plantops.plans import (
-    alerts, catalog, cleaning, dashboard, joblogs, questions, refresh, reports, scorecards, trends,
+    alerts, catalog, changes, cleaning, dashboard, joblogs, questions, refresh, reports, scorecards, supply, trends,
 )
-from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
+from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, backtest, utc_now
 from plantops.plans.layers import Layers
 from plantops.session import apply_runtime_conf
 from plantops.sources.bronze import read_table
@@ -317,6 +317,14 @@ def capacity_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk_ops.capacity_features(_layers(spark, source_dir).silver("planner_forecasts"))
 
 
+def last_known_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shipment with its plant's last lead time, availability and utilization from before its date."""
+    L = _layers(spark, source_dir)
+    return risk_ops.last_known_features(
+        L.silver("shipments"), risk_ops.material_features(L.silver("material_availability")),
+        risk_ops.capacity_features(L.silver("planner_forecasts")))
+
+
 def risk_features(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """The eleven-feature table: one row per cleaned shipment, with category codes."""
     return _run(spark, source_dir, lake).features
@@ -351,6 +359,11 @@ def evaluate_risk_model(spark: SparkSession, source_dir: str, model_version: str
     return evaluation
 
 
+def backtest_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy and ROC AUC of each quarter's shipments, scored by a model of the time before."""
+    return backtest(_layers(spark, source_dir))
+
+
 def risk_model_roundtrip(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Scores of the fitted model and of its saved-and-reloaded copy, per shipment."""
     return _run(spark, source_dir, lake).roundtrip()
@@ -433,6 +446,31 @@ def work_center_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.work_center_reliability(_layers(spark, source_dir))
 
 
+def work_center_survival(spark: SparkSession, source_dir: str, hours=(8, 24, 72, 168, 336, 720)) -> DataFrame:
+    """Share of work centers still running so many hours after a repair, per asset type."""
+    return trends.work_center_survival(_layers(spark, source_dir), hours)
+
+
+def kpi_change_drivers(spark: SparkSession, source_dir: str, period: str = "month") -> DataFrame:
+    """Each change in OEE, delivery or margin divided among plants, products and customers."""
+    return changes.kpi_change_drivers(_layers(spark, source_dir), period)
+
+
+def kpi_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dates on which a plant's OEE, on-time rate or margin moved to a lasting new level."""
+    return changes.kpi_level_shifts(_layers(spark, source_dir))
+
+
+def supplier_failure_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each customer's quantity depends on each supplier."""
+    return supply.supplier_failure_reach(_layers(spark, source_dir))
+
+
+def id_repairs(spark: SparkSession, source_dir: str, max_edits: int = 1) -> DataFrame:
+    """The master id that each unknown id of the cleaned facts was most likely meant to be."""
+    return supply.id_repairs(_layers(spark, source_dir), max_edits)
+
+
 def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many ids of the cleaned facts match their master, could be repaired, or are unknown."""
     return trends.key_integrity(_layers(spark, source_dir))

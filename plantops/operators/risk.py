@@ -99,6 +99,29 @@ def base_features(shipments: DataFrame, orders: DataFrame, material: DataFrame,
                          "avg_lead_time", "avail_pct", "utilization_pct")
 
 
+def last_known_features(shipments: DataFrame, material: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Each shipment with its plant's last known features from before its date, and their age in days.
+
+    ``material`` and ``capacity`` are the plants' daily features. What was known is worked
+    out once for each plant and ship date, and shipments are joined to that by both, so
+    a plant with most of the shipments is spread over many tasks. A measure without an
+    earlier value has its default and no age.
+    """
+    measures = {"avg_lead_time": "lead_time_age", "avail_pct": "avail_age", "utilization_pct": "utilization_age"}
+    daily = (shipments.where("plant_id is not null").select("plant_id", "date").distinct()
+             .unionByName(material.select("plant_id", "date", "avg_lead_time", "avail_pct"), allowMissingColumns=True)
+             .unionByName(capacity.select("plant_id", "date", "utilization_pct"), allowMissingColumns=True)
+             .groupBy("plant_id", "date").agg(*[F.max(m).alias(m) for m in measures]))
+    earlier = Window.partitionBy("plant_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    known = daily.select("plant_id", "date", *[
+        F.last(F.when(F.col(m).isNotNull(), F.struct(F.col(m).alias("value"), F.col("date").alias("day"))), True)
+        .over(earlier).alias(m) for m in measures])
+    return shipments.select("shipment_id", "plant_id", "date").join(known, ["plant_id", "date"], "left").select(
+        "shipment_id", "plant_id", "date",
+        *[F.coalesce(f"{m}.value", F.lit(FEATURE_DEFAULTS[m])).alias(m) for m in measures],
+        *[F.datediff("date", f"{m}.day").alias(age) for m, age in measures.items()])
+
+
 # -- encodings -------------------------------------------------------------
 
 def fit_encoder(rows: DataFrame) -> PipelineModel:
@@ -188,9 +211,13 @@ def train_forest(train_rows: DataFrame, encoder: PipelineModel, num_trees: int =
 
 
 def late_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` plus ``probability``: the model's probability of the late class."""
+    """``rows`` plus ``probability``: the model's probability of the late class.
+
+    A forest that saw no late shipment knows one class only, so that probability is 0.
+    """
     scored = model.transform(rows)
-    return scored.withColumn("probability", vector_to_array("probability").getItem(1)).drop(
+    late = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return scored.withColumn("probability", late).drop(
         "features", "rawPrediction", "prediction", *[f"{c}__idx" for c in CATEGORIES])
 
 
@@ -319,3 +346,20 @@ LEFT JOIN ({ORDER_BACKLOG_FEATURES_BODY}) o ON o.plant_id = s.plant_id AND o.dat
 LEFT JOIN ({MATERIAL_FEATURES_BODY}) m ON m.plant_id = s.plant_id AND m.date = s.date
 LEFT JOIN ({CAPACITY_FEATURES_BODY}) c ON c.plant_id = s.plant_id AND c.date = s.date""",
     "shipments", "production_orders", "material_availability", "planner_forecasts")
+
+
+def _last_known_sql(measure: str, features: str) -> str:
+    return f"""
+SELECT s.shipment_id, f.{measure} AS value, CAST(s.date - f.date AS INTEGER) AS age
+FROM silver_shipments s ASOF JOIN (SELECT * FROM ({features}) WHERE {measure} IS NOT NULL) f
+  ON s.plant_id = f.plant_id AND s.date > f.date"""
+
+
+LAST_KNOWN_FEATURES_SQL = _feature_sql(f"""
+SELECT s.shipment_id, s.plant_id, s.date, COALESCE(l.value, 7.0) AS avg_lead_time, COALESCE(a.value, 1.0) AS avail_pct,
+       COALESCE(u.value, 80.0) AS utilization_pct, l.age AS lead_time_age, a.age AS avail_age, u.age AS utilization_age
+FROM silver_shipments s
+LEFT JOIN ({_last_known_sql("avg_lead_time", MATERIAL_FEATURES_BODY)}) l ON l.shipment_id IS NOT DISTINCT FROM s.shipment_id
+LEFT JOIN ({_last_known_sql("avail_pct", MATERIAL_FEATURES_BODY)}) a ON a.shipment_id IS NOT DISTINCT FROM s.shipment_id
+LEFT JOIN ({_last_known_sql("utilization_pct", CAPACITY_FEATURES_BODY)}) u ON u.shipment_id IS NOT DISTINCT FROM s.shipment_id""",
+    "shipments", "material_availability", "planner_forecasts")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantops.functions.dates import trailing_days
+from plantops.functions.kpi import mean
 from plantops.operators.gold import with_layers
 from plantops.operators.ranking import asc, top_k
 from plantops.plans.common import combine_scalars
@@ -39,7 +40,7 @@ def kpi_snapshot(L: Layers, predictions: DataFrame, as_of=None) -> DataFrame:
 def filtered_oee(L: Layers, as_of=None) -> DataFrame:
     """OEE and downtime per plant, every plant."""
     return _recent(L, "gold_plant_oee", as_of).groupBy("plant_id").agg(
-        F.avg("oee_pct").alias("oee_pct"), F.sum("downtime_min").cast("bigint").alias("downtime_min"))
+        mean("oee_pct").alias("oee_pct"), F.sum("downtime_min").cast("bigint").alias("downtime_min"))
 
 
 def filtered_on_time(L: Layers, as_of=None) -> DataFrame:
@@ -51,7 +52,7 @@ def filtered_on_time(L: Layers, as_of=None) -> DataFrame:
 def filtered_margin(L: Layers, as_of=None) -> DataFrame:
     """Margin and revenue per plant, every plant."""
     return _recent(L, "gold_plant_margin", as_of).groupBy("plant_id").agg(
-        F.avg("margin_pct").alias("margin_pct"), F.sum("revenue").alias("revenue"))
+        mean("margin_pct").alias("margin_pct"), F.sum("revenue").alias("revenue"))
 
 
 def oee_by_plant(L: Layers, as_of=None, limit: int = 15) -> DataFrame:
@@ -60,7 +61,7 @@ def oee_by_plant(L: Layers, as_of=None, limit: int = 15) -> DataFrame:
 
 def on_time_by_plant(L: Layers, as_of=None, limit: int = 15) -> DataFrame:
     per_plant = _recent(L, "gold_on_time_delivery", as_of).groupBy("plant_id").agg(
-        F.avg("on_time_pct").alias("on_time_pct"))
+        mean("on_time_pct").alias("on_time_pct"))
     return top_k(per_plant, [asc("on_time_pct"), asc("plant_id", "first")], limit)
 
 

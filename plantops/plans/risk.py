@@ -114,7 +114,7 @@ class RiskRun:
         row = [(self.model_version, utc_now(), self.model_path, used, rejected, risk.NUM_TREES,
                 risk.MAX_DEPTH, risk.SEED, list(risk.FEATURES), metrics["n_test"],
                 float(metrics["accuracy"]) if metrics["accuracy"] is not None else None,
-                float(metrics["roc_auc"]))]
+                float(metrics["roc_auc"]) if metrics["roc_auc"] is not None else None)]
         schema = ("model_version string, trained_at timestamp, model_path string, n_train bigint, "
                   "rejected_null_qty bigint, num_trees int, max_depth int, seed int, "
                   "features array<string>, n_test bigint, accuracy double, roc_auc double")
@@ -138,3 +138,27 @@ class RiskRun:
     def score_and_write(self, scored_at=None) -> DataFrame:
         """Score every shipment with the saved model and replace the predictions table."""
         return self.lake.replace(self.predictions(self.saved_model(), scored_at), PREDICTIONS_TABLE)
+
+
+def backtest(L: Layers) -> DataFrame:
+    """Accuracy and ROC AUC of each calendar quarter, scored by a model of the time before it.
+
+    A quarter's forest and category codes come only from shipments dated earlier. A
+    quarter with nothing to train on has no measures.
+    """
+    base = cut_lineage(risk.base_features(L.silver("shipments"), L.silver("production_orders"),
+                                          L.silver("material_availability"), L.silver("planner_forecasts")))
+    quarter = F.trunc("date", "quarter")
+    starts = sorted(row[0] for row in base.select(quarter).distinct().collect())
+    results = []
+    for start in starts[1:]:
+        earlier, rows = base.where(F.col("date") < F.lit(start)), base.where(quarter == F.lit(start))
+        if earlier.where("qty is not null").isEmpty():
+            results.append((start, 0, rows.count(), None, None))
+            continue
+        encoder = risk.fit_encoder(earlier.select(*risk.CATEGORIES))
+        model, n_train, _ = risk.train_forest(risk.encode(encoder, earlier), encoder)
+        measured = risk.evaluate(model, rows).first()
+        results.append((start, n_train, measured["n_test"], measured["accuracy"], measured["roc_auc"]))
+    return L.spark.createDataFrame(
+        results, "quarter_start date, n_train bigint, n_test bigint, accuracy double, roc_auc double")

@@ -67,42 +67,79 @@ def kpi_drilldown(L: Layers, period: str = "month") -> DataFrame:
                     *[c for pair in _DRILLED.values() for c in pair]))
 
 
+MINUTE = 60_000_000
+
+
 def _merged(stops: DataFrame, *keys: str) -> DataFrame:
-    """Intervals ``_from, _to`` of each key with those that overlap or touch made one."""
+    """Intervals ``_from, _to`` of each key with those that overlap or touch made one, their ``_stops`` added up."""
     earlier = Window.partitionBy(*keys).orderBy("_from", "_to")
     reached = F.max("_to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("_from") > reached, F.lit(False)).cast("int")
     return (stops.withColumn("_apart", apart)
             .withColumn("_failure", F.sum("_apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*keys, "_failure").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+            .groupBy(*keys, "_failure").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.sum("_stops").alias("_stops"))
             .drop("_failure"))
 
 
-def work_center_reliability(L: Layers) -> DataFrame:
-    """Failures, repair time and time between failures per work center.
+def failures(events: DataFrame, *center: str) -> DataFrame:
+    """``_from, _to, _stops`` in microseconds: the stops of each work center, those that overlap or touch as one.
 
-    Stops that overlap or touch are one failure. They are merged within each day
-    first, so a work center with most of the events is spread over many tasks; what
-    is left for the second merge grows with the time covered, not with the events.
+    They are merged within each day first, so a work center with most of the events is
+    spread over many tasks; what is left for the second merge grows with the time covered,
+    not with the events.
     """
-    minute = 60_000_000
     start = F.unix_micros("event_ts")
-    stops = (L.silver("machine_events").where("state = 'down' and event_ts is not null and duration_min > 0")
-             .select("plant_id", "work_center_id", start.alias("_from"),
-                     (start + F.col("duration_min").cast("long") * minute).alias("_to"),
-                     F.to_date("event_ts").alias("_day")))
+    stops = (events.where("state = 'down' and event_ts is not null and duration_min > 0")
+             .select(*center, start.alias("_from"), (start + F.col("duration_min").cast("long") * MINUTE).alias("_to"),
+                     F.lit(1).cast("long").alias("_stops"), F.to_date("event_ts").alias("_day")))
+    return _merged(_merged(stops, *center, "_day").drop("_day"), *center)
+
+
+def work_center_reliability(L: Layers) -> DataFrame:
+    """Failures, repair time and time between failures per work center; joined stops are one failure."""
     center = ["plant_id", "work_center_id"]
-    failures = _merged(_merged(stops, *center, "_day").drop("_day"), *center)
     length = F.col("_to") - F.col("_from")
-    totals = failures.groupBy(*center).agg(
-        F.count(F.lit(1)).alias("failures"), (F.sum(length) / minute).alias("down_min"),
-        (F.max(length) / minute).alias("longest_min"),
-        ((F.max("_to") - F.min("_from")) / minute).alias("_span"))
+    totals = failures(L.silver("machine_events"), *center).groupBy(*center).agg(
+        F.count(F.lit(1)).alias("failures"), (F.sum(length) / MINUTE).alias("down_min"),
+        (F.max(length) / MINUTE).alias("longest_min"),
+        ((F.max("_to") - F.min("_from")) / MINUTE).alias("_span"))
     return totals.select(
         *center, "failures", "down_min", "longest_min", (F.col("down_min") / F.col("failures")).alias("mttr_min"),
         F.try_divide(F.col("_span") - F.col("down_min"), F.col("failures") - 1).alias("mtbf_min"))
 
 
+def work_center_survival(L: Layers, hours: tuple[int, ...] = (8, 24, 72, 168, 336, 720)) -> DataFrame:
+    """Share of work centers of each asset type that still run so many hours after a repair.
+
+    A run goes from the end of a failure to the next one; the last one is unfinished and
+    counts as far as the events reach (the Kaplan-Meier estimate). Runs are counted per
+    length, and the runs still going at a length are summed over whole hours first,
+    then within the hour, so no task sees all lengths of an asset type.
+    """
+    centers = L.dimension("work_center").select("work_center_id", "asset_type")
+    events = L.silver("machine_events").join(centers.select("work_center_id"), "work_center_id", "left_semi")
+    until = events.agg(F.unix_micros(F.max("event_ts")).alias("_until"))
+    following = F.lead("_from").over(Window.partitionBy("work_center_id").orderBy("_from"))
+    runs = (failures(events, "work_center_id").withColumn("_next", following).crossJoin(until)
+            .select("work_center_id", F.col("_next").isNotNull().alias("_ended"),
+                    (F.coalesce("_next", "_until") - F.col("_to")).alias("_length"))
+            .where("_ended or _length > 0").join(centers, "work_center_id"))
+    hour = 60 * MINUTE
+    lengths = runs.groupBy("asset_type", (F.col("_length") / hour).cast("long").alias("_hour"), "_length").agg(
+        F.count(F.lit(1)).alias("_runs"), F.count_if("_ended").alias("_finished"))
+    longer = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(F.desc(keys[-1]))
+    by_hour = lengths.groupBy("asset_type", "_hour").agg(F.sum("_runs").alias("_in_hour"))
+    by_hour = by_hour.select("asset_type", "_hour", (F.sum("_in_hour").over(longer("asset_type", "_hour")) - F.col("_in_hour")).alias("_later"))
+    reached = F.col("_later") + F.sum("_runs").over(longer("asset_type", "_hour", "_length"))
+    steps = lengths.join(by_hour, ["asset_type", "_hour"]).withColumn("_kept", 1 - F.col("_finished") / reached)
+    within = lambda h: F.col("_length") <= h * hour
+    return steps.groupBy("asset_type").agg(F.array(*[F.struct(
+        F.lit(h).cast("int").alias("hours"), F.sum("_runs").alias("runs"),
+        F.coalesce(F.sum(F.when(F.col("_length") >= h * hour, F.col("_runs"))), F.lit(0)).cast("long").alias("at_risk"),
+        F.coalesce(F.product(F.when(within(h), F.col("_kept"))), F.lit(1.0)).alias("running_share"))
+        for h in hours]).alias("_shares")).select("asset_type", F.inline("_shares"))
+
+
 def key_integrity(L: Layers) -> DataFrame:
     """Per silver table and id column: values that match the master, could be repaired, or can't.
 
@@ -221,6 +258,28 @@ SELECT plant_id, work_center_id, COUNT(*) AS failures, SUM(e - s) AS down_min, M
 FROM gaps GROUP BY plant_id, work_center_id""", silver=["machine_events"])
 
 
+WORK_CENTER_SURVIVAL_SQL = with_layers("""
+, events AS (SELECT e.* FROM silver_machine_events e WHERE work_center_id IN (SELECT work_center_id FROM dim_work_center)),
+stops AS (SELECT work_center_id, epoch_us(event_ts) AS s, epoch_us(event_ts) + duration_min::BIGINT * 60000000 AS e
+          FROM events WHERE state = 'down' AND event_ts IS NOT NULL AND duration_min > 0),
+begun AS (SELECT *, COALESCE(s > MAX(e) OVER (PARTITION BY work_center_id ORDER BY s, e
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TRUE) AS begins FROM stops),
+numbered AS (SELECT *, SUM(begins::INT) OVER (PARTITION BY work_center_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS failure
+             FROM begun),
+merged AS (SELECT work_center_id, MIN(s) AS s, MAX(e) AS e FROM numbered GROUP BY work_center_id, failure),
+runs AS (SELECT asset_type, n IS NOT NULL AS ended, COALESCE(n, (SELECT MAX(epoch_us(event_ts)) FROM events)) - e AS t
+         FROM (SELECT *, LEAD(s) OVER (PARTITION BY work_center_id ORDER BY s) AS n FROM merged) JOIN dim_work_center USING (work_center_id)),
+counted AS (SELECT * FROM runs WHERE ended OR t > 0),
+steps AS (SELECT asset_type, t, 1 - COUNT(*) FILTER (ended) / (SELECT COUNT(*) FROM counted c WHERE c.asset_type = k.asset_type AND c.t >= k.t)::DOUBLE AS kept
+          FROM counted k GROUP BY asset_type, t),
+asked AS (SELECT UNNEST([8, 24, 72, 168, 336, 720]) AS hours)
+SELECT c.asset_type, CAST(c.hours AS INTEGER) AS hours, runs, at_risk, COALESCE(share, 1.0) AS running_share
+FROM (SELECT asset_type, hours, COUNT(*) AS runs, COUNT(*) FILTER (t >= hours * 3600000000) AS at_risk
+      FROM counted, asked GROUP BY asset_type, hours) c
+LEFT JOIN (SELECT asset_type, hours, PRODUCT(kept) AS share FROM steps, asked WHERE t <= hours * 3600000000
+           GROUP BY asset_type, hours) s ON c.asset_type = s.asset_type AND c.hours = s.hours""", silver=["machine_events"])
+
+
 def _key_counts_sql(feed: str, column: str) -> str:
     master = f"dim_{column.removesuffix('_id')}"
     matched = f"{column} IN (SELECT {column} FROM {master})"

@@ -8,7 +8,9 @@ import pytest
 
 from plantops import jobs
 from plantops.operators import gold, risk, silver
-from plantops.plans import alerts, cleaning, dashboard, joblogs, questions, reports, scorecards, trends
+from plantops.plans import (
+    alerts, changes, cleaning, dashboard, joblogs, questions, reports, scorecards, supply, trends,
+)
 from tests.conftest import assert_same_rows, duck, rows_of
 
 # (job, reference SQL, whether row order is part of the result)
@@ -83,6 +85,11 @@ CASES = {
     "work_center_reliability": (jobs.work_center_reliability, trends.WORK_CENTER_RELIABILITY_SQL, False),
     "key_integrity": (jobs.key_integrity, trends.KEY_INTEGRITY_SQL, False),
     "restated_kpis": (jobs.restated_kpis, trends.RESTATED_KPIS_SQL, False),
+    "last_known_features": (jobs.last_known_features, risk.LAST_KNOWN_FEATURES_SQL, False),
+    "work_center_survival": (jobs.work_center_survival, trends.WORK_CENTER_SURVIVAL_SQL, False),
+    "kpi_change_drivers": (jobs.kpi_change_drivers, changes.KPI_CHANGE_DRIVERS_SQL, False),
+    "supplier_failure_reach": (jobs.supplier_failure_reach, supply.SUPPLIER_FAILURE_REACH_SQL, False),
+    "id_repairs": (jobs.id_repairs, supply.ID_REPAIRS_SQL, False),
     "refresh_run_log": (jobs.refresh_run_log, joblogs.REFRESH_RUN_LOG_SQL, False),
     "expectation_trend": (jobs.expectation_trend, joblogs.EXPECTATION_TREND_SQL, False),
     "model_run_history": (jobs.model_run_history, joblogs.MODEL_RUN_HISTORY_SQL, False),
@@ -107,7 +114,8 @@ def test_matches_reference_sql(name, spark, sf_small, lake):
 
 @pytest.mark.parametrize("name", ["gold_plant_oee", "silver_shipments", "feed_freshness", "resend_summary", "expectation_report", "risk_features",
                                   "plant_scorecard", "lead_time_alert", "restated_kpis", "kpi_drilldown",
-                                  "work_center_reliability", "key_integrity", "forecast_accuracy",
+                                  "last_known_features", "work_center_survival", "kpi_change_drivers",
+                                  "supplier_failure_reach", "id_repairs", "work_center_reliability", "key_integrity", "forecast_accuracy",
                                   "refresh_run_log", "expectation_trend", "model_run_history"])
 def test_matches_reference_sql_on_odd_rows(name, spark, sf_odd, lake):
     """The copy with extra nulls, repeated rows and repeated keys gives the same answers too."""
