@@ -34,6 +34,11 @@ def _layers(spark: SparkSession, source_dir: str) -> Layers:
     return Layers(spark, source_dir)
 
 
+def _report_layers(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> Layers:
+    """Layers that read gold tables as stored where these are current."""
+    return Layers(spark, source_dir, lake=lake or Lake(spark))
+
+
 # -- masters and silver ----------------------------------------------------
 
 def _write_silver(spark, source_dir, feed, lake=None) -> DataFrame:
@@ -130,167 +135,167 @@ def gold_capacity_utilization(spark: SparkSession, source_dir: str, lake: Lake |
 # -- operational pages -------------------------------------------------------
 
 def executive_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return reports.executive_summary(_layers(spark, source_dir), as_of)
+    return reports.executive_summary(_report_layers(spark, source_dir), as_of)
 
 
 def margin_target_status(spark: SparkSession, source_dir: str, as_of=None, target: float = 9.0) -> DataFrame:
-    return reports.margin_target_status(_layers(spark, source_dir), as_of, target)
+    return reports.margin_target_status(_report_layers(spark, source_dir), as_of, target)
 
 
 def top_plants_oee(spark: SparkSession, source_dir: str, as_of=None, limit: int = 3) -> DataFrame:
-    return reports.top_plants_oee(_layers(spark, source_dir), as_of, limit)
+    return reports.top_plants_oee(_report_layers(spark, source_dir), as_of, limit)
 
 
 def lead_time_alert(spark: SparkSession, source_dir: str, as_of=None, threshold_days: float = 14,
                     min_availability: float = 0.9) -> DataFrame:
-    return reports.lead_time_alert(_layers(spark, source_dir), as_of, threshold_days, min_availability)
+    return reports.lead_time_alert(_report_layers(spark, source_dir), as_of, threshold_days, min_availability)
 
 
 def plant_oee_detail(spark: SparkSession, source_dir: str, start=None, end=None,
                      program_type: str | None = None) -> DataFrame:
-    return reports.plant_oee_detail(_layers(spark, source_dir), start, end, program_type)
+    return reports.plant_oee_detail(_report_layers(spark, source_dir), start, end, program_type)
 
 
 def on_time_detail(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return reports.on_time_detail(_layers(spark, source_dir), start, end)
+    return reports.on_time_detail(_report_layers(spark, source_dir), start, end)
 
 
 def margin_detail(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return reports.margin_detail(_layers(spark, source_dir), start, end)
+    return reports.margin_detail(_report_layers(spark, source_dir), start, end)
 
 
 def inventory_detail(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return reports.inventory_detail(_layers(spark, source_dir), start, end)
+    return reports.inventory_detail(_report_layers(spark, source_dir), start, end)
 
 
 def detail_headline(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    return reports.detail_headline(_layers(spark, source_dir), start, end)
+    return reports.detail_headline(_report_layers(spark, source_dir), start, end)
 
 
 # -- dashboard -------------------------------------------------------------
 
 def oee_by_plant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.oee_by_plant(_layers(spark, source_dir), as_of)
+    return dashboard.oee_by_plant(_report_layers(spark, source_dir), as_of)
 
 
 def on_time_by_plant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.on_time_by_plant(_layers(spark, source_dir), as_of)
+    return dashboard.on_time_by_plant(_report_layers(spark, source_dir), as_of)
 
 
 def margin_by_plant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.margin_by_plant(_layers(spark, source_dir), as_of)
+    return dashboard.margin_by_plant(_report_layers(spark, source_dir), as_of)
 
 
 def plant_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.plant_list(_layers(spark, source_dir))
+    return dashboard.plant_list(_report_layers(spark, source_dir))
 
 
 def product_family_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.product_family_list(_layers(spark, source_dir))
+    return dashboard.product_family_list(_report_layers(spark, source_dir))
 
 
 def oee_trend(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.oee_trend(_layers(spark, source_dir), as_of)
+    return dashboard.oee_trend(_report_layers(spark, source_dir), as_of)
 
 
 def on_time_trend(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.on_time_trend(_layers(spark, source_dir), as_of)
+    return dashboard.on_time_trend(_report_layers(spark, source_dir), as_of)
 
 
 def filtered_oee(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.filtered_oee(_layers(spark, source_dir), as_of)
+    return dashboard.filtered_oee(_report_layers(spark, source_dir), as_of)
 
 
 def filtered_on_time(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.filtered_on_time(_layers(spark, source_dir), as_of)
+    return dashboard.filtered_on_time(_report_layers(spark, source_dir), as_of)
 
 
 def filtered_margin(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return dashboard.filtered_margin(_layers(spark, source_dir), as_of)
+    return dashboard.filtered_margin(_report_layers(spark, source_dir), as_of)
 
 
 def plant_cross_filter(spark: SparkSession, source_dir: str, plant_id: str | None = None,
                        as_of=None) -> DataFrame:
-    return dashboard.plant_cross_filter(_layers(spark, source_dir), plant_id, as_of)
+    return dashboard.plant_cross_filter(_report_layers(spark, source_dir), plant_id, as_of)
 
 
 # -- business questions ------------------------------------------------------
 
 def margin_by_plant_region(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.margin_by_plant_region(_layers(spark, source_dir), as_of)
+    return questions.margin_by_plant_region(_report_layers(spark, source_dir), as_of)
 
 
 def lowest_margin_programs(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.lowest_margin_programs(_layers(spark, source_dir), as_of)
+    return questions.lowest_margin_programs(_report_layers(spark, source_dir), as_of)
 
 
 def ev_on_time_rate(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.ev_on_time_rate(_layers(spark, source_dir), as_of)
+    return questions.ev_on_time_rate(_report_layers(spark, source_dir), as_of)
 
 
 def plants_missing_delivery_target(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.plants_missing_delivery_target(_layers(spark, source_dir), as_of)
+    return questions.plants_missing_delivery_target(_report_layers(spark, source_dir), as_of)
 
 
 def on_time_trend_by_customer(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.on_time_trend_by_customer(_layers(spark, source_dir), as_of)
+    return questions.on_time_trend_by_customer(_report_layers(spark, source_dir), as_of)
 
 
 def lowest_oee_plants(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.lowest_oee_plants(_layers(spark, source_dir), as_of)
+    return questions.lowest_oee_plants(_report_layers(spark, source_dir), as_of)
 
 
 def downtime_hotspots(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.downtime_hotspots(_layers(spark, source_dir), as_of)
+    return questions.downtime_hotspots(_report_layers(spark, source_dir), as_of)
 
 
 def receipts_by_plant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.receipts_by_plant(_layers(spark, source_dir), as_of)
+    return questions.receipts_by_plant(_report_layers(spark, source_dir), as_of)
 
 
 def least_reliable_suppliers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.least_reliable_suppliers(_layers(spark, source_dir), as_of)
+    return questions.least_reliable_suppliers(_report_layers(spark, source_dir), as_of)
 
 
 def margin_ev_vs_adas(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.margin_ev_vs_adas(_layers(spark, source_dir), as_of)
+    return questions.margin_ev_vs_adas(_report_layers(spark, source_dir), as_of)
 
 
 def utilization_by_plant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.utilization_by_plant(_layers(spark, source_dir), as_of)
+    return questions.utilization_by_plant(_report_layers(spark, source_dir), as_of)
 
 
 def quarter_margin_by_plant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.quarter_margin_by_plant(_layers(spark, source_dir), as_of)
+    return questions.quarter_margin_by_plant(_report_layers(spark, source_dir), as_of)
 
 
 def demand_vs_capacity(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.demand_vs_capacity(_layers(spark, source_dir), as_of)
+    return questions.demand_vs_capacity(_report_layers(spark, source_dir), as_of)
 
 
 def plants_over_capacity(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return questions.plants_over_capacity(_layers(spark, source_dir), as_of)
+    return questions.plants_over_capacity(_report_layers(spark, source_dir), as_of)
 
 
 # -- alerts ----------------------------------------------------------------
 
 def margin_breaches(spark: SparkSession, source_dir: str, as_of=None, threshold: float = 8.0) -> DataFrame:
-    return alerts.margin_breaches(_layers(spark, source_dir), as_of, threshold)
+    return alerts.margin_breaches(_report_layers(spark, source_dir), as_of, threshold)
 
 
 def on_time_breaches(spark: SparkSession, source_dir: str, as_of=None, threshold: float = 95.0) -> DataFrame:
-    return alerts.on_time_breaches(_layers(spark, source_dir), as_of, threshold)
+    return alerts.on_time_breaches(_report_layers(spark, source_dir), as_of, threshold)
 
 
 def oee_breaches(spark: SparkSession, source_dir: str, as_of=None, threshold: float = 75.0) -> DataFrame:
-    return alerts.oee_breaches(_layers(spark, source_dir), as_of, threshold)
+    return alerts.oee_breaches(_report_layers(spark, source_dir), as_of, threshold)
 
 
 def kpi_breach_summary(spark: SparkSession, source_dir: str, as_of=None, links: dict | None = None,
                        lake: Lake | None = None) -> DataFrame:
     """Replace ``alerts_kpi_breaches`` with one row per breaching KPI (empty when none)."""
     lake = lake or Lake(spark)
-    return lake.replace(alerts.kpi_breach_summary(_layers(spark, source_dir), as_of, links),
+    return lake.replace(alerts.kpi_breach_summary(_report_layers(spark, source_dir), as_of, links),
                         "alerts_kpi_breaches")
 
 
@@ -377,7 +382,7 @@ def score_shipments(spark: SparkSession, source_dir: str, model_version: str = "
 
 def _predictions(spark, source_dir, lake=None) -> tuple[Layers, DataFrame]:
     run = _run(spark, source_dir, lake)
-    return run.L, run.predictions()
+    return _report_layers(spark, source_dir, run.lake), run.current_predictions()
 
 
 def riskiest_shipments(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
@@ -405,15 +410,15 @@ def delivery_risk_by_plant(spark: SparkSession, source_dir: str, as_of=None) ->
 # -- scorecards and row-level derivations ---------------------------------------
 
 def plant_scorecard(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return scorecards.plant_scorecard(_layers(spark, source_dir), as_of)
+    return scorecards.plant_scorecard(_report_layers(spark, source_dir), as_of)
 
 
 def supplier_scorecard(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return scorecards.supplier_scorecard(_layers(spark, source_dir), as_of)
+    return scorecards.supplier_scorecard(_report_layers(spark, source_dir), as_of)
 
 
 def downtime_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scorecards.downtime_percentiles(_layers(spark, source_dir))
+    return scorecards.downtime_percentiles(_report_layers(spark, source_dir))
 
 
 def shipment_timing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,7 +431,7 @@ def row_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def format_kpis(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """The margin-by-plant dashboard rows rendered as display strings."""
-    return scorecards.format_kpis(dashboard.margin_by_plant(_layers(spark, source_dir), as_of))
+    return scorecards.format_kpis(dashboard.margin_by_plant(_report_layers(spark, source_dir), as_of))
 
 
 # -- longer views ------------------------------------------------------------
@@ -438,7 +443,7 @@ def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_drilldown(spark: SparkSession, source_dir: str, period: str = "month") -> DataFrame:
     """OEE, delivery and margin per period from the whole company down to the plant."""
-    return trends.kpi_drilldown(_layers(spark, source_dir), period)
+    return trends.kpi_drilldown(_report_layers(spark, source_dir), period)
 
 
 def work_center_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -453,12 +458,12 @@ def work_center_survival(spark: SparkSession, source_dir: str, hours=(8, 24, 72,
 
 def kpi_change_drivers(spark: SparkSession, source_dir: str, period: str = "month") -> DataFrame:
     """Each change in OEE, delivery or margin divided among plants, products and customers."""
-    return changes.kpi_change_drivers(_layers(spark, source_dir), period)
+    return changes.kpi_change_drivers(_report_layers(spark, source_dir), period)
 
 
 def kpi_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dates on which a plant's OEE, on-time rate or margin moved to a lasting new level."""
-    return changes.kpi_level_shifts(_layers(spark, source_dir))
+    return changes.kpi_level_shifts(_report_layers(spark, source_dir))
 
 
 def supplier_failure_reach(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -535,7 +540,7 @@ def metric_measures(spark: SparkSession, source_dir: str, as_of=None, **choice)
 
     ``choice`` holds ``days``, ``measures``, ``by`` and ``where`` of ``catalog.metric_measures``.
     """
-    return catalog.metric_measures(_layers(spark, source_dir), as_of, **choice)
+    return catalog.metric_measures(_report_layers(spark, source_dir), as_of, **choice)
 
 
 # -- monitoring --------------------------------------------------------------

@@ -53,14 +53,19 @@ def write_silver(L: Layers, feed: str, lake: Lake) -> DataFrame:
 
 
 def write_gold(L: Layers, name: str, lake: Lake) -> DataFrame:
-    """Replace one gold table (OEE also records ``oee_in_range``) and return it."""
-    df = L.gold(name)
+    """Replace one gold table (OEE also records ``oee_in_range``) and return it.
+
+    Rows are stored in order of their date, so reports on a window of days skip the
+    files and row groups of all others.
+    """
+    made_from = L.gold_digest(name) if L.loaded_before is None else None
+    df = L.gold(name).repartitionByRange("date").sortWithinPartitions("date")
     if name == "gold_plant_oee":
         df, observation = observe_rules(df, [OEE_IN_RANGE], name)
-        stored = lake.replace(df, name)
+        stored = lake.replace(df, name, made_from)
         _record(lake, observation_rows(observation, [OEE_IN_RANGE], name))
     else:
-        stored = lake.replace(df, name)
+        stored = lake.replace(df, name, made_from)
     L.use(name, stored)
     return stored
 

@@ -6,7 +6,8 @@ DataFrame, and a report that needs two gold tables simply combines their
 plans, so Catalyst prunes columns and pushes date filters through the gold
 aggregates for the whole query at once. ``Layers.use`` swaps in stored
 tables (for example after the daily job has written them) so reports read
-them instead of recomputing.
+them instead of recomputing. Layers with a ``lake`` do so by themselves: a gold
+table that was stored from the present input files is read, any other is built.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from plantops.functions.dates import as_date
 from plantops.operators import gold
 from plantops.operators.silver import SPECS, clean_feed, typed_current
 from plantops.session import apply_runtime_conf
-from plantops.sources.bronze import BronzeSource
+from plantops.sources.bronze import BronzeSource, files_digest
+from plantops.sources.lake import Lake
 
 GOLD_BUILDERS = {
     "gold_plant_oee": lambda L: gold.gold_plant_oee(L.silver("machine_events")),
@@ -32,13 +34,23 @@ GOLD_BUILDERS = {
 
 GOLD_TABLES = tuple(GOLD_BUILDERS)
 
+# The feeds and masters each gold table is made from.
+GOLD_INPUTS = {
+    "gold_plant_oee": ("machine_events",),
+    "gold_on_time_delivery": ("shipments", "dim_product"),
+    "gold_plant_margin": ("plant_pnl",),
+    "gold_inventory_lead_time": ("material_availability",),
+    "gold_capacity_utilization": ("planner_forecasts",),
+}
+
 
 class Layers:
-    def __init__(self, spark: SparkSession, source_dir: str, loaded_before=None):
+    def __init__(self, spark: SparkSession, source_dir: str, loaded_before=None, lake: Lake | None = None):
         apply_runtime_conf(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.loaded_before = loaded_before
+        self.lake = lake
         self.bronze = BronzeSource(spark, source_dir)
         self._frames: dict[str, DataFrame] = {}
         self._as_of: dt.date | None = None
@@ -76,7 +88,16 @@ class Layers:
 
     # -- gold -----------------------------------------------------------
     def gold(self, name: str) -> DataFrame:
-        return self._memo(name, lambda: GOLD_BUILDERS[name](self))
+        return self._memo(name, lambda: self._stored(name) or GOLD_BUILDERS[name](self))
+
+    def gold_digest(self, name: str) -> str:
+        """A digest of the input files of a gold table."""
+        return files_digest(self.spark, self.source_dir, GOLD_INPUTS[name])
+
+    def _stored(self, name: str) -> DataFrame | None:
+        if self.lake is None or self.loaded_before is not None or not self.lake.exists(name):
+            return None
+        return self.lake.current(name, self.gold_digest(name))
 
     # -- parameters -----------------------------------------------------
     def as_of(self, value=None) -> dt.date:

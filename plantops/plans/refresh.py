@@ -13,7 +13,6 @@ another job has replaced since is written again.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from plantops.plans import alerts, catalog, cleaning, dashboard, reports
 from plantops.plans.layers import GOLD_TABLES, Layers
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, utc_now
 from plantops.schemas import DIMENSIONS, FACT_FEEDS
-from plantops.sources.bronze import read_table
+from plantops.sources.bronze import files_digest
 from plantops.sources.lake import Lake
 
 PROGRESS_TABLE = "refresh_progress"
@@ -62,21 +61,12 @@ class Progress:
         self.done[step] = written
 
 
-def input_digest(L: Layers) -> str:
-    """A digest that changes with any file of the feeds and masters; reads no column of theirs."""
-    files = [read_table(L.spark, L.source_dir, name).select(
-                 F.xxhash64(F.lit(name), "_metadata.file_path", "_metadata.file_size",
-                            "_metadata.file_modification_time").alias("file")).distinct()
-             for name in (*FACT_FEEDS, *DIMENSIONS)]
-    return str(reduce(DataFrame.unionAll, files).agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
-
-
 def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
                   links: dict | None = None) -> DataFrame:
     """Run (or resume) the daily job; one row per written table with its row count."""
     spark = L.spark
     day = L.as_of(as_of)
-    progress = Progress(lake, f"{L.source_dir}|{input_digest(L)}|{day.isoformat()}|{model_version}")
+    progress = Progress(lake, f"{L.source_dir}|{files_digest(spark, L.source_dir, (*FACT_FEEDS, *DIMENSIONS))}|{day.isoformat()}|{model_version}")
     run = RiskRun(L, lake, model_version)
 
     def step(name: str, tables: list[str], action) -> None:
@@ -107,9 +97,8 @@ def daily_refresh(L: Layers, lake: Lake, as_of=None, model_version: str = "1",
     step("train_risk_model", [], train)
 
     def score() -> dict:
-        model = run.saved_model()
         scored_at = dt.datetime.combine(day, dt.time(6, 0), dt.timezone.utc)
-        return {PREDICTIONS_TABLE: lake.replace(run.predictions(model, scored_at), PREDICTIONS_TABLE)}
+        return {PREDICTIONS_TABLE: run.score_and_write(scored_at)}
     step("score_shipments", [PREDICTIONS_TABLE], score)
 
     step("kpi_breach_summary", [ALERTS_TABLE],

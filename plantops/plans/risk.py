@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from plantops.operators import risk
 from plantops.plans.layers import Layers
+from plantops.sources.bronze import files_digest
 from plantops.sources.lake import Lake, cut_lineage
 
 PREDICTIONS_TABLE = "ml_delivery_risk_predictions"
@@ -82,14 +83,19 @@ class RiskRun:
         self.model_path = path
         return PipelineModel.load(path)
 
-    def saved_model(self) -> PipelineModel:
-        """The newest saved model of this run's version and source; fits one only if there is none."""
+    def newest_model(self) -> str | None:
+        """Where the newest saved model of this run's version and source is."""
         if self.model_path is None and self.lake.exists(REGISTRY_TABLE):
             newest = (self.lake.table(REGISTRY_TABLE)
                       .where((F.col("model_version") == self.model_version) & (F.col("source") == self.L.source_dir))
                       .agg(F.max_by("model_path", "saved_at").alias("path")).first())
             self.model_path = newest["path"]
-        return self.save() if self.model_path is None else PipelineModel.load(self.model_path)
+        return self.model_path
+
+    def saved_model(self) -> PipelineModel:
+        """The newest saved model; fits one only if there is none."""
+        path = self.newest_model()
+        return self.save() if path is None else PipelineModel.load(path)
 
     # -- results --------------------------------------------------------
     def row_counts(self) -> tuple[int, int]:
@@ -124,6 +130,19 @@ class RiskRun:
         return risk.predictions(model or self.saved_model(), self.features, self.model_version,
                                 scored_at or utc_now())
 
+    def scored_from(self) -> str:
+        """Names the input files and the model that predictions come from."""
+        feeds = ("shipments", "production_orders", "material_availability", "planner_forecasts")
+        return f"{files_digest(self.L.spark, self.L.source_dir, feeds)}-{self.newest_model().rsplit('/', 1)[-1]}"
+
+    def current_predictions(self) -> DataFrame:
+        """The stored predictions if they are those of the present input and model, else new ones."""
+        if self.newest_model() is not None and self.lake.exists(PREDICTIONS_TABLE):
+            stored = self.lake.current(PREDICTIONS_TABLE, self.scored_from())
+            if stored is not None:
+                return stored
+        return self.predictions()
+
     def roundtrip(self) -> DataFrame:
         """Probabilities of the in-memory model and of its saved-and-reloaded copy."""
         rows = self.features.drop(*risk.ENCODED)
@@ -137,7 +156,8 @@ class RiskRun:
 
     def score_and_write(self, scored_at=None) -> DataFrame:
         """Score every shipment with the saved model and replace the predictions table."""
-        return self.lake.replace(self.predictions(self.saved_model(), scored_at), PREDICTIONS_TABLE)
+        scored = self.predictions(self.saved_model(), scored_at)
+        return self.lake.replace(scored, PREDICTIONS_TABLE, self.scored_from())
 
 
 def backtest(L: Layers) -> DataFrame:

@@ -40,6 +40,15 @@ def load_dimension(spark: SparkSession, source_dir: str, kind: str) -> DataFrame
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def files_digest(spark: SparkSession, source_dir: str, names) -> str:
+    """A digest that changes with any file of the named tables; reads no column of theirs."""
+    files = [read_table(spark, source_dir, name).select(
+                 F.xxhash64(F.lit(name), "_metadata.file_path", "_metadata.file_size",
+                            "_metadata.file_modification_time").alias("file")).distinct()
+             for name in names]
+    return str(reduce(DataFrame.unionAll, files).agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
+
+
 class BronzeSource:
     """The raw feeds and masters of one source folder."""
 

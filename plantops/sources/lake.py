@@ -122,9 +122,20 @@ class Lake:
         started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.path(name)}/v{started}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` whole with ``df`` and return the stored table."""
-        df.write.parquet(f"{self._new_version(name)}/{uuid.uuid4().hex}")
+    def replace(self, df: DataFrame, name: str, made_from: str | None = None) -> DataFrame:
+        """Replace table ``name`` whole with ``df`` and return the stored table.
+
+        ``made_from`` is a digest of the input, by which ``current`` knows the table again.
+        """
+        label = f"{made_from}-" if made_from else ""
+        df.write.parquet(f"{self._new_version(name)}/{label}{uuid.uuid4().hex}")
+        return self.table(name)
+
+    def current(self, name: str, made_from: str) -> DataFrame | None:
+        """The stored table if its newest version was made from just that input."""
+        version = self.version(name)
+        if version is None or version not in self._versions_with(name, f"{made_from}-*"):
+            return None
         return self.table(name)
 
     def append(self, df: DataFrame, name: str, once: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from plantops import jobs
 from plantops.plans.layers import Layers
+from plantops.plans import reports
 from plantops.plans.refresh import REPORTS
+from plantops.plans.risk import RiskRun
 from plantops.schemas import FACT_FEEDS
 from plantops.sources.bronze import read_table
 from plantops.sources.lake import Lake
@@ -41,6 +43,33 @@ def test_reports_come_from_stored_tables_and_match_a_rebuild(spark, sf_tiny):
     assert types["gold_plant_oee", "week"] == "INT" and types["silver_dim_date", "week"] == "BIGINT"
 
 
+def test_reports_read_stored_gold_tables_while_these_are_current(spark, sf_tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("machine_events", "dim_plant"):
+        read_table(spark, sf_tiny, name).write.parquet(f"{folder}/{name}.parquet")
+    lake = Lake(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"), database="current_gold")
+    built = reports.top_plants_oee(Layers(spark, folder, lake=lake), "2025-12-31")
+    stored = jobs.gold_plant_oee(spark, folder, lake=lake)
+    read = reports.top_plants_oee(Layers(spark, folder, lake=lake), "2025-12-31")
+    assert any(stored.inputFiles()[0].rsplit("/", 1)[0] in file for file in read.inputFiles())
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2025-12-01)" in plan and "event_id" not in plan
+    assert read.collect() == built.collect()
+    # With one more load, the stored table is out of date.
+    read_table(spark, sf_tiny, "machine_events").limit(5).write.mode("append").parquet(f"{folder}/machine_events.parquet")
+    renewed = Layers(spark, folder, lake=lake).gold("gold_plant_oee")
+    assert all("gold_plant_oee" not in file for file in renewed.inputFiles())
+
+
+def test_predictions_are_reused_until_the_model_changes(spark, sf_tiny):
+    lake = Lake(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"), database="current_scores")
+    stored = jobs.score_shipments(spark, sf_tiny, scored_at="2020-01-01", lake=lake)
+    assert RiskRun(Layers(spark, sf_tiny), lake).current_predictions().inputFiles() == stored.inputFiles()
+    RiskRun(Layers(spark, sf_tiny), lake).save()
+    scored_at = RiskRun(Layers(spark, sf_tiny), lake).current_predictions().select(F.year("scored_at")).first()[0]
+    assert scored_at > 2020
+
+
 def test_labelled_rows_are_appended_once(spark):
     lake = Lake(spark, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"), database="labelled_appends")
     for label in ("batch-1", "batch-1", "batch-11", None, None):
