@@ -1,20 +1,19 @@
 """A class-based bigram language model over whole texts.
 
-The most frequent words are clustered: each moves to the class in which the
-counts of neighbouring classes say most about each other, until few words move
-(the exchange algorithm). All other words form one class, text ends another. A
-word's probability is that of its class after the class before it, times its own
-share of the class, both smoothed.
-
-Three passes read the texts. The first counts words, the second counts
-neighbouring pairs among the clustered words, the third scores. Word counts grow
-with the corpus and stay distributed. Tasks share only the ``COMMON`` most
-frequent words, with their counts; a text's other words are looked up by a join,
-where no word is frequent enough to load one task.
+Every word has one of ``CLASSES`` classes, learned from the words around it. The exchange
+algorithm clusters the most frequent words, the seeds: each moves to the class in which the
+counts of neighbouring classes say most about each other, until few words move. Every other
+word then goes to the class where the same measure gains most from its own neighbours, which
+Spark counts for all words. A word's probability is that of its class after the class
+before it, times its own share of the class, both smoothed.
+
+Word counts and classes grow with the corpus and stay distributed. Tasks share only the
+``COMMON`` most frequent words with their counts and classes; a text's other words are looked
+up by a join, where no word is frequent enough to load one task.
 
 Words are known by 64-bit hashes. Odd input: null and empty texts are a text end
-alone. Rows that share an id are scored each on its own text. If no text is there to learn
-from, every word has the same probability.
+alone. Rows that share an id are scored each on its own text. Words that the model has not
+seen form a class of their own. If no text is there to learn from, that is every word.
 """
 
 from __future__ import annotations
@@ -26,14 +25,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import StructType
 
 from plantops.llm import textwords
 from plantops.llm.scratch import store
 
 COMMON = 1 << 17
-CLUSTERED = 2000
+SEEDS = 2000
 CLASSES = 40
+UNSEEN, ENDS = CLASSES, CLASSES + 1  # the classes of unseen words and of text ends
+KINDS = CLASSES + 2
 SMOOTHING = 0.1
 END = np.uint64(0x1D8E4E27C47D124F)  # stands for the end of a text
 FLUSH = 1 << 20
@@ -87,7 +88,7 @@ def neighbour_counts(texts: DataFrame, clustered: np.ndarray) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
     counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    # At most (CLUSTERED + 2) squared rows, however large the corpus.
+    # At most (SEEDS + 2) squared rows, however large the corpus.
     pairs = np.zeros(width * width)
     for rows in counted.toArrow().to_batches():
         pairs[rows["pair"].to_numpy()] = rows["n"].to_numpy()
@@ -151,87 +152,220 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 6) -> np.nda
     return of
 
 
+def _neighbours(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The class before each token; a text begins after a text end."""
+    before = np.roll(classes, 1)
+    before[begins[:-1]] = ENDS
+    return before
+
+
+def other_words(texts: DataFrame, seeds: np.ndarray, classes: np.ndarray, gains: np.ndarray) -> DataFrame:
+    """``word, n, class`` of all words but the seeds, each in the class that gains most.
+
+    ``gains`` has what one occurrence adds to each class, by the classes before and after it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((seeds, classes, gains))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, kinds, _ = shared.value
+        held, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            word, around = (np.concatenate(column) for column in zip(*held))
+            order = np.lexsort([around, word])
+            word, around = word[order], around[order]
+            first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (around[1:] != around[:-1])][:len(word)])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(word[first].view(np.int64)), pa.array(around[first].astype(np.int32)),
+                 pa.array(np.diff(first, append=len(word)))], ["word", "around", "n"])
+
+        for batch in batches:
+            for _, _, tokens, begins in _tokens(batch, 0):
+                place = _places(tokens, known)
+                of = kinds[place]
+                around = _neighbours(of, begins) * KINDS + np.roll(of, -1)
+                others = place == len(known)
+                held.append((tokens[others], around[others]))
+                size += len(tokens)
+                if size >= FLUSH:
+                    yield counted()
+                    held, size = [], 0
+        if held:
+            yield counted()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Takes rows in the order of their words; a word may go on in the next batch."""
+        gain = shared.value[2]
+        word, n, sums = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, CLASSES))
+
+        def chosen(end: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(word[:end]), pa.array(n[:end]), pa.array(sums[:end].argmax(axis=1).astype(np.int32))], ["word", "n", "class"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            times = batch.column(2).to_numpy()
+            word = np.concatenate([word, batch.column(0).to_numpy()])
+            n = np.concatenate([n, times])
+            sums = np.concatenate([sums, gain[batch.column(1).to_numpy()] * times[:, None]])
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            word, n, sums = word[first], np.add.reduceat(n, first), np.add.reduceat(sums, first, axis=0)
+            yield chosen(-1)
+            word, n, sums = word[-1:], n[-1:], sums[-1:]
+        yield chosen(len(word))
+
+    return (texts.select("text").mapInArrow(count, "word long, around int, n long")
+            .repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, n long, class int"))
+
+
+def learn_classes(texts: DataFrame) -> DataFrame:
+    """``word, n, class`` for every word of ``texts``, text ends included."""
+    counts = store(word_counts(texts), "word-counts")
+    top = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(SEEDS).toArrow().to_pandas()
+    seeds = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+    pairs = neighbour_counts(texts, seeds)
+    classes = exchange_classes(pairs, CLASSES)
+    member = np.eye(KINDS)[classes]
+    table = member.T @ pairs @ member + SMOOTHING
+    # What a word adds to the measure of exchange_classes, if it is small against the class.
+    near = np.log(table)
+    size = np.log(table.sum(axis=1)) + np.log(table.sum(axis=0))
+    gains = (near[:, None, :CLASSES] + near.T[None, :, :CLASSES] - size[:CLASSES]).reshape(KINDS * KINDS, CLASSES)
+
+    rows = [(word, kind) for word, kind in zip(seeds.view(np.int64).tolist(), classes[:len(seeds)].tolist())] + [(int(END), ENDS)]
+    seeded = texts.sparkSession.createDataFrame(rows, "word long, class int").join(counts, "word").select("word", "n", "class")
+    return store(seeded.union(other_words(texts, seeds, classes, gains)), "word-classes")
+
+
 @dataclass
-class Model:
-    """What tasks share: counts of the common words, classes, and log10 weights of class pairs."""
+class Common:
+    """What tasks share of the most frequent words, sorted by their hashes."""
 
-    common: np.ndarray
+    words: np.ndarray
     counts: np.ndarray
-    clustered: np.ndarray
     classes: np.ndarray
-    weights: np.ndarray
-    tokens: int
-    distinct: int
 
 
-def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model for the words of ``texts``, and the counts of words that are not common."""
-    counts = store(word_counts(texts), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
-    words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    by_hash = np.argsort(words)
-    chosen = np.flatnonzero(words != END)[:CLUSTERED]
-    clustered = np.sort(words[chosen])
-    pairs = neighbour_counts(texts, clustered)
-    classes = exchange_classes(pairs, CLASSES)
+def _common(words: DataFrame) -> tuple[Common, DataFrame]:
+    """The ``COMMON`` most frequent words, and all others still distributed."""
+    top = words.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
+    rest = words.limit(0)
+    if len(top) == COMMON:
+        n, word = int(top["n"].iloc[-1]), int(top["word"].iloc[-1])
+        rest = words.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word)))
+    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Common(hashes[order], top["n"].to_numpy(np.int64)[order], top["class"].to_numpy(np.int64)[order]), rest
 
-    size, members = np.zeros(CLASSES + 2), np.zeros(CLASSES + 2)
-    place = _places(words, clustered)
-    inside = place != len(clustered)
-    np.add.at(size, classes[place[inside]], n[inside])
-    np.add.at(members, classes[place[inside]], 1)
-    size[CLASSES], members[CLASSES] = total.n - size.sum(), total.v - members.sum()
-    member = np.eye(CLASSES + 2)[classes]
-    moves = member.T @ pairs @ member + SMOOTHING
-    weights = np.log10(moves / moves.sum(1, keepdims=True)) - np.log10(size + SMOOTHING * (members + 1))
-    model = Model(words[by_hash], n[by_hash], clustered, classes, weights, int(total.n), int(total.v))
 
-    last = top.iloc[-1] if len(top) == COMMON else None
-    if last is None:
-        return model, counts.limit(0)
-    return model, counts.where((F.col("n") < int(last.n)) | ((F.col("n") == int(last.n)) & (F.col("word") > int(last.word))))
+def _with(schema: StructType, columns: str) -> StructType:
+    """``schema`` and more columns."""
+    return StructType([*schema.fields, *StructType.fromDDL(columns).fields])
 
 
-def score(docs: DataFrame, model: Model, rare_counts: DataFrame) -> DataFrame:
-    """``docs`` without its text and, added, ``n_tokens, n_known, base_score, score``.
+def tag(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``docs`` without its text and, added, ``n_tokens, n_known, log_counts, classes``.
 
-    ``base_score`` is the log10 probability by word counts alone, ``score`` the model's.
+    ``log_counts`` sums the logarithms of the words' smoothed counts; ``classes`` has
+    one byte for each token.
     """
     keys = [c for c in docs.columns if c != "text"]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select(*keys).schema
-    for name, kind in (("n_tokens", "long"), ("_known", "long"), ("_counts", "double"), ("_classes", "double"),
-                       ("_rare", ArrayType(LongType()))):
-        schema = schema.add(name, kind)
+    common, rest = _common(words)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    looked_up = _with(docs.select(*keys).schema, "n_tokens long, _known long, _counts double, _classes binary, _rare array<long>")
+    rare_token = KINDS
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        logs = np.append(np.log10(m.counts + SMOOTHING), 0.0)
+        logs, classes = np.append(np.log10(m.counts + SMOOTHING), 0.0), np.append(m.classes, rare_token)
         for batch in batches:
             for first, last, tokens, begins in _tokens(batch, len(keys)):
-                at = np.minimum(np.searchsorted(m.common, tokens), max(len(m.common) - 1, 0))
-                found = m.common[at] == tokens if len(m.common) else np.zeros(len(tokens), bool)
-                of = m.classes[_places(tokens, m.clustered)]
-                before = np.roll(of, 1)
-                before[begins[:-1]] = CLASSES + 1
-                sums = [np.add.reduceat(values, begins[:-1]) for values in (
-                    found.astype(np.int64), np.where(found, logs[at], 0.0), m.weights[before, of])]
+                at = np.searchsorted(m.words, tokens)
+                at[np.append(m.words, np.uint64(0))[at] != tokens] = len(m.words)
+                found = at < len(m.words)
                 rare = np.concatenate([[0], np.cumsum(~found)])[begins]
+                of = classes[at].astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i)[first:last] for i in range(len(keys))), pa.array(np.diff(begins)),
-                     *map(pa.array, sums),
+                     pa.array(np.add.reduceat(found.astype(np.int64), begins[:-1])),
+                     pa.array(np.add.reduceat(logs[at], begins[:-1])),
+                     pa.array([of[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~found].view(np.int64)))],
-                    schema.names)
+                    looked_up.names)
 
-    looked = docs.select(*keys, "text").mapInArrow(look_up, schema)
+    looked = docs.select(*keys, "text").mapInArrow(look_up, looked_up)
     looked = store(looked.withColumn("_row", F.monotonically_increasing_id()), "looked-up-words")
-    rare = (looked.select("_row", F.explode("_rare").alias("word")).join(rare_counts, "word")
-            .groupBy("_row").agg(F.count(F.lit(1)).alias("_more"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("_sum")))
-    n_known = F.col("_known") + F.coalesce("_more", F.lit(0))
-    unseen = (F.col("n_tokens") - n_known) * float(np.log10(SMOOTHING))
-    counted = F.col("_counts") + F.coalesce("_sum", F.lit(0.0)) + unseen
-    whole = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
-    return looked.join(rare, "_row", "left").select(
-        *keys, "n_tokens", n_known.alias("n_known"), (counted - F.col("n_tokens") * whole).alias("base_score"),
-        (counted + F.col("_classes")).alias("score"))
+    rare = (looked.select("_row", F.posexplode("_rare").alias("at", "word")).join(rest, "word").groupBy("_row")
+            .agg(F.sum(F.log10(F.col("n") + SMOOTHING)).alias("_sum"), F.collect_list(F.struct("at", "class")).alias("_found")))
+    n_known = F.col("_known") + F.coalesce(F.size("_found"), F.lit(0))
+    known = (F.col("_counts") + F.coalesce("_sum", F.lit(0.0)) + (F.col("n_tokens") - n_known) * float(np.log10(SMOOTHING)))
+    joined = looked.drop("_rare").join(rare, "_row", "left").select(
+        *keys, "n_tokens", n_known.cast("long").alias("n_known"), known.alias("log_counts"), F.col("_classes").alias("classes"),
+        F.coalesce("_found.at", F.array().cast("array<int>")).alias("_at"), F.coalesce("_found.class", F.array().cast("array<int>")).alias("_class"))
+    tagged = joined.drop("_at", "_class").schema
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *kept, classes, at, found = batch.columns
+            filled = []
+            for data, places, kinds in zip(classes, at, found):
+                of = np.frombuffer(data.as_py(), np.uint8).copy()
+                rare = np.flatnonzero(of == rare_token)
+                of[rare] = UNSEEN
+                of[rare[places.values.to_numpy()]] = kinds.values.to_numpy()
+                filled.append(of.tobytes())
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(filled, pa.binary())], tagged.names)
+
+    return store(joined.mapInArrow(fill, tagged), "tagged-texts")
+
+
+def _sequences(batch: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The classes of all tokens of a batch, those before them, and where each text's begin."""
+    texts = [np.frombuffer(data.as_py(), np.uint8) for data in batch.column(column)]
+    begins = np.concatenate([[0], np.cumsum([len(of) for of in texts])]).astype(np.int64)
+    classes = np.concatenate(texts).astype(np.int64)
+    return classes, _neighbours(classes, begins), begins
+
+
+def class_weights(tagged: DataFrame, words: DataFrame) -> np.ndarray:
+    """log10 of each class after each other, over the size of the later class."""
+    def moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(KINDS * KINDS, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                classes, before, _ = _sequences(batch, 0)
+                total += np.bincount(before * KINDS + classes, minlength=len(total))
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+
+    table, size, members = np.zeros(KINDS * KINDS), np.zeros(KINDS), np.zeros(KINDS)
+    for pair, n in tagged.select("classes").mapInArrow(moves, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        table[pair] = n
+    for kind, n, different in words.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        size[kind], members[kind] = n, different
+    table = table.reshape(KINDS, KINDS) + SMOOTHING
+    return np.log10(table / table.sum(axis=1, keepdims=True)) - np.log10(size + SMOOTHING * (members + 1))
+
+
+def score(tagged: DataFrame, words: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``tagged`` without its classes and, added, ``base_score, score, train_tokens``.
+
+    ``base_score`` is the log10 probability by word counts alone, ``score`` the model's.
+    """
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    keys = [c for c in tagged.columns if c != "classes"]
+    schema = _with(tagged.select(*keys).schema, "_moves double")
+    shared = tagged.sparkSession.sparkContext.broadcast(weights)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                classes, before, begins = _sequences(batch, len(keys))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], pa.array(np.add.reduceat(shared.value[before, classes], begins[:-1]))], schema.names)
+
+    whole = float(np.log10(total + SMOOTHING * (distinct + 1)))
+    return tagged.select(*keys, "classes").mapInArrow(sums, schema).select(
+        *[k for k in keys if k != "log_counts"], (F.col("log_counts") - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("log_counts") + F.col("_moves")).alias("score"), F.lit(total).cast("long").alias("train_tokens"))

@@ -117,10 +117,11 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     docs = read(spark, source_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    model, rare_counts = class_lm.fit(docs.where(~held_out))
-    return class_lm.score(docs, model, rare_counts).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    words = class_lm.learn_classes(docs.where(~held_out))
+    tagged = class_lm.tag(docs, words)
+    weights = class_lm.class_weights(tagged.where("not held_out"), words)
+    return class_lm.score(tagged, words, weights).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
