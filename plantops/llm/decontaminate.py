@@ -166,4 +166,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> Dat
 def drop_leaked(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that hold none of ``items``; rows without an id stay."""
     leaked = find_leaks(docs, items, min_score).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaked, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -13,7 +13,7 @@ import pytest
 
 import corpus_pipeline
 from plantops.llm import licenses, quality_rules, queries
-from plantops.llm.decontaminate import find_leaks
+from plantops.llm.decontaminate import drop_leaked, find_leaks
 from plantops.llm.html_text import main_text
 from tests.llm.conftest import ITEM
 
@@ -260,6 +260,13 @@ def test_an_edited_item_is_found_however_often_it_stands_in_the_corpus(spark):
     assert {row.score for row in found} == {0.7}
 
 
+def test_columns_with_dots_in_their_names_are_kept(spark):
+    docs = spark.createDataFrame([(f"some text {ITEM}", 1, "x"), ("another text", 2, "y")], ["text", "doc_id", "a.b"])
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    kept = drop_leaked(docs, items)
+    assert kept.columns == docs.columns and [tuple(row) for row in kept.collect()] == [("another text", 2, "y")]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, corpus, tables):
     rows = corpus_pipeline.run(spark, corpus).collect()
     kept = {row.doc_id for row in rows}
