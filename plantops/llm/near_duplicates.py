@@ -12,9 +12,9 @@ most pairs; the rest is decided on the full sets. Of a group's links, only those
 that join something new are returned, never all pairs.
 
 Odd input: null and empty texts have an empty set and are linked with nothing.
-Texts of fewer than five words are one shingle. Rows that share an id are one
-node. A row without an id belongs to its class if that has any id, else it has no
-component and stays.
+Texts of fewer than five words are one shingle. Texts that share an id are linked
+with each other. A row without an id belongs to its class if that has any id, else
+it has no component.
 """
 
 from __future__ import annotations
@@ -151,6 +151,15 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, similarity: float) -> Da
             .applyInPandas(compare, "node long, other long"))
 
 
+def _links_by_id(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links ``node, other`` from the classes of each id that has several texts to that id."""
+    texts = sets.where("n_shingles > 0").select("doc_id", "digest")
+    several = (texts.groupBy("doc_id").agg(F.min("digest").alias("_first"), F.max("digest").alias("_last"))
+               .where("_first <> _last").select("doc_id"))
+    return (texts.join(several, "doc_id").distinct().join(classes.select("digest", "node"), "digest")
+            .select("node", F.col("doc_id").alias("other")))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -167,7 +176,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
               .where("other <> _last").drop("_last"))
     candidates = store(components(keys.join(shared, "key").select("node", "other")), "candidates")
     groups = candidates.join(classes.select("node", "n_shingles"), "node")
-    joined = store(components(confirmed_links(docs, groups, similarity)), "components")
+    links = confirmed_links(docs, groups, similarity).unionAll(_links_by_id(sets, classes))
+    joined = store(components(links), "components")
 
     named = classes.select("digest", "node").join(joined, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
@@ -180,9 +190,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
-    """One document of each group of near copies, with all its columns; repeated rows once."""
-    groups = near_duplicate_groups(docs, similarity)
-    gone = groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text"), row)
-    return rows.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "_text"]).select("_row.*")
+    """One row of each group of near copies, with all its columns: that with the least id.
+
+    Rows are told apart by a number of their own, so copies without an id go too, and
+    different texts under one id stay. Texts without words are no copies; they all stay.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    numbered = store(docs.select(F.monotonically_increasing_id().alias("number"), row), "numbered-rows")
+    groups = near_duplicate_groups(numbered.select(F.col("number").alias("doc_id"), "row.text"), similarity)
+    ids = numbered.select("number", F.col("row.doc_id").alias("id"))
+    kept = (groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "number")).alias("least"))
+            .select("least.number"))
+    return numbered.join(kept, "number", "left_semi").select("row.*")

@@ -15,6 +15,7 @@ import corpus_pipeline
 from plantops.llm import licenses, quality_rules, queries
 from plantops.llm.decontaminate import drop_leaked, find_leaks
 from plantops.llm.html_text import main_text
+from plantops.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.conftest import ITEM
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -286,3 +287,12 @@ def test_pipeline_keeps_clean_documents_once(spark, corpus, tables):
     queries.benchmark_leaks, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
+
+
+def test_near_duplicates_are_linked_through_shared_ids(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b), (9, c), (None, c), (None, a), (9, " ")], "doc_id long, text string")
+    found = {(row.doc_id, row.n_shingles): row.component_id for row in near_duplicate_groups(docs).collect() if row.doc_id}
+    assert found == {(3, 36): 3, (5, 36): 3, (7, 36): 3, (9, 36): 9, (9, 0): 9}
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [(3, a), (5, b), (9, " "), (9, c)]
