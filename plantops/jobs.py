@@ -20,7 +20,8 @@ import datetime as dt
 
 from plantops.operators import profile as profiling
 from plantops.plans import (
-    alerts, catalog, changes, cleaning, dashboard, joblogs, questions, refresh, reports, scorecards, supply, trends,
+    alerts, catalog, changes, cleaning, dashboard, joblogs, questions, refresh, relief, reports, scorecards, supply,
+    trends,
 )
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, backtest, utc_now
 from plantops.plans.layers import Layers
@@ -471,6 +472,16 @@ def supplier_failure_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return supply.supplier_failure_reach(_layers(spark, source_dir))
 
 
+def demand_forecast(spark: SparkSession, source_dir: str, first_month=None) -> DataFrame:
+    """The quantity customers will likely order per product in each of three months."""
+    return supply.demand_forecast(_layers(spark, source_dir), first_month)
+
+
+def relieve_overloaded_plants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production hours to move each week from plants over capacity to plants with room."""
+    return relief.relieve_overloaded_plants(_layers(spark, source_dir))
+
+
 def id_repairs(spark: SparkSession, source_dir: str, max_edits: int = 1) -> DataFrame:
     """The master id that each unknown id of the cleaned facts was most likely meant to be."""
     return supply.id_repairs(_layers(spark, source_dir), max_edits)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,43 @@ def supplier_failure_reach(L: Layers) -> DataFrame:
         "plants", "products")
 
 
+def demand_forecast(L: Layers, first_month: dt.date | None = None) -> DataFrame:
+    """The quantity to expect per product in the three months from ``first_month`` (default: after the latest order).
+
+    Two forecasts are mixed by how well each fits the last twelve months: their mean, and
+    the same month a year earlier plus the change in the yearly mean. The second needs
+    two years of orders; it follows trends and seasons, the first withstands chance.
+    """
+    orders = L.silver("production_orders")
+    if first_month is None:
+        first = F.add_months(F.trunc(F.max("date"), "month"), 1)
+    else:
+        first = F.trunc(F.lit(first_month).cast("date"), "month")
+        orders = orders.where(F.col("date") < first)
+    span = orders.agg(first.alias("first"), F.min("date").alias("since")).first()
+    if span.since is None:
+        return L.spark.createDataFrame([], "product_id string, month date, forecast_qty double")
+    first = F.lit(span.first)
+    # Places 0 to 23 are the months before the first one, oldest first.
+    place = 24 - F.months_between(first, F.trunc("date", "month")).cast("int")
+    quantity = F.coalesce(F.col("order_qty"), F.lit(0)).cast("double")
+    months = (orders.where("product_id is not null").groupBy("product_id")
+              .agg(*[F.coalesce(F.sum(F.when(place == m, quantity)), F.lit(0.0)).alias(f"m{m}") for m in range(24)]))
+    total = lambda values: reduce(lambda a, b: a + b, values)
+    earlier, latest = [F.col(f"m{m}") for m in range(12)], [F.col(f"m{m}") for m in range(12, 24)]
+    level = months.withColumns({"mean": total(latest) / 12, "change": (total(latest) - total(earlier)) / 12})
+    fits = level.withColumns({
+        "flat": total([F.pow(now - F.col("mean"), F.lit(2)) for now in latest]),
+        "yearly": total([F.pow(now - before - F.col("change"), F.lit(2)) for before, now in zip(earlier, latest)])})
+    two_years = F.add_months(first, -23) > F.lit(span.since)
+    trust = F.when(two_years, F.coalesce(F.try_divide(
+        F.pow("flat", F.lit(2)), F.pow("flat", F.lit(2)) + F.pow("yearly", F.lit(2))), F.lit(0.0))).otherwise(0.0)
+    expected = lambda ahead: F.greatest(F.lit(0.0), F.col("mean") + trust * (
+        latest[ahead] + F.col("change") - F.col("mean")))
+    return fits.select("product_id", F.inline(F.array(*[F.struct(
+        F.add_months(first, ahead).alias("month"), expected(ahead).alias("forecast_qty")) for ahead in range(3)])))
+
+
 def _shortened(text: Column, edits: int) -> Column:
     """``text`` and all that is left of it when up to ``edits`` characters are deleted."""
     without_one = lambda t: F.transform(F.sequence(F.lit(1), F.length(t)), lambda i: F.concat(

@@ -108,6 +108,14 @@ def work_center_reliability(L: Layers) -> DataFrame:
         F.try_divide(F.col("_span") - F.col("down_min"), F.col("failures") - 1).alias("mtbf_min"))
 
 
+def long_stoppages(events: DataFrame, limit_min: float = 120) -> DataFrame:
+    """Failures of cleaned machine events that last longer than ``limit_min`` minutes."""
+    minutes = (F.col("_to") - F.col("_from")) / MINUTE
+    return failures(events, "plant_id", "work_center_id").where(minutes > limit_min).select(
+        "plant_id", "work_center_id", F.timestamp_micros("_from").alias("started_at"),
+        F.timestamp_micros("_to").alias("ended_at"), minutes.alias("stop_min"), F.col("_stops").alias("stops"))
+
+
 def work_center_survival(L: Layers, hours: tuple[int, ...] = (8, 24, 72, 168, 336, 720)) -> DataFrame:
     """Share of work centers of each asset type that still run so many hours after a repair.
 

@@ -5,6 +5,8 @@
   arrival order, merging each micro-batch by event id.
 * ``oee_stream_aggregate`` does the same and also keeps the daily OEE cells
   current, rewriting only the dates a micro-batch touches.
+* ``stoppage_alerts`` reports work centers that stood still for too long, from
+  the same stream without rows that were loaded too late.
 * ``shipments_upsert`` merges a feed's new loads into silver shipments
   instead of rebuilding the table.
 
@@ -21,6 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantops.plans.trends import long_stoppages
 from plantops.schemas import BRONZE
 from plantops.session import apply_runtime_conf
 from plantops.sources.bronze import read_table
@@ -28,6 +31,9 @@ from plantops.sources.lake import Lake, checkpoint_dir
 from plantops.streaming.upkeep import CurrentVersionStore, batch_rule_counts
 
 
+DAY = 24 * 3600 * 1_000_000  # microseconds
+
+
 def _fingerprint(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
@@ -40,9 +46,10 @@ def _store(spark: SparkSession, lake: Lake, feed: str, name: str, with_oee: bool
 
 def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None = None,
                      with_oee: bool = False, buckets: int = 32, files_per_trigger: int = 1,
-                     name: str | None = None) -> CurrentVersionStore:
+                     name: str | None = None, max_delay_days: int | None = None) -> CurrentVersionStore:
     """Consume every file now in ``landing_dir`` (machine-event loads) and return the store.
 
+    Rows loaded more than ``max_delay_days`` after their event are ignored, if it is given.
     Rule counts of each micro-batch are appended to ``expectation_log``, once even if
     the batch is replayed.
     """
@@ -61,6 +68,9 @@ def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None =
 
     stream = (spark.readStream.schema(BRONZE["machine_events"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+    if max_delay_days is not None:
+        too_late = F.unix_micros("_ingested_at") - F.unix_micros("event_ts") > max_delay_days * DAY
+        stream = stream.where(~F.coalesce(too_late, F.lit(False)))
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{checkpoint_dir(spark)}/streams/{name}")
              .trigger(availableNow=True).start())
@@ -80,6 +90,21 @@ def oee_stream_aggregate(spark: SparkSession, landing_dir: str, lake: Lake | Non
     return run_event_stream(spark, landing_dir, lake, with_oee=True, **options).gold_oee()
 
 
+def stoppage_alerts(spark: SparkSession, landing_dir: str, lake: Lake | None = None, limit_min: float = 120,
+                    max_delay_days: int = 7, **options) -> DataFrame:
+    """Work centers whose joined stops last longer than ``limit_min`` minutes; replaces ``stoppage_alerts``.
+
+    The stream keeps the current version of every event that was loaded in time. Alerts are
+    drawn from these versions, so a correction changes, merges or withdraws them, and
+    restarts or other cuts of the loads make no difference.
+    """
+    lake = lake or Lake(spark)
+    name = options.pop("name", None) or "stoppages"
+    store = run_event_stream(spark, landing_dir, lake, name=f"{name}_{max_delay_days}d",
+                             max_delay_days=max_delay_days, **options)
+    return lake.replace(long_stoppages(store.silver(), limit_min), "stoppage_alerts")
+
+
 def load_groups(feed: DataFrame, period: str = "quarter") -> list[list[str]]:
     """Batch ids of a feed grouped by the calendar ``period`` of their load time, in load order."""
     loads = (feed.groupBy("_source_batch_id").agg(F.min("_ingested_at").alias("t"))
