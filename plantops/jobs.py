@@ -20,8 +20,8 @@ import datetime as dt
 
 from plantops.operators import profile as profiling
 from plantops.plans import (
-    alerts, catalog, changes, cleaning, dashboard, joblogs, questions, refresh, relief, reports, scorecards, supply,
-    trends,
+    alerts, catalog, changes, cleaning, dashboard, history, joblogs, questions, refresh, relief, reports, scorecards,
+    supply, trends,
 )
 from plantops.plans.risk import PREDICTIONS_TABLE, RiskRun, backtest, utc_now
 from plantops.plans.layers import Layers
@@ -590,6 +590,14 @@ def profile_drift(spark: SparkSession, source_dir: str, as_of=None, days_back: i
     return profiling.profile_drift(previous, current)
 
 
+def profile_history(spark: SparkSession, source_dir: str, period: str = "month", lake: Lake | None = None) -> DataFrame:
+    """Profile of every gold column per week, month or quarter, from the stored ``daily_profiles``.
+
+    The summaries are made again only when the feeds have changed.
+    """
+    return history.profile_history(_report_layers(spark, source_dir, lake), period)
+
+
 # -- daily job ---------------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, source_dir: str, as_of=None, model_version: str = "1",

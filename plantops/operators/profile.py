@@ -1,11 +1,9 @@
 """Snapshot profiles of tables and drift between two snapshots.
 
-``profile_table`` computes the counts, nulls, range, mean, sample deviation
-and sketched quartiles of every column in one aggregate pass, and the
-distinct counts in a second pass over ``(column, 64-bit value hash)`` pairs
-that are deduplicated map-side before the shuffle (exact up to hash
-collisions, and without a sketch buffer per column); the wide row is then
-unpivoted into one row per column. ``profile_drift`` compares two snapshots:
+``profile_table`` computes the counts, nulls, range, mean, sample deviation,
+sketched quartiles and sketched distinct counts of every column in one
+aggregate pass, so a task sends one row however many values it has seen; the
+wide row is then unpivoted into one row per column. ``profile_drift`` compares two snapshots:
 the change of each statistic, plus a population stability index per numeric
 column over the previous snapshot's quartile bins.
 """
@@ -14,12 +12,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 # Accuracy of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 1_000
+# Distinct counts are off by 0.8% (standard error) with 2 ** 14 registers.
+DISTINCT_BITS = 14
 STATISTICS = ("row_count", "null_count", "distinct_count", "min", "max", "mean", "stddev",
               "p25", "p50", "p75")
 PSI_FLOOR = 1e-6
@@ -29,6 +29,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
+def distinct_sketch(column: Column) -> Column:
+    """An aggregate: the HyperLogLog sketch of the non-null values of a column of any type."""
+    return F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), F.lit(DISTINCT_BITS))
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: ``table_name, column_name, row_count, null_count, distinct_count,
     min, max, mean, stddev, p25, p50, p75`` (range and moments only for numeric columns)."""
@@ -36,7 +41,8 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
-        aggs += [F.count_if(col.isNull()).alias(f"n{i}")]
+        aggs += [F.count_if(col.isNull()).alias(f"n{i}"),
+                 F.hll_sketch_estimate(distinct_sketch(col)).alias(f"d{i}")]
         if c in numeric:
             x = col.cast("double")
             aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), F.avg(x).alias(f"mu{i}"),
@@ -50,6 +56,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         per_column.append(F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"n{i}").cast("bigint").alias("null_count"),
+            F.col(f"d{i}").alias("distinct_count"),
             (F.col(f"lo{i}") if is_num else null_double).alias("min"),
             (F.col(f"hi{i}") if is_num else null_double).alias("max"),
             (F.col(f"mu{i}") if is_num else null_double).alias("mean"),
@@ -57,23 +64,9 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
             (F.col(f"q{i}")[0] if is_num else null_double).alias("p25"),
             (F.col(f"q{i}")[1] if is_num else null_double).alias("p50"),
             (F.col(f"q{i}")[2] if is_num else null_double).alias("p75")))
-    stats = wide.select("__rows", F.explode(F.array(*per_column)).alias("p"))
-    distinct = distinct_counts(df)
-    return (stats.join(distinct, F.col("p.column_name") == distinct["__column"], "left")
-            .select(F.lit(table_name).alias("table_name"), "p.column_name",
-                    F.col("__rows").cast("bigint").alias("row_count"),
-                    "p.null_count", F.coalesce("__distinct", F.lit(0)).cast("bigint").alias("distinct_count"),
-                    "p.min", "p.max", "p.mean", "p.stddev", "p.p25", "p.p50", "p.p75"))
-
-
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """``(__column, __distinct)``: non-null distinct values per column, from value hashes."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("c"),
-                               F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
-                      for c in df.columns])
-    values = df.select(F.explode(pairs).alias("v")).select("v.c", "v.h").filter(F.col("h").isNotNull())
-    return (values.distinct().groupBy("c")
-            .agg(F.count(F.lit(1)).alias("__distinct")).withColumnRenamed("c", "__column"))
+    return wide.select("__rows", F.inline(F.array(*per_column))).select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("__rows").alias("row_count"),
+        "null_count", "distinct_count", "min", "max", "mean", "stddev", "p25", "p50", "p75")
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
