@@ -2,13 +2,15 @@
 
 A text's set is its distinct five-word shingles. Texts with equal sets are one
 class and take part once. Each class has ``BANDS * ROWS`` minima under universal
-hash functions; classes that agree on a whole band are candidates, and candidates
-that hang together are compared. A pair of similarity 0.85 shares no band with a
-probability of four in ten million; at 0.3 one pair in seventeen shares one.
-
-Comparing happens inside groups of candidates, which are dealt into chunks of
-limited size so that no task holds a large group whole. The signatures rule out
-most pairs; the rest is decided on the full sets. Of a group's links, only those
+hash functions; classes that agree on a whole band share a bucket. A pair of
+similarity 0.85 shares none with a probability of four in ten million; at 0.3 one
+pair in seventeen shares one, so buckets also join texts with little in common.
+Inside each bucket the signatures are compared, and only texts whose signatures are
+near, directly or through others, form a group of candidates. Common passages thus
+don't tie unlike texts together.
+
+The full sets decide inside the groups. Large buckets and groups are dealt into
+chunks of limited size so that no task holds one whole. Of their links, only those
 that join something new are returned, never all pairs.
 
 Odd input: null and empty texts have an empty set and are linked with nothing.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantops.llm import textwords
@@ -62,32 +64,91 @@ def _band_keys(minima: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _floor(similarity: float) -> float:
+    """The share of minima in which signatures agree at least, at this similarity of their sets."""
+    return similarity - SLACK * (similarity * (1 - similarity) / len(_FACTOR)) ** 0.5
+
+
 def text_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands``: what of each text's set the search needs."""
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    """``doc_id, n_shingles, digest, bands, minima``: what of each text's set the search needs.
+
+    ``minima`` has the last byte of each minimum: unlike minima agree in one of 256 cases.
+    """
+    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, minima binary"
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, ends in textwords.blocks(batch.column(1)):
                 words, bounds = textwords.word_hashes(data, ends)
-                counts, digests, bands = [], [], []
+                counts, digests, bands, least = [], [], [], []
                 for a, b in zip(bounds, bounds[1:]):
                     shingles = textwords.shingle_hashes(words[a:b], SHINGLE)
                     counts.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                    bands.append(_band_keys(signature(shingles)) if len(shingles) else None)
+                    minima = signature(shingles) if len(shingles) else None
+                    bands.append(None if minima is None else _band_keys(minima))
+                    least.append(None if minima is None else minima.astype(np.uint8).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+                     pa.array(bands, pa.list_(pa.int64())), pa.array(least, pa.binary())],
+                    ["doc_id", "n_shingles", "digest", "bands", "minima"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, schema)
 
 
+def _deal(rows: DataFrame, chunks: Column) -> DataFrame:
+    """Adds ``chunk, low, high``: rows with equal ``low`` and ``high`` are the two chunks of a group that meet.
+
+    ``chunks`` says into how many a row's group is dealt. Each chunk meets every other one and itself.
+    """
+    dealt = rows.withColumn("_chunks", chunks).withColumn("chunk", F.pmod(F.hash("node"), F.col("_chunks")))
+    meets = F.transform(F.sequence(F.lit(0), F.col("_chunks") - 1), lambda other: F.struct(
+        F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")))
+    return dealt.select(*rows.columns, "chunk", F.inline(meets))
+
+
+def _near_signatures(nodes: np.ndarray, minima: np.ndarray, floor: float) -> Iterator[tuple[int, int]]:
+    """Links that join all signatures which agree in ``floor`` of their minima, also through others."""
+    left = np.arange(len(nodes))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            near = (minima[left] == minima[at]).mean(axis=1) >= floor
+            yield from ((int(nodes[at]), int(nodes[i])) for i in left[near])
+            reached.extend(left[near])
+            left = left[~near]
+
+
+def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
+    """Links ``node, other`` between texts that share a band and have near signatures."""
+    keys = classes.select("node", F.explode("bands").alias("key"))
+    # Near copies share many bands; buckets with the same texts are compared once.
+    buckets = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("least"),
+                                       F.bit_xor(F.xxhash64("node")).alias("members"))
+               .where("texts > 1").groupBy("texts", "least", "members").agg(F.min("key").alias("key")))
+    shared = keys.join(buckets.select("key", "texts"), "key")
+    dealt = _deal(shared, F.ceil(F.col("texts") / CHUNK_TEXTS).cast("int")).join(classes.select("node", "minima"), "node")
+    gathered = dealt.groupBy("key", "low", "high").agg(F.collect_list(F.struct("node", "minima")).alias("texts"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for texts in batch.column(0):
+                nodes, minima = texts.values.flatten()
+                table = np.frombuffer(b"".join(minima.to_pylist()), np.uint8).reshape(len(nodes), -1)
+                links += _near_signatures(nodes.to_numpy(), table, _floor(similarity))
+            node, other = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(other, pa.int64())], ["node", "other"])
+
+    return gathered.select("texts").mapInArrow(compare, "node long, other long")
+
+
 def _links_within(ids: np.ndarray, chunk: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple]:
     """Links that join the texts of a group; between two chunks, only pairs across them."""
     minima = np.stack([signature(s) for s in sets])
     size = np.array([len(s) for s in sets])
-    floor = similarity - SLACK * (similarity * (1 - similarity) / minima.shape[1]) ** 0.5
+    floor = _floor(similarity)
     two = chunk.min() != chunk.max()
     pairs = []
     for i in range(len(ids) - 1):
@@ -128,11 +189,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, similarity: float) -> Da
     sizes = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK_TEXTS, F.sum("n_shingles") / CHUNK_SHINGLES))
         .cast("int").alias("chunks"))
-    dealt = groups.join(sizes, "component").withColumn("chunk", F.pmod(F.hash("node"), F.col("chunks")))
-    # Each chunk meets every other one, and itself if it is the only one or comes first in the pair.
-    meets = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
-        F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high")))
-    dealt = dealt.select("node", "component", "chunk", F.inline(meets))
+    dealt = _deal(groups.join(sizes, "component"), F.col("chunks")).select("node", "component", "chunk", "low", "high")
 
     def compare(table: pd.DataFrame) -> pd.DataFrame:
         sets = []
@@ -169,12 +226,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
     """
     sets = store(text_sets(docs), "text-sets")
     classes = store(sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")).where("node is not null"), "text-classes")
+        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("minima").alias("minima"))
+        .where("node is not null"), "text-classes")
 
-    keys = classes.select("node", F.explode("bands").alias("key"))
-    shared = (keys.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("_last"))
-              .where("other <> _last").drop("_last"))
-    candidates = store(components(keys.join(shared, "key").select("node", "other")), "candidates")
+    candidates = store(components(candidate_links(classes, similarity)), "candidates")
     groups = candidates.join(classes.select("node", "n_shingles"), "node")
     links = confirmed_links(docs, groups, similarity).unionAll(_links_by_id(sets, classes))
     joined = store(components(links), "components")

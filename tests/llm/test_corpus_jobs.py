@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from plantops.llm import licenses, quality_rules, queries
+from plantops.llm import licenses, near_duplicates, quality_rules, queries
 from plantops.llm.decontaminate import drop_leaked, find_leaks
 from plantops.llm.html_text import main_text
 from plantops.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -296,3 +296,27 @@ def test_near_duplicates_are_linked_through_shared_ids(spark):
     assert found == {(3, 36): 3, (5, 36): 3, (7, 36): 3, (9, 36): 9, (9, 0): 9}
     kept = drop_near_duplicates(docs).collect()
     assert sorted((row.doc_id, row.text) for row in kept) == [(3, a), (5, b), (9, " "), (9, c)]
+
+
+def test_near_duplicates_in_large_buckets_match_all_pairs(spark, monkeypatch):
+    # Made-up words: all texts share a passage of half their length; copies differ in 0 to 12 words.
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 7)
+    passage = [f"common{i}" for i in range(100)]
+    texts = []
+    for original in range(12):
+        words = passage + [f"own{original}x{i}" for i in range(100)]
+        for copy in range(5):
+            texts.append([f"new{copy}" if i % 17 == 5 and i < 17 * 3 * copy else word for i, word in enumerate(words)])
+    sets = [{tuple(words[i:i + 5]) for i in range(196)} for words in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_duplicate_groups(docs).collect()}
+    assert 12 < len(set(component)) < 60 and found == dict(enumerate(component))
+    classes = near_duplicates.text_sets(docs).withColumnRenamed("doc_id", "node")
+    links = near_duplicates.candidate_links(classes, 0.85).collect()
+    assert links and all(row.node // 5 == row.other // 5 for row in links)
