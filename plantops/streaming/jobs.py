@@ -4,14 +4,14 @@
   from a landing folder read as a file stream, one file per trigger in
   arrival order, merging each micro-batch by event id.
 * ``oee_stream_aggregate`` does the same and also keeps the daily OEE cells
-  current, rewriting only the dates a micro-batch touches.
+  current, adding only what a micro-batch changes.
 * ``stoppage_alerts`` reports work centers that stood still for too long, from
   the same stream without rows that were loaded too late.
 * ``shipments_upsert`` merges a feed's new loads into silver shipments
   instead of rebuilding the table.
 
 Progress lives in the stream checkpoint (under ``spark.checkpoint.dir``)
-and in the store's own commit log, so a stopped job resumes where it left
+and in the store's own parts, so a stopped job resumes where it left
 off with no row lost or doubled.
 """
 
@@ -38,14 +38,12 @@ def _fingerprint(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
-def _store(spark: SparkSession, lake: Lake, feed: str, name: str, with_oee: bool,
-           buckets: int) -> CurrentVersionStore:
-    return CurrentVersionStore(spark, lake.path(f"_incremental/{name}"), feed, BRONZE[feed],
-                               buckets=buckets, with_oee=with_oee)
+def _store(spark: SparkSession, lake: Lake, feed: str, name: str, with_oee: bool) -> CurrentVersionStore:
+    return CurrentVersionStore(spark, lake.path(f"_current_versions/{name}"), feed, BRONZE[feed], with_oee=with_oee)
 
 
 def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None = None,
-                     with_oee: bool = False, buckets: int = 32, files_per_trigger: int = 1,
+                     with_oee: bool = False, files_per_trigger: int = 1,
                      name: str | None = None, max_delay_days: int | None = None) -> CurrentVersionStore:
     """Consume every file now in ``landing_dir`` (machine-event loads) and return the store.
 
@@ -58,7 +56,7 @@ def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None =
     name = name or f"machine_events_{'oee' if with_oee else 'silver'}"
     # The store and the stream's progress belong to one landing folder and one lake.
     name = f"{name}_{_fingerprint(landing_dir + '|' + lake.path(''))}"
-    store = _store(spark, lake, "machine_events", name, with_oee, buckets)
+    store = _store(spark, lake, "machine_events", name, with_oee)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch_rule_counts(batch, "machine_events").withColumn(
@@ -72,7 +70,7 @@ def run_event_stream(spark: SparkSession, landing_dir: str, lake: Lake | None =
         too_late = F.unix_micros("_ingested_at") - F.unix_micros("event_ts") > max_delay_days * DAY
         stream = stream.where(~F.coalesce(too_late, F.lit(False)))
     query = (stream.writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", f"{checkpoint_dir(spark)}/streams/{name}")
+             .option("checkpointLocation", f"{checkpoint_dir(spark)}/event_streams/{name}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return store
@@ -115,8 +113,7 @@ def load_groups(feed: DataFrame, period: str = "quarter") -> list[list[str]]:
     return [groups[p] for p in sorted(groups)]
 
 
-def shipments_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None,
-                     buckets: int = 32) -> DataFrame:
+def shipments_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the shipment feed's new loads into silver by shipment id.
 
     A table lists the loads merged so far with their row counts and a hash of their
@@ -128,7 +125,7 @@ def shipments_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = N
     lake = lake or Lake(spark)
     feed = read_table(spark, source_dir, "shipments")
     name = f"shipments_{_fingerprint(source_dir)}"
-    merged = f"merged_loads_{name}"
+    merged = f"upserted_loads_{name}"
     # Hashes skip nulls, so where they stand is hashed too.
     row_hash = F.xxhash64(*feed.columns, *[F.isnull(c) for c in feed.columns]).cast("decimal(20,0)")
     loads = feed.groupBy(F.col("_source_batch_id").alias("load")).agg(
@@ -144,7 +141,7 @@ def shipments_upsert(spark: SparkSession, source_dir: str, lake: Lake | None = N
     if current:
         loads = loads.join(known, same, "left_anti")
     version = current.store if current else uuid.uuid4().hex
-    store = _store(spark, lake, "shipments", f"{name}_{version}", False, buckets)
+    store = _store(spark, lake, "shipments", f"{name}_{version}", False)
     new = feed.join(loads, F.col("_source_batch_id").eqNullSafe(F.col("load")), "left_semi")
     store.apply(new, uuid.uuid4().hex)
     (lake.append if current else lake.replace)(loads.withColumn("store", F.lit(version)), merged)

@@ -2,61 +2,45 @@
 
 ``CurrentVersionStore`` keeps, per key, the current version of a re-sent
 feed, including versions whose date is null (they remove the key from
-silver but still outrank older versions that arrive late). The store is a
-Parquet folder partitioned by a hash bucket of the key, so a batch rewrites
-only the buckets its keys fall in.
-
-Applying a batch is staged and idempotent:
-
-1. the batch is merged with the stored rows of its buckets (latest load
-   wins, ties by the other columns, exactly as the batch cleaning does) and
-   the merged buckets, plus any updated OEE partitions, are written to a
-   staging folder for that batch id;
-2. the staged partitions replace the live ones (dynamic partition overwrite);
-3. the batch id is recorded as done.
-
-A batch replayed after a stop at any point either finds itself done, or
-re-installs the same staged output, so no row is lost or doubled. Because
-the merge keeps the latest version, applying a batch twice, or batches out
-of load order, gives the same store.
-
-The OEE cells are maintained by signed deltas: a new version adds its
-contribution to its cell, the version it replaces subtracts its own (so an
-event whose keys changed moves between cells). Each sum carries a count of
-non-null terms, so "null when every term is null" survives retractions.
-Only the month partitions of touched cells are rewritten; a cell whose
-events all moved away stays stored with a zero count and is hidden on read.
+silver but still outrank older versions that arrive late).
+
+Each batch adds a part of about its own size: its latest version per key, and
+what it changes in the OEE cells. Readers take the latest version over all parts
+(ties by the other columns, exactly as the batch cleaning does) and add up the
+cells' changes. No part is ever changed, so a reader keeps what it has opened. Once
+the newer parts have grown as large as the largest one, all are merged into a new
+generation, which readers use from then on; a row is thus rewritten a few times only.
+Older generations stay until the storage's own retention removes them.
+
+A part counts from the moment its last file is written. A batch replayed after a
+stop at any point either finds its part complete or writes it anew elsewhere, so no
+row is lost or doubled. Applying a batch twice, or batches out of load order, gives
+the same store. One job at a time may write to a store.
+
+OEE changes are signed sums: a new version adds its contribution to its cell, the
+version it replaces subtracts its own (so an event whose keys changed moves between
+cells). Each sum carries a count of non-null terms, so "null when every term is null"
+survives retractions. A cell whose events all moved away is hidden on read.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from plantops.operators.dedupe import latest_per_key
 from plantops.operators.gold import OEE_KEYS, finish_oee
 from plantops.operators.quality import rule_counts
 from plantops.operators.silver import SPECS, cast_columns
 
-BUCKET = "__bucket"
-MONTH = "__month"   # OEE cells are stored by month of their date
-OEE_CELLS = ("plant_id string, work_center_id string, product_id string, date date, total_sum bigint, "
-             "total_n bigint, down_sum bigint, down_n bigint, thr_sum bigint, thr_n bigint, "
-             "downtime_events bigint, event_count bigint, __month date")
 OEE_PARTS = ("total_sum", "total_n", "down_sum", "down_n", "thr_sum", "thr_n", "downtime_events", "event_count")
-COMMITS = "batch_id string, phase string"
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys])
-    joined = left.join(renamed, cond, how)
-    return joined.select(*[F.coalesce(left[k], renamed[f"__r_{k}"]).alias(k) for k in keys],
-                         *[c for c in joined.columns if c not in keys and not c.startswith("__r_")])
+OEE_CELLS = ("plant_id string, work_center_id string, product_id string, date date, "
+             + ", ".join(f"{part} bigint" for part in OEE_PARTS))
+# Fewer parts than this aren't worth merging.
+MIN_PARTS = 8
 
 
 def oee_contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -93,37 +77,48 @@ def publish_oee(cells: DataFrame) -> DataFrame:
     return finish_oee(live)
 
 
+def sum_cells(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*OEE_KEYS).agg(*[F.sum(part).alias(part) for part in OEE_PARTS])
+
+
 class CurrentVersionStore:
-    def __init__(self, spark: SparkSession, root: str, feed: str, schema: StructType,
-                 buckets: int = 32, with_oee: bool = False):
+    def __init__(self, spark: SparkSession, root: str, feed: str, schema: StructType, with_oee: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = SPECS[feed]
-        self.key = self.spec.key
         self.schema = schema
-        self.buckets = buckets
         self.with_oee = with_oee
-        self.state_path = f"{self.root}/current"
-        self.oee_path = f"{self.root}/oee_cells"
-        self.commits_path = f"{self.root}/_commits"
-        # Create the folders once (appending no rows), so reads never probe missing paths.
-        self._empty(self._state_schema()).write.mode("append").partitionBy(BUCKET).parquet(self.state_path)
-        self._empty(COMMITS).write.mode("append").parquet(self.commits_path)
-        if with_oee:
-            self._empty(OEE_CELLS).write.mode("append").partitionBy(MONTH).parquet(self.oee_path)
 
-    # -- reading --------------------------------------------------------
-    def _empty(self, schema) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+    # -- parts ----------------------------------------------------------
+    def _path(self, path: str):
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _complete(self, pattern: str) -> list[str]:
+        """Completely written parts; the OEE changes, if there are any, are written last."""
+        path, files = self._path(f"{self.root}/{pattern}/*/{'oee' if self.with_oee else 'rows'}/_SUCCESS")
+        return sorted(f.getPath().getParent().getParent().toString() for f in files.globStatus(path) or [])
+
+    def _generation(self) -> int:
+        merged = self._complete("generation-*/merged")
+        return max((int(part.rsplit("/", 3)[1].removeprefix("generation-")) for part in merged), default=0)
+
+    def _parts(self) -> list[str]:
+        return self._complete(f"generation-{self._generation()}/*")
 
-    def _read(self, path: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+    def _size(self, part: str) -> int:
+        path, files = self._path(f"{part}/rows")
+        return files.getContentSummary(path).getLength()
 
-    def _state_schema(self) -> StructType:
-        return StructType(list(self.schema.fields) + [StructField(BUCKET, IntegerType())])
+    def _read(self, parts: list[str], kind: str) -> DataFrame:
+        schema = self.schema if kind == "rows" else OEE_CELLS
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{part}/{kind}" for part in parts])
 
+    # -- reading --------------------------------------------------------
     def current(self) -> DataFrame:
-        return self._read(self.state_path, self._state_schema()).select(*self.schema.fieldNames())
+        return latest_per_key(self._read(self._parts(), "rows"), self.spec.key)
 
     def silver(self) -> DataFrame:
         """The silver table: dated current versions with typed measures."""
@@ -131,94 +126,42 @@ class CurrentVersionStore:
         types.update({c: "double" for c in self.spec.double_columns})
         return cast_columns(self.current().filter(F.col("date").isNotNull()), types)
 
-    def oee_cells(self) -> DataFrame:
-        return self._read(self.oee_path, OEE_CELLS)
-
     def gold_oee(self) -> DataFrame:
-        return publish_oee(self.oee_cells())
-
-    def _done(self) -> set[tuple[str, str]]:
-        log = self._read(self.commits_path, COMMITS)
-        return {(r["batch_id"], r["phase"]) for r in log.collect()}
-
-    def _commit(self, batch_id: str, phase: str) -> None:
-        self.spark.createDataFrame([(batch_id, phase)], COMMITS).coalesce(1).write.mode("append") \
-            .parquet(self.commits_path)
+        return publish_oee(sum_cells(self._read(self._parts(), "oee")))
 
     # -- merging --------------------------------------------------------
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Merge one batch of raw rows (idempotent, restartable)."""
-        done = self._done()
-        if (batch_id, "done") in done:
+        if self._complete(f"generation-*/batch-{batch_id}"):
             return
-        stage = f"{self.root}/_staging/{batch_id}"
-        if (batch_id, "staged") not in done:
-            if not self._stage(batch, stage):
-                self._commit(batch_id, "done")
-                return
-            self._commit(batch_id, "staged")
-        staged_state = self._read(f"{stage}/current", self._state_schema())
-        (staged_state.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.state_path))
-        if self.with_oee:
-            staged_oee = self._read(f"{stage}/oee_cells", OEE_CELLS)
-            (staged_oee.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(MONTH).parquet(self.oee_path))
-        self._commit(batch_id, "done")
-
-    def _stage(self, batch: DataFrame, stage: str) -> bool:
-        """Write the merged buckets (and OEE partitions) of ``batch``; False when it is empty."""
-        columns = self.schema.fieldNames()
-        incoming = latest_per_key(batch.select(*columns), self.key).withColumn(BUCKET, self._bucket())
-        incoming = incoming.cache()
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            incoming.unpersist()
-            return False
-        stored = self._read(self.state_path, self._state_schema())
-        existing = stored.filter(F.col(BUCKET).isin(touched))
-        merged = latest_per_key(existing.unionByName(incoming), self.key)
-        # One task per bucket and per date below: each partition is written as one file.
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/current")
+        part = f"{self.root}/generation-{self._generation()}/batch-{batch_id}/{uuid.uuid4().hex}"
+        latest_per_key(batch.select(*self.schema.fieldNames()), self.spec.key).write.parquet(f"{part}/rows")
         if self.with_oee:
-            self._stage_oee(existing, incoming, f"{stage}/current", stage)
-        incoming.unpersist()
-        return True
-
-    def _stage_oee(self, existing: DataFrame, incoming: DataFrame, merged_path: str, stage: str) -> None:
-        key = self.key
-        columns = self.schema.fieldNames()
-        merged = self._read(merged_path, self._state_schema()).select(*columns)
-        keys_in = incoming.select(key)
-        old = existing.select(*columns).join(keys_in, key, "left_semi")
-        new = merged.join(keys_in, key, "left_semi")
-        ver = F.struct(*[F.col(c) for c in columns])
-        # Keys whose current version changed: retract the old version, add the new one.
-        pair = (new.select(key, ver.alias("__new"))
-                .join(old.select(key, ver.alias("__old")), key, "left")
-                .filter(~F.col("__old").eqNullSafe(F.col("__new"))))
-        added = pair.select("__new.*")
-        retracted = pair.filter(F.col("__old").isNotNull()).select("__old.*")
-        delta = oee_contributions(added, 1).unionByName(oee_contributions(retracted, -1))
-        delta = delta.groupBy(*OEE_KEYS).agg(*[F.sum(p).alias(p) for p in OEE_PARTS]).cache()
-        months = [r[MONTH] for r in delta.select(F.trunc("date", "month").alias(MONTH)).distinct().collect()]
-        if not months:
-            # Nothing moved: stage an empty set of cells, so installing it changes nothing.
-            self._empty(OEE_CELLS).write.mode("overwrite").partitionBy(MONTH).parquet(f"{stage}/oee_cells")
-            delta.unpersist()
+            self._oee_changes(self._read([part], "rows")).write.parquet(f"{part}/oee")
+        self._merge_parts()
+
+    def _oee_changes(self, incoming: DataFrame) -> DataFrame:
+        """What ``incoming`` changes in the cells; versions that stay current cancel out."""
+        key = self.spec.key
+        touched = incoming.select(F.col(key).alias("__key"))
+        old = latest_per_key(self._read(self._parts(), "rows").join(
+            touched, F.col(key).eqNullSafe(F.col("__key")), "left_semi"), key)
+        new = latest_per_key(old.unionByName(incoming), key)
+        changes = sum_cells(oee_contributions(new, 1).unionByName(oee_contributions(old, -1)))
+        return changes.where(" or ".join(f"{part} <> 0" for part in OEE_PARTS))
+
+    def _merge_parts(self) -> None:
+        """Start a new generation if the parts beside the largest one have grown as large."""
+        parts = self._parts()
+        if len(parts) < MIN_PARTS:
             return
-        stored = self.oee_cells().filter(F.col(MONTH).isin(months))
-        combined = _null_safe_join(stored, delta.select(*OEE_KEYS, *[F.col(p).alias(f"d_{p}") for p in OEE_PARTS]),
-                                   OEE_KEYS, "full_outer")
-        updated = combined.select(*OEE_KEYS, *[
-            (F.coalesce(F.col(p), F.lit(0)) + F.coalesce(F.col(f"d_{p}"), F.lit(0))).cast("bigint").alias(p)
-            for p in OEE_PARTS])
-        updated = updated.withColumn(MONTH, F.trunc("date", "month"))
-        updated.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(f"{stage}/oee_cells")
-        delta.unpersist()
+        sizes = [self._size(part) for part in parts]
+        if sum(sizes) < 2 * max(sizes):
+            return
+        merged = f"{self.root}/generation-{self._generation() + 1}/merged/{uuid.uuid4().hex}"
+        latest_per_key(self._read(parts, "rows"), self.spec.key).write.parquet(f"{merged}/rows")
+        if self.with_oee:
+            sum_cells(self._read(parts, "oee")).write.parquet(f"{merged}/oee")
 
 
 def batch_rule_counts(batch: DataFrame, feed: str) -> DataFrame:

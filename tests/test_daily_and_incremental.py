@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantops.operators.gold import gold_plant_oee
+from plantops.operators.silver import SPECS, clean_feed
 from plantops.plans.layers import Layers
 from plantops.plans.refresh import PROGRESS_TABLE, daily_refresh
 from plantops.schemas import BRONZE, DIMENSIONS
@@ -47,10 +51,10 @@ def test_daily_refresh_resumed_after_a_stop_matches_a_full_run(spark, sf_tiny):
     layers = Layers(spark, sf_tiny)
     original = stopped.replace
 
-    def stop_at_gold(df, name):
+    def stop_at_gold(df, name, made_from=None):
         if name == "gold_plant_margin":
             raise RuntimeError("stopped")
-        return original(df, name)
+        return original(df, name, made_from)
 
     stopped.replace = stop_at_gold
     try:
@@ -124,7 +128,7 @@ def test_out_of_order_and_repeated_batches_give_the_same_store(spark, sf_tiny):
     feed = read_table(spark, sf_tiny, "machine_events")
     groups = load_groups(feed, "quarter")
     store = CurrentVersionStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "machine_events",
-                                BRONZE["machine_events"], buckets=4, with_oee=True)
+                                BRONZE["machine_events"], with_oee=True)
     for i, ids in reversed(list(enumerate(groups))):
         store.apply(feed.filter(F.col("_source_batch_id").isin(ids)), f"g{i}")
     store.apply(feed.filter(F.col("_source_batch_id").isin(groups[0])), "g0")
@@ -134,6 +138,30 @@ def test_out_of_order_and_repeated_batches_give_the_same_store(spark, sf_tiny):
     assert same_rows(store.gold_oee(), L.gold("gold_plant_oee"))
 
 
+def test_small_batches_add_small_parts_and_leave_readers_alone(spark, sf_odd):
+    feed = read_table(spark, sf_odd, "machine_events")
+    slices = [feed.where(F.pmod(F.hash(*feed.columns), F.lit(20)) == i) for i in range(20)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = CurrentVersionStore(spark, root, "machine_events", BRONZE["machine_events"], with_oee=True)
+    assert store.silver().count() == store.gold_oee().count() == 0
+    store.apply(reduce(DataFrame.unionAll, slices[9:]), "first")
+    opened, rows = store.silver(), store.silver().collect()
+    for i, batch in enumerate(slices[:9]):
+        before = set(store._parts())
+        store.apply(batch, str(i))
+        if i == 2:
+            (added,) = set(store._parts()) - before
+            assert store._read([added], "rows").count() <= batch.count() < len(rows)
+    for i in range(9, 12):  # the same rows again, until the parts are merged
+        store.apply(feed, str(i))
+    assert store._generation() > 0 and sorted(map(str, opened.collect())) == sorted(map(str, rows))
+    # A part without its last file, as after a stop, doesn't count.
+    feed.limit(5).write.parquet(f"{root}/generation-{store._generation()}/batch-stopped/x/rows")
+    current = clean_feed(feed, SPECS["machine_events"])
+    assert same_rows(store.silver(), current)
+    assert same_rows(store.gold_oee(), gold_plant_oee(current))
+
+
 def test_stream_resumes_after_a_stop(spark, sf_tiny):
     lake = fresh_lake(spark)
     feed = read_table(spark, sf_tiny, "machine_events")

@@ -110,7 +110,7 @@ def test_stoppage_alerts_do_not_depend_on_restarts(spark, sf_tiny):
     landing = lake.path("landing")
     for ids in groups:
         feed.where(F.col("_source_batch_id").isin(ids)).coalesce(1).write.mode("append").parquet(landing)
-        alerts = stoppage_alerts(spark, landing, lake, buckets=4)
+        alerts = stoppage_alerts(spark, landing, lake)
 
     latest = {}
     for r in feed.collect():
