@@ -2,7 +2,8 @@
 
 A page becomes a tree of elements. Scripts, styles, forms and elements that name
 themselves as menus, adverts, notices or comments are no content, unless the name
-can't be meant so, as they hold the page's article or most of its text. For the rest, an
+can't be meant so, as they hold the page's article or most of its text. The page's header
+is no content either, but an article's own header is. For the rest, an
 element's density is its characters per tag, lowered by the share of characters
 inside links. The sum of its children's densities tells how much of the page's
 text an element holds directly; the element with the largest sum is the core of
@@ -71,12 +72,21 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.order = [Element("document", None, False)]
         self.at = self.order[0]
+        self.open = Counter()
+
+    def _leave(self, node: Element) -> None:
+        """Closes ``node``, which is open, and all that is open inside it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close(self, tags: tuple, bounds: tuple = ()) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent is not None and node.tag not in bounds:
             if node.tag in tags:
-                self.at = node.parent
+                self._leave(node)
                 return
             node = node.parent
 
@@ -91,16 +101,21 @@ class _Builder(HTMLParser):
         aside = pattern.search(named) if named and tag not in ("html", "body", "main") else None
         name = aside[1].lower() if aside else "form" if tag == "form" else ""
         hidden = any(name == "hidden" for name, _ in attrs)
-        node = Element(tag, self.at, tag in EXCLUDED or hidden or self.at.excluded, name)
+        # An article's own header has its title and lead.
+        titled = tag == "header" and any(self.open[article] for article in ARTICLES)
+        if titled and name == "header":
+            name = ""
+        node = Element(tag, self.at, tag in EXCLUDED and not titled or hidden or self.at.excluded, name)
         self.at.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.at.tag == tag and tag in ("svg", "path", "iframe"):
-            self.at = self.at.parent
+            self._leave(self.at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:

@@ -7,8 +7,9 @@ text writer, so any file system that Spark reaches will do, and read back as a
 stream of lines, so a record's size is the most that is held at a time.
 
 Odd input: a null payload is an empty one and still a record; null ids and urls
-are written as such and read back as null. Repeated ids give one record a row;
-a repeated row becomes a revisit of its own id only if another id has the payload.
+are written as such and read back as null. A page without an id revisits one with an
+id if there is any with its payload. Repeated ids give one record a row; where the
+original's row is repeated, each of its records holds the payload.
 Line breaks, spaces and control characters in urls are percent-encoded.
 """
 
@@ -53,10 +54,10 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     data = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.withColumns({"_sha1": F.sha1(data), "payload_bytes": F.octet_length(data).cast("long")})
     originals = (hashed.where(F.col("payload_bytes") >= min_bytes).groupBy("_sha1")
-                 .agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("_first"))
-                 .where("refers_to <> _first").drop("_first"))
+                 .agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_pages"))
+                 .where("_pages > 1").drop("_pages"))
     return (hashed.join(originals, "_sha1", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") != F.col("refers_to"), F.col("refers_to")))
+            .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("refers_to")), F.col("refers_to")))
             .withColumn("payload_digest", base32(F.col("_sha1"))).drop("_sha1"))
 
 

@@ -6,13 +6,14 @@ import base64
 import hashlib
 import math
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 import corpus_pipeline
-from plantops.llm import licenses, near_duplicates, quality_rules, queries
+from plantops.llm import licenses, near_duplicates, quality_rules, queries, warc
 from plantops.llm.decontaminate import drop_leaked, find_leaks
 from plantops.llm.html_text import main_text
 from plantops.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -208,6 +209,18 @@ def test_archives_return_every_page(spark, corpus, tables):
             ("response", None) if row.page_id == original else ("revisit", original))
 
 
+def test_pages_without_an_id_revisit_the_one_that_has_one(spark, tmp_path):
+    rows = [(None, "a"), (5, "a"), (None, "a"), (3, "a"), (None, "b"), (7, "c")]
+    pages = spark.createDataFrame([(page_id, "http://host", html) for page_id, html in rows],
+                                  "page_id long, url string, html string")
+    warc.write_archives(warc.resolve_revisits(pages), f"{tmp_path}/archives")
+    found = [(row.page_id, row.record_type, row.refers_to, row.payload and bytes(row.payload).decode())
+             for row in warc.read_archives(spark, f"{tmp_path}/archives").collect()]
+    assert sorted(found, key=str) == sorted([
+        (None, "revisit", 5, None), (5, "response", None, "a"), (None, "revisit", 5, None), (3, "revisit", 5, None),
+        (None, "response", None, "b"), (7, "response", None, "c")], key=str)
+
+
 def test_page_texts_hold_the_article_alone(spark, corpus, tables):
     rows = {row.page_id: row for row in queries.page_texts(spark, corpus).collect()}
     assert rows[0].text == "Rain & wind\nIt rained for nine days,\nthen it stopped."
@@ -228,6 +241,19 @@ def test_page_text_keeps_all_blocks_of_a_split_article():
     assert firsts(parts) == ["a", "b", "Last"]
 
 
+def test_page_text_keeps_the_header_of_an_article():
+    # A made-up page.
+    page = ("<body><header><h1>The Daily Site</h1></header><article><header class='entry-header'><h1>Title</h1><p>Lead</p>"
+            f"</header><p>{'word ' * 60}</p><footer>Tags</footer></article></body>")
+    assert main_text(page) == "\n".join(["Title", "Lead", " ".join(["word"] * 60)])
+
+
+def test_stray_end_tags_take_no_time():
+    started = time.process_time()
+    assert main_text("<div>" * 20_000 + "deep" + "</section></p>" * 50_000) == "deep"
+    assert time.process_time() - started < 5
+
+
 def test_page_text_survives_wrappers_named_like_side_parts():
     # Made-up pages.
     text, side = f"<p>{'word ' * 60}</p>", "<div class='sidebar'><p>Also on this site</p></div>"
