@@ -1,9 +1,10 @@
 """Word sequences that occur together far more often than their parts would by chance.
 
-Only the longest windows are counted: each word with the words that follow it in
-its piece of text, padded with ``END`` where the piece is over. Every shorter phrase
-begins a window wherever it stands, so its count is the sum over the windows that
-begin with it, which one ROLLUP over the window's columns gives for all lengths.
+Single words and the longest windows are counted: each word with the words that
+follow it in its piece of text, padded with ``END`` where the piece is over. Every
+shorter phrase begins a window wherever it stands, so its count is the sum over the
+windows that begin with it. Windows that begin with the same two words go to the same
+of many buckets, as blocks of numbers, and each bucket is sorted and counted by itself.
 
 Words travel as 64-bit hashes; the words of the phrases that are returned are looked
 up in the texts at the end. Two words share a hash with a probability of one in a
@@ -32,6 +33,9 @@ END = 0
 # So many windows are combined at a time before they leave a task.
 CHUNK_WINDOWS = 1 << 20
 
+# Phrases are counted in 2 ** BUCKET_BITS buckets, which keeps each small in large corpora.
+BUCKET_BITS = 11
+
 # Each language's phrases are ranked in so many parts before the best of the parts are.
 RANK_PARTS = 64
 
@@ -56,39 +60,54 @@ def _windows(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[list[np.nda
     return columns, text
 
 
-def _combined(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Equal windows made one, and how many there were.
+def _packed(columns: list[np.ndarray]) -> tuple[np.ndarray, list[bytes]]:
+    """Equal phrases made one and counted, as one block of numbers for each bucket; and the buckets.
 
-    They are ordered by parts of their words, which brings equal ones together and
-    lets the shuffle compress well. Where other windows come between equal ones,
-    both stay; they are added up later.
+    A block has a row for each word's hash and one for the counts. Phrases that begin
+    with the same two words share a bucket.
     """
-    bits = 64 // len(columns)
-    key = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        key = (key << np.uint64(bits)) | (column >> np.uint64(64 - bits))
-    order = np.argsort(key)
+    def mixed(words: list[np.ndarray]) -> np.ndarray:
+        key = np.zeros(len(words[0]), np.uint64)
+        for column in words:
+            key = textwords.mix(key + column)
+        return key
+
+    low = np.uint64(64 - BUCKET_BITS)
+    # Where other phrases come between equal ones, both stay; they are added up later.
+    order = np.argsort(mixed(columns[:2]) >> low << low | mixed(columns) >> np.uint64(BUCKET_BITS))
     columns = [column[order] for column in columns]
-    new = np.ones(len(key), bool)
+    first = _firsts(columns)
+    columns = [column[first] for column in columns]
+    table = np.stack([*columns, np.diff(first, append=len(order)).astype(np.uint64)])
+    bucket = (mixed(columns[:2]) >> low).astype(np.int32)
+    begin = _firsts([bucket])
+    return bucket[begin], [block.tobytes() for block in np.split(table, begin[1:], axis=1)]
+
+
+def _firsts(columns: list[np.ndarray]) -> np.ndarray:
+    """Where rows begin that differ from the one before."""
+    new = np.ones(len(columns[0]), bool)
     new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    first = np.flatnonzero(new)
-    return [column[first] for column in columns], np.diff(first, append=len(key))
+    return np.flatnonzero(new)
 
 
 def count_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``lang, w0 .. , n``: the windows of ``size`` words, partly combined."""
-    names = [f"w{i}" for i in range(size)]
-
+    """``bucket, lang, width, block``: the words and the windows of ``size`` words, partly combined."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[list[np.ndarray]]] = {}
         held = 0
 
         def release() -> Iterator[pa.RecordBatch]:
             for lang, parts in waiting.items():
-                columns, n = _combined([np.concatenate(column) for column in zip(*parts)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(lang, pa.string()), len(n)), *[pa.array(c.view(np.int64)) for c in columns],
-                     pa.array(n.astype(np.int64))], ["lang", *names, "n"])
+                columns = [np.concatenate(column) for column in zip(*parts)]
+                phrases = columns[1] != END
+                for chosen in (columns[:1], [column[phrases] for column in columns]):
+                    if len(chosen[0]):
+                        buckets, blocks = _packed(chosen)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(buckets), pa.repeat(pa.scalar(lang, pa.string()), len(blocks)),
+                             pa.repeat(pa.scalar(len(chosen), pa.int32()), len(blocks)), pa.array(blocks, pa.binary())],
+                            ["bucket", "lang", "width", "block"])
             waiting.clear()
 
         for batch in batches:
@@ -106,32 +125,42 @@ def count_windows(docs: DataFrame, size: int) -> DataFrame:
                     held = 0
         yield from release()
 
-    schema = f"lang string, {', '.join(f'{name} long' for name in names)}, n long"
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(windows, schema)
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
+        windows, "bucket int, lang string, width int, block binary")
 
 
 def phrase_counts(docs: DataFrame, size: int, min_count: int) -> DataFrame:
     """``lang, words, n`` of all phrases up to ``size`` words that occur ``min_count`` times or more.
 
-    ``words`` has the hashes of the phrase's words; the empty phrase counts all words
-    of a language, however few.
+    ``words`` has the hashes of the phrase's words. The empty phrase counts all words of
+    a language, however few; it has several rows, to be added up.
     """
-    names = [f"w{i}" for i in range(size)]
-    beginning = names[:-1]
-    # Windows that begin alike come together, so their sums need no further shuffle. Of
-    # rare beginnings, only what they add to shorter ones goes on.
-    longest = (count_windows(docs, size).repartition("lang", *beginning)
-               .groupBy("lang", *names).agg(F.sum("n").alias("n")))
-    begun = longest.groupBy("lang", *beginning).agg(F.sum("n").alias("n"))
-    often = F.when(F.col("n") >= min_count, F.col(beginning[-1])).otherwise(F.lit(END))
-    shorter = (begun.withColumn(beginning[-1], often).rollup("lang", *beginning)
-               .agg(F.sum("n").alias("n"), F.grouping_id().alias("_away")))
-    length = F.lit(size - 1) - F.bit_count("_away")
-    shorter = shorter.where(length >= 0).select("lang", F.slice(F.array(*beginning), F.lit(1), length).alias("words"), "n")
-    phrases = shorter.union(longest.select("lang", F.array(*names), "n"))
-    # One condition that needs the counts: it leaves both uses of the windows alike, so they are shuffled once.
-    counted = F.when(F.array_contains("words", F.lit(END)), 0).when(F.size("words") == 0, min_count).otherwise(F.col("n"))
-    return phrases.where(counted >= min_count)
+    def frequent(bucket: pa.Table) -> pa.Table:
+        found = [(pa.array([], pa.string()), pa.array([], pa.list_(pa.int64())), pa.array([], pa.int64()))]
+
+        def add(lang: str, words: np.ndarray, n: np.ndarray) -> None:
+            offsets = np.arange(len(n) + 1, dtype=np.int32) * len(words)
+            found.append((pa.repeat(pa.scalar(lang, pa.string()), len(n)),
+                          pa.ListArray.from_arrays(pa.array(offsets), pa.array(words.T.ravel().view(np.int64))),
+                          pa.array(n.astype(np.int64))))
+
+        blocks: dict[tuple[str, int], list[np.ndarray]] = {}
+        for lang, width, block in zip(*[bucket.column(c).to_pylist() for c in ("lang", "width", "block")]):
+            blocks.setdefault((lang, width), []).append(np.frombuffer(block, np.uint64).reshape(width + 1, -1))
+        for (lang, width), parts in blocks.items():
+            table = np.concatenate(parts, axis=1)
+            table = table[:, np.lexsort(table[width - 1::-1])]
+            # Every shorter phrase begins a window wherever it stands; single words come by themselves.
+            for length in range(min(width, 2), width + 1):
+                first = _firsts(list(table[:length]))
+                n = np.add.reduceat(table[width], first)
+                often = (n >= min_count) & (table[length - 1, first] != END)
+                add(lang, table[:length, first[often]], n[often])
+            if width == 1:
+                add(lang, np.zeros((0, 1), np.uint64), table[width].sum(keepdims=True))
+        return pa.Table.from_arrays([pa.chunked_array(column) for column in zip(*found)], ["lang", "words", "n"])
+
+    return count_windows(docs, size).groupBy("bucket").applyInArrow(frequent, "lang string, words array<long>, n long")
 
 
 def _without_parts(phrases: DataFrame, share: float) -> DataFrame:
@@ -208,6 +237,6 @@ def collocations(docs: DataFrame, size: int = 3, min_count: int = 10, part_share
     phrase = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_at", "word"))), lambda w: w["word"]), " ")
     named = best.join(spelled.groupBy("lang", "words").agg(phrase.alias("phrase")), ["lang", "words"])
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    total = counts.where(F.size("words") == 0).select("lang", F.col("n").cast("long"))
+    total = counts.where(F.size("words") == 0).groupBy("lang").agg(F.sum("n").alias("n"))
     return (named.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= limit)
             .join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
