@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from plantops.plans import questions, reports
+from plantops.operators.dedupe import latest_per_key
 from plantops.plans.layers import Layers
 from plantops.plans.risk import RiskRun
 
@@ -35,3 +37,9 @@ def test_risk_features_have_no_python_udfs(spark, sf_small, lake):
     run = RiskRun(Layers(spark, sf_small), lake)
     plan = plan_text(run.base)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_current_versions_are_sorted_once(spark, sf_small):
+    events = Layers(spark, sf_small).feed("machine_events")
+    plan = plan_text(latest_per_key(events, "event_id"))
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.M)) == 1
