@@ -8,6 +8,7 @@ import re
 
 from plantops.plans import questions, reports
 from plantops.operators.dedupe import latest_per_key
+from plantops.sources.lake import cut_lineage
 from plantops.plans.layers import Layers
 from plantops.plans.risk import RiskRun
 
@@ -43,3 +44,8 @@ def test_current_versions_are_sorted_once(spark, sf_small):
     events = Layers(spark, sf_small).feed("machine_events")
     plan = plan_text(latest_per_key(events, "event_id"))
     assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.M)) == 1
+
+
+def test_stored_frames_are_read_by_column(spark):
+    stored = cut_lineage(spark.range(3).selectExpr("id", "cast(id as string) as text"))
+    assert "ReadSchema: struct<id:bigint>" in plan_text(stored.select("id"))
