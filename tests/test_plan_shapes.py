@@ -6,9 +6,13 @@ import contextlib
 import io
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from plantops.plans import questions, reports
 from plantops.operators.dedupe import latest_per_key
 from plantops.sources.lake import cut_lineage
+from plantops.operators import risk
 from plantops.plans.layers import Layers
 from plantops.plans.risk import RiskRun
 
@@ -49,3 +53,17 @@ def test_current_versions_are_sorted_once(spark, sf_small):
 def test_stored_frames_are_read_by_column(spark):
     stored = cut_lineage(spark.range(3).selectExpr("id", "cast(id as string) as text"))
     assert "ReadSchema: struct<id:bigint>" in plan_text(stored.select("id"))
+
+
+def test_forest_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(_, inputs):
+        raise Fitted(inputs.rdd.getNumPartitions())
+
+    monkeypatch.setattr(risk, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(risk.RandomForestClassifier, "fit", fit)
+    rows = spark.range(400).select(F.lit(1).alias("late"), *[F.col("id").cast("double").alias(c) for c in risk.FEATURES])
+    with pytest.raises(Fitted, match="^40$"):
+        risk.train_forest(rows, None)
