@@ -67,3 +67,10 @@ def test_forest_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     rows = spark.range(400).select(F.lit(1).alias("late"), *[F.col("id").cast("double").alias(c) for c in risk.FEATURES])
     with pytest.raises(Fitted, match="^40$"):
         risk.train_forest(rows, None)
+
+
+def test_evaluation_scores_its_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(risk, "late_probability", lambda _, rows: rows.withColumn("probability", F.col("id") / 10))
+    measured = risk.evaluate(None, spark.range(10).withColumn("late", (F.col("id") > 6).cast("int")))
+    assert "Range" not in plan_text(measured)
+    assert measured.first().asDict() == {"n_test": 10, "accuracy": 0.8, "roc_auc": 1.0}
