@@ -74,3 +74,7 @@ def test_evaluation_scores_its_rows_once(spark, monkeypatch):
     measured = risk.evaluate(None, spark.range(10).withColumn("late", (F.col("id") > 6).cast("int")))
     assert "Range" not in plan_text(measured)
     assert measured.first().asDict() == {"n_test": 10, "accuracy": 0.8, "roc_auc": 1.0}
+
+
+def test_training_rows_are_chosen_without_a_join_of_rows(spark, sf_small, lake):
+    assert "SortMergeJoin" not in plan_text(RiskRun(Layers(spark, sf_small), lake).rows("train"))
