@@ -13,6 +13,7 @@ from plantops.plans import questions, reports
 from plantops.operators.dedupe import latest_per_key
 from plantops.sources.lake import cut_lineage
 from plantops.operators import risk
+from plantops.sources.bronze import files_digest
 from plantops.plans.layers import Layers
 from plantops.plans.risk import RiskRun
 
@@ -78,3 +79,13 @@ def test_evaluation_scores_its_rows_once(spark, monkeypatch):
 
 def test_training_rows_are_chosen_without_a_join_of_rows(spark, sf_small, lake):
     assert "SortMergeJoin" not in plan_text(RiskRun(Layers(spark, sf_small), lake).rows("train"))
+
+
+def test_files_are_told_apart_without_reading_them(spark, tmp_path):
+    # Deliberately no Parquet, made up for the test: reading a row would fail.
+    (tmp_path / "shipments.parquet").mkdir()
+    (tmp_path / "shipments.parquet" / "part-0.parquet").write_text("made up")
+    first = files_digest(spark, str(tmp_path), ["shipments"])
+    assert files_digest(spark, str(tmp_path), ["shipments"]) == first
+    (tmp_path / "shipments.parquet" / "part-1.parquet").write_text("made up")
+    assert files_digest(spark, str(tmp_path), ["shipments"]) != first
