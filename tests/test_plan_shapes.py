@@ -81,6 +81,23 @@ def test_training_rows_are_chosen_without_a_join_of_rows(spark, sf_small, lake):
     assert "SortMergeJoin" not in plan_text(RiskRun(Layers(spark, sf_small), lake).rows("train"))
 
 
+def test_forest_reads_its_rows_in_order(spark, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(_, inputs):
+        raise Fitted([[row.features[2] for row in part] for part in inputs.rdd.glom().collect()])
+
+    monkeypatch.setattr(risk, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(risk.RandomForestClassifier, "fit", fit)
+    rows = spark.range(400).select(F.lit(1).alias("late"), *[(F.col("id") % 7).cast("double").alias(c) for c in risk.FEATURES],
+                                   F.col("id").alias("shipment_id"))
+    with pytest.raises(Fitted) as stopped:
+        risk.train_forest(rows, None)
+    parts = stopped.value.args[0]
+    assert sum(map(len, parts)) == 400 and all(part == sorted(part) for part in parts)
+
+
 def test_files_are_told_apart_without_reading_them(spark, tmp_path):
     # Deliberately no Parquet, made up for the test: reading a row would fail.
     (tmp_path / "shipments.parquet").mkdir()
