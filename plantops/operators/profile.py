@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from plantops.sources.lake import cut_lineage
+
 # Accuracy of the quantile sketch (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 1_000
 # Distinct counts are off by 0.8% (standard error) with 2 ** 14 registers.
@@ -73,44 +75,36 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
 
 
-def _long_values(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
-    """``(table_name, column_name, value)`` for the numeric columns, nulls skipped."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value"))
-                      for c in columns])
-    return (df.select(F.explode(pairs).alias("kv"))
-            .select(F.lit(table_name).alias("table_name"), "kv.column_name", "kv.value")
-            .filter(F.col("value").isNotNull()))
-
+def _bin_shares(df: DataFrame, table_name: str, edges: dict[str, tuple], share: str) -> DataFrame:
+    """``table_name, column_name, bin`` and the bin's ``share`` of the column's values, nulls left out.
 
-def _bin_shares(values: DataFrame, edges: DataFrame) -> DataFrame:
-    binned = values.join(edges, ["table_name", "column_name"], "inner").withColumn(
-        "bin", F.when(F.col("value") <= F.col("p25"), 0).when(F.col("value") <= F.col("p50"), 1)
-        .when(F.col("value") <= F.col("p75"), 2).otherwise(3))
-    counts = binned.groupBy("table_name", "column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("table_name", "column_name").agg(F.sum("n").alias("total"))
-    return counts.join(totals, ["table_name", "column_name"]).select(
-        "table_name", "column_name", "bin", (F.col("n") / F.col("total")).alias("share"))
+    All bins of a table are counted in one pass, so a task sends one row however many rows it has read.
+    """
+    counts, columns = [], []
+    for i, (c, cuts) in enumerate(edges.items()):
+        x = F.col(f"`{c}`").cast("double")
+        counts += [F.count(x).alias(f"n{i}")] + [F.count_if(x <= F.lit(cut)).alias(f"n{i}_{b}") for b, cut in enumerate(cuts)]
+        reached = [F.lit(0), *[F.col(f"n{i}_{b}") for b in range(len(cuts))], F.col(f"n{i}")]
+        columns += [F.struct(F.lit(c).alias("column_name"), F.lit(b).alias("bin"),
+                             F.try_divide(reached[b + 1] - reached[b], F.col(f"n{i}")).alias(share))
+                    for b in range(len(cuts) + 1)]
+    return df.agg(*counts).select(F.lit(table_name).alias("table_name"), F.inline(F.array(*columns)))
 
 
 def stability_index(previous: dict[str, DataFrame], current: dict[str, DataFrame],
                     previous_profile: DataFrame) -> DataFrame:
     """Population stability index per numeric column, over the previous quartile bins."""
-    edges = previous_profile.filter(F.col("p25").isNotNull()).select(
-        "table_name", "column_name", "p25", "p50", "p75")
-    prev_parts, cur_parts = [], []
-    for name in previous:
-        cols = [c for c in numeric_columns(previous[name]) if c in current[name].columns]
-        if not cols:
-            continue
-        prev_parts.append(_long_values(previous[name], name, cols))
-        cur_parts.append(_long_values(current[name], name, cols))
-    if not prev_parts:
+    edges: dict[str, dict[str, tuple]] = {}
+    for row in previous_profile.filter(F.col("p25").isNotNull()).collect():  # one row per column
+        if row["column_name"] in numeric_columns(current[row["table_name"]]):
+            edges.setdefault(row["table_name"], {})[row["column_name"]] = (row["p25"], row["p50"], row["p75"])
+    if not edges:
         return previous_profile.sparkSession.createDataFrame(
             [], "table_name string, column_name string, psi double")
-    prev = _bin_shares(reduce(DataFrame.unionByName, prev_parts), edges).withColumnRenamed("share", "p")
-    cur = _bin_shares(reduce(DataFrame.unionByName, cur_parts), edges).withColumnRenamed("share", "c")
+    prev = reduce(DataFrame.unionByName, [_bin_shares(previous[t], t, cuts, "p") for t, cuts in edges.items()])
+    cur = reduce(DataFrame.unionByName, [_bin_shares(current[t], t, cuts, "c") for t, cuts in edges.items()])
     floor = F.lit(PSI_FLOOR)
-    both = prev.join(cur, ["table_name", "column_name", "bin"], "full_outer").select(
+    both = prev.join(cur, ["table_name", "column_name", "bin"]).select(
         "table_name", "column_name",
         F.greatest(F.coalesce("p", F.lit(0.0)), floor).alias("p"),
         F.greatest(F.coalesce("c", F.lit(0.0)), floor).alias("c"))
@@ -125,7 +119,8 @@ def profile_drift(previous: dict[str, DataFrame], current: dict[str, DataFrame])
     ``psi`` rows carry the stability index as ``change`` (0 means the same
     distribution; above about 0.25 is a large shift).
     """
-    before = profile_tables(previous)
+    # The bins of the stability index come from the same profile, so it is stored.
+    before = cut_lineage(profile_tables(previous))
     after = profile_tables(current)
     keys = ["table_name", "column_name"]
     stats = list(STATISTICS)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import contextlib
 import io
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from plantops import jobs
 from plantops.plans import questions, reports
 from plantops.operators.dedupe import latest_per_key
 from plantops.sources.lake import cut_lineage
-from plantops.operators import risk
+from plantops.operators import profile, risk
 from plantops.sources.bronze import files_digest
 from plantops.plans.layers import Layers
 from plantops.plans.risk import RiskRun
@@ -98,6 +100,27 @@ def test_forest_reads_its_rows_in_order(spark, monkeypatch):
     assert sum(map(len, parts)) == 400 and all(part == sorted(part) for part in parts)
 
 
+def test_drift_profiles_each_snapshot_once(spark):
+    snapshot = {"t": spark.range(5)}
+    plan = plan_text(profile.profile_drift(snapshot, snapshot))
+    assert len(re.findall(r"^\(\d+\) Range\b", plan, re.M)) == 3  # the later profile, and the shares of both
+
+
+def test_stability_index_counts_values_per_quartile(spark):
+    before = spark.range(1, 101).select(F.col("id").alias("x"))
+    after = before.unionByName(spark.range(1, 51).select(F.when(F.col("id") > 25, 90).alias("x")))
+    psi = (profile.profile_drift({"t": before}, {"t": after}).where("statistic = 'psi'").first())["change"]
+    assert psi == pytest.approx(3 * (0.2 - 0.25) * math.log(0.2 / 0.25) + (0.4 - 0.25) * math.log(0.4 / 0.25))
+
+
+def test_monitoring_cleans_shared_feeds_once(spark, sf_small):
+    L = Layers(spark, sf_small)
+    jobs._store_shared_silver(L)
+    for feed, table in (("shipments", "gold_on_time_delivery"), ("material_availability", "gold_inventory_lead_time"),
+                        ("planner_forecasts", "gold_capacity_utilization")):
+        assert f"/{feed}.parquet" not in plan_text(L.gold(table))
+
+
 def test_files_are_told_apart_without_reading_them(spark, tmp_path):
     # Deliberately no Parquet, made up for the test: reading a row would fail.
     (tmp_path / "shipments.parquet").mkdir()
