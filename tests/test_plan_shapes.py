@@ -53,6 +53,11 @@ def test_current_versions_are_sorted_once(spark, sf_small):
     assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.M)) == 1
 
 
+def test_only_the_first_row_of_a_key_goes_on(spark, sf_small):
+    events = Layers(spark, sf_small).feed("machine_events").where("event_id is not null")
+    assert re.search(r"^\(\d+\) WindowGroupLimit\b", plan_text(latest_per_key(events, "event_id")), re.M)
+
+
 def test_stored_frames_are_read_by_column(spark):
     stored = cut_lineage(spark.range(3).selectExpr("id", "cast(id as string) as text"))
     assert "ReadSchema: struct<id:bigint>" in plan_text(stored.select("id"))
