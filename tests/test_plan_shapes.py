@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import math
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantops import jobs
 from plantops.plans import questions, reports
-from plantops.operators.dedupe import latest_per_key
+from plantops.operators.dedupe import latest_now_and_before, latest_per_key
 from plantops.sources.lake import cut_lineage
 from plantops.operators import profile, risk
 from plantops.sources.bronze import files_digest
@@ -58,6 +59,21 @@ def test_only_the_first_row_of_a_key_goes_on(spark, sf_small):
     assert re.search(r"^\(\d+\) WindowGroupLimit\b", plan_text(latest_per_key(events, "event_id")), re.M)
 
 
+def test_two_snapshots_are_cleaned_with_one_sort(spark):
+    day = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame(
+        [(key, day + dt.timedelta(days=days) if days is not None else None, value) for key, days, value in [
+            ("a", -2, 1), ("a", -1, 2), ("a", -1, 3), ("a", 4, 1), ("b", -5, 7), ("c", 0, 8), ("c", None, 9), ("d", None, 4),
+            (None, -3, 5), (None, 1, 6), (None, 1, None)]],
+        "id string, _ingested_at timestamp, value int")
+    both = latest_now_and_before(rows, "id", day)
+    for flag, expected in (("is_now", rows), ("was_then", rows.where(F.col("_ingested_at") < F.lit(day)))):
+        assert (sorted(map(str, both.where(flag).select(rows.columns).collect()))
+                == sorted(map(str, latest_per_key(expected, "id").collect())))
+    with_key = [line for line in plan_text(both).split("\n\n")[0].splitlines() if line.startswith("   :")]
+    assert sum("- Sort (" in line for line in with_key) == 1
+
+
 def test_stored_frames_are_read_by_column(spark):
     stored = cut_lineage(spark.range(3).selectExpr("id", "cast(id as string) as text"))
     assert "ReadSchema: struct<id:bigint>" in plan_text(stored.select("id"))
