@@ -74,6 +74,22 @@ def test_two_snapshots_are_cleaned_with_one_sort(spark):
     assert sum("- Sort (" in line for line in with_key) == 1
 
 
+def test_forest_rows_travel_without_their_texts(spark, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(_, inputs):
+        raise Fitted(plan_text(inputs))
+
+    monkeypatch.setattr(risk.RandomForestClassifier, "fit", fit)
+    rows = spark.range(9).select(F.lit(1).alias("late"), *[F.col("id").cast("double").alias(c) for c in risk.FEATURES],
+                                 F.col("id").cast("string").alias("shipment_id"))
+    with pytest.raises(Fitted) as stopped:
+        risk.train_forest(rows, None)
+    exchange = re.search(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", str(stopped.value), re.M)
+    assert exchange and "shipment_id" not in exchange[1]
+
+
 def test_stored_frames_are_read_by_column(spark):
     stored = cut_lineage(spark.range(3).selectExpr("id", "cast(id as string) as text"))
     assert "ReadSchema: struct<id:bigint>" in plan_text(stored.select("id"))
